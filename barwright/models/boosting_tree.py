@@ -1,0 +1,128 @@
+"""One boosted tree in training: the totals that it asks of the rows, and what it makes of them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from barwright.models.trees import Node
+
+BINS = 256
+MAX_DEPTH = 5
+
+_UNSPLIT = BINS - 1
+
+
+@dataclass(eq=False)
+class BoostingTree:
+    """A full binary tree over binned features, in which a node without a split sends every row left.
+
+    ``levels`` holds, for the nodes of each level, the feature tested and the last bin that goes left.
+    """
+
+    number: int
+    width: int
+    features: np.ndarray
+    row_share: float
+    multiplier: np.uint64
+    levels: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    values: np.ndarray | None = None
+    gain: np.ndarray | None = None
+    split_count: np.ndarray | None = None
+
+    @classmethod
+    def drawn(
+        cls, number: int, width: int, row_share: float, feature_share: float, random: np.random.Generator
+    ) -> "BoostingTree":
+        """A bare root with its own draw of features and rows."""
+        features = np.sort(random.choice(width, max(1, round(width * feature_share)), replace=False))
+        return cls(number, width, features, row_share, random.integers(2**64, dtype=np.uint64) | np.uint64(1))
+
+    @property
+    def depth(self) -> int:
+        """The number of levels grown so far."""
+        return len(self.levels)
+
+    def draws(self, row_hash: np.ndarray) -> np.ndarray:
+        """Which rows the tree learns from. Hashing gives the same answer in every scan and every retry."""
+        return (row_hash * self.multiplier) >> np.uint64(32) < int(self.row_share * 2**32)
+
+    def histogram(self, drawn: np.ndarray, leaf: np.ndarray, residual: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Row counts and residual sums per feature, leaf and bin."""
+        cells = BINS << self.depth
+        offset = np.where(drawn, leaf.astype(np.intp) * BINS, cells)
+        places = (offset + bins[feature] for feature in self.features)
+        return np.array([[np.bincount(at, by, cells)[:cells] for by in (None, residual)] for at in places])
+
+    def deepen(self, histogram: np.ndarray, least_leaf_rows: int) -> None:
+        """Split every leaf where that lowers the squared error most."""
+        leaves = 1 << self.depth
+        left = histogram.reshape(len(self.features), 2, leaves, BINS).transpose(1, 2, 0, 3).cumsum(axis=-1)
+        right = left[..., -1:] - left
+        allowed = np.minimum(left[0], right[0]) >= least_leaf_rows
+        gains = (_split_gain(*left, *right) * allowed).reshape(leaves, -1)
+        feature, last_bin = np.divmod(gains.argmax(axis=1), BINS)
+        self.levels.append((self.features[feature], np.where(gains.max(axis=1) > 0, last_bin, _UNSPLIT)))
+
+    def leaf_totals(
+        self, drawn: np.ndarray, leaf: np.ndarray, residual: np.ndarray, earlier: Sequence[np.ndarray]
+    ) -> np.ndarray:
+        """Per leaf: its rows, their residual sum, and the rows that it shares with each ``earlier`` leaf."""
+        leaves, leaf = 1 << self.depth, leaf[drawn].astype(np.intp)
+        shared = (np.bincount(leaf * leaves + other[drawn], None, leaves**2) for other in earlier)
+        return np.concatenate([np.bincount(leaf, None, leaves), np.bincount(leaf, residual[drawn], leaves), *shared])
+
+    def fit_leaves(self, totals: np.ndarray, earlier: Sequence["BoostingTree"], learning_rate: float) -> None:
+        """Set the leaf values, after taking out what the ``earlier`` trees of the same scan explain."""
+        leaves = 1 << self.depth
+        counts, sums, shared = np.split(totals, [leaves, 2 * leaves])
+        for tree, overlap in zip(earlier, shared.reshape(-1, leaves, leaves)):
+            sums = sums - overlap @ tree.values
+        self.values = learning_rate * sums / np.maximum(counts, 1)
+
+        self.gain, self.split_count = np.zeros(self.width), np.zeros(self.width, dtype=int)
+        for feature, last_bin in reversed(self.levels):
+            np.add.at(self.gain, feature, _split_gain(counts[::2], sums[::2], counts[1::2], sums[1::2]))
+            np.add.at(self.split_count, feature, last_bin != _UNSPLIT)
+            counts, sums = counts[::2] + counts[1::2], sums[::2] + sums[1::2]
+
+    def nodes(self, points: Sequence[np.ndarray], offset: float) -> list[Node]:
+        """The finished tree over raw feature values, with ``offset`` added to every leaf."""
+
+        def subtree(level: int, index: int, root: int) -> list[Node]:
+            if level == self.depth:
+                return [Node(leaf_value=float(self.values[index] + offset))]
+            feature, last_bin = (int(part[index]) for part in self.levels[level])
+            if last_bin == _UNSPLIT:
+                return subtree(level + 1, 2 * index, root)
+            left = subtree(level + 1, 2 * index, root + 1)
+            right_root = root + 1 + len(left)
+            split = Node(feature, float(points[feature][last_bin]), root + 1, right_root)
+            return [split, *left, *subtree(level + 1, 2 * index + 1, right_root)]
+
+        return subtree(0, 0, 0)
+
+
+def stacked_masks(trees: Sequence[BoostingTree]) -> np.ndarray:
+    """The masks of several trees, as ``find_leaves`` takes them."""
+    return np.stack([_masks(tree) for tree in trees], axis=-1)
+
+
+def _masks(tree: BoostingTree) -> np.ndarray:
+    """Start from all leaves, and let every node rule out those on the side that a bin does not go to."""
+    masks = np.full((tree.width, BINS), 2 ** (1 << tree.depth) - 1, dtype=np.uint32)
+    for level, (features, last_bins) in enumerate(tree.levels):
+        side = 1 << (tree.depth - level - 1)
+        left_leaves = np.uint32(2**side - 1) << np.arange(0, 1 << tree.depth, 2 * side, dtype=np.uint32)
+        goes_left = np.arange(BINS) <= last_bins[:, None]
+        ruled_out = left_leaves[:, None] << (goes_left * np.uint32(side))
+        masks &= ~((features == np.arange(tree.width)[:, None]) @ ruled_out)
+    return masks
+
+
+def _split_gain(
+    left_count: np.ndarray, left_sum: np.ndarray, right_count: np.ndarray, right_sum: np.ndarray
+) -> np.ndarray:
+    """How much lower the squared error is about two means than about one."""
+    gap = left_sum / np.maximum(left_count, 1) - right_sum / np.maximum(right_count, 1)
+    return gap * gap * left_count * right_count / np.maximum(left_count + right_count, 1)

@@ -1,0 +1,58 @@
+"""Element-wise sums of fixed-size arrays over a whole table."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+# No task, and not the caller either, adds up more than this many tasks' totals.
+FAN_IN = 16
+
+# Tasks per core: enough to even out slow ones, few enough that each sends its totals for many rows.
+WAVES = 2
+
+_SCHEMA = "slot bigint, lane bigint, total binary"
+
+Tally = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+
+
+def array_totals(table: DataFrame, tally: Tally, fan_in: int = FAN_IN) -> dict[int, np.ndarray]:
+    """Sum per slot, as flat arrays, the ``(slot, array)`` pairs that ``tally`` gives for each batch of rows."""
+
+    def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _add_up(pair for batch in batches for pair in tally(batch))
+        yield from _as_table(totals, TaskContext.get().partitionId() // fan_in).to_batches()
+
+    def merge_lane(parts: pa.Table) -> pa.Table:
+        return _as_table(_add_up(_as_pairs(parts)), parts["lane"][0].as_py() // fan_in)
+
+    senders = WAVES * table.sparkSession.sparkContext.defaultParallelism
+    totals = table.coalesce(senders).mapInArrow(tally_task, _SCHEMA)
+    while senders > fan_in:
+        totals = totals.groupBy("slot", "lane").applyInArrow(merge_lane, _SCHEMA)
+        senders = math.ceil(senders / fan_in)
+    return _add_up(_as_pairs(totals.toArrow()))
+
+
+def _add_up(pairs: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for slot, array in pairs:
+        totals[slot] = totals.get(slot, 0.0) + array.ravel()
+    return totals
+
+
+def _as_table(totals: dict[int, np.ndarray], lane: int) -> pa.Table:
+    return pa.table(
+        {
+            "slot": pa.array(list(totals), pa.int64()),
+            "lane": pa.array([lane] * len(totals), pa.int64()),
+            "total": pa.array([total.tobytes() for total in totals.values()], pa.binary()),
+        }
+    )
+
+
+def _as_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    return zip(table["slot"].to_pylist(), (np.frombuffer(total.as_buffer()) for total in table["total"]))
