@@ -1,5 +1,8 @@
 """Technical indicators as expressions over an ordered window. Frames count rows, not calendar days."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,6 +18,16 @@ RSI_TOLERANCE = 1e-6
 TREND_TOLERANCE = 1e-8
 
 
+class Indicator(NamedTuple):
+    """A window expression, ``value``, over helper columns that are window expressions themselves.
+
+    Indicators share helpers of the same name, so any number of them takes two passes over the sorted rows.
+    """
+
+    helpers: dict[str, Column]
+    value: Column
+
+
 def trailing(window: WindowSpec, length: int) -> WindowSpec:
     """The current row and up to ``length - 1`` rows before it."""
     if length < 1:
@@ -22,26 +35,41 @@ def trailing(window: WindowSpec, length: int) -> WindowSpec:
     return window.rowsBetween(1 - length, 0)
 
 
-def moving_average(value: Column | str, window: WindowSpec, length: int, min_values: int = 1) -> Column:
-    """Mean of the non-null values in the last ``length`` rows; null with fewer than ``min_values``."""
-    frame = trailing(window, length)
-    mean = F.avg(value).over(frame)
-    return mean if min_values <= 1 else F.when(F.count(value).over(frame) >= min_values, mean)
-
+def moving_average(column: str, window: WindowSpec, length: int, min_values: int = 1) -> Indicator:
+    """Mean of the non-null values in the last ``length`` rows; null with fewer than ``min_values``.
 
-def change(value: Column | str, window: WindowSpec) -> Column:
-    """The value minus the previous row's; null if either is missing."""
-    return as_column(value) - F.lag(value).over(window)
-
-
-def gain(delta: Column | str) -> Column:
-    """The size of a rise; 0 for a fall or a missing change."""
-    return F.greatest(delta, F.lit(0.0))
-
-
-def loss(delta: Column | str) -> Column:
-    """The size of a fall; 0 for a rise or a missing change."""
-    return F.greatest(F.lit(0.0), -as_column(delta))
+    Spark adds a sliding frame up afresh for every row, so a long frame is put together from the sums of
+    blocks about as long as its square root. Unlike a difference of running sums, this loses no precision
+    after an extreme value.
+    """
+    if length < 1:
+        raise ValueError(f"A moving average needs at least one row, got {length}")
+    block = 10 * math.ceil(math.sqrt(length / 50))
+    helpers, sums, counts = {}, [], []
+    for back in range(0, length, block):
+        size = min(block, length - back)
+        total, count = f"_sum_{column}_{size}", f"_count_{column}_{size}"
+        helpers[total] = F.sum(F.col(column).cast("double")).over(trailing(window, size))
+        helpers[count] = F.count(column).over(trailing(window, size))
+        for terms, helper in ((sums, total), (counts, count)):
+            terms.append(F.coalesce(F.lag(helper, back).over(window) if back else helper, F.lit(0)))
+    mean = F.try_divide(sum(sums), sum(counts))
+    return Indicator(helpers, F.when(sum(counts) >= min_values, mean) if min_values > 1 else mean)
+
+
+def price_moves(column: str, window: WindowSpec, period: int) -> dict[str, Indicator]:
+    """``delta``, the change from the previous row, and the plain means ``avg_gain`` and ``avg_loss`` of its sides.
+
+    A missing change counts as neither a gain nor a loss, but takes its place in the period.
+    """
+    previous = f"_previous_{column}"
+    helpers = {previous: F.lag(column).over(window)}
+    delta, frame = F.col(column).cast("double") - F.col(previous), trailing(window, period)
+    return {
+        "delta": Indicator(helpers, delta),
+        "avg_gain": Indicator(helpers, F.avg(F.greatest(F.lit(0.0), delta)).over(frame)),
+        "avg_loss": Indicator(helpers, F.avg(F.greatest(F.lit(0.0), -delta)).over(frame)),
+    }
 
 
 def relative_strength(average_gain: Column | str, average_loss: Column | str) -> Column:

@@ -6,16 +6,18 @@ after them.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.indicators import change, gain, loss, moving_average, relative_strength
+from barwright.functions.indicators import Indicator, moving_average, price_moves, relative_strength
 from barwright.functions.values import percent_change
 from barwright.operators.bars import keyed_bars, last_rows
+from barwright.operators.ordering import head
 from barwright.operators.series import Series, as_series
-from barwright.schema import LABEL, require_columns
+from barwright.schema import DERIVED_COLUMNS, LABEL, require_columns
 
 # Rows in the two moving averages and in the RSI of the feature table.
 FAST_WINDOW = 20
@@ -36,7 +38,10 @@ def add_moving_averages(
 ) -> DataFrame:
     """Add one column per named average. All of them share one shuffle and one sort."""
     reach = max(average.window for average in averages.values()) - 1
-    return _with_averages(as_series(keyed_bars(bars), order=("date", row_id), before=reach), averages).table()
+    series = as_series(keyed_bars(bars), order=("date", row_id), before=reach)
+    window = series.window
+    means = {name: moving_average(column, window, *lengths) for name, (column, *lengths) in averages.items()}
+    return _with_indicators(series, means).table()
 
 
 def add_sma(
@@ -51,7 +56,8 @@ def add_rsi(
 ) -> DataFrame:
     """Add ``rsi`` and its parts ``delta``, ``avg_gain`` and ``avg_loss``: plain means, without smoothing."""
     series = as_series(keyed_bars(bars), order=("date", row_id), before=period)
-    return _with_rsi(series, column, period, "rsi").table()
+    moves = _with_indicators(series, price_moves(column, series.window, period)).table()
+    return moves.withColumn("rsi", relative_strength("avg_gain", "avg_loss"))
 
 
 def feature_series(bars: DataFrame, row_id: str = "bar_id", after: int = 1) -> Series:
@@ -65,15 +71,17 @@ def feature_series(bars: DataFrame, row_id: str = "bar_id", after: int = 1) -> S
 
 def with_features(series: Series) -> Series:
     """Add ``sma_20``, ``sma_50``, ``rsi_14``, ``daily_return`` and ``next_close`` to a series of bars."""
-    averages = {"sma_20": MovingAverage(window=FAST_WINDOW), "sma_50": MovingAverage(window=SLOW_WINDOW)}
-    series = _with_rsi(_with_averages(series, averages), "close", RSI_PERIOD, "rsi_14")
-    previous = series.last_known()
-    return series.drop("delta", "avg_gain", "avg_loss").with_columns(
-        {
-            "daily_return": percent_change(F.coalesce("close", previous), previous),
-            LABEL: F.lead("close").over(series.window),
-        }
-    )
+    window, columns = series.window, series.rows.drop(*DERIVED_COLUMNS).columns
+    daily_return = percent_change(F.coalesce("close", "_last_known"), "_last_known")
+    indicators = {
+        "sma_20": moving_average("close", window, FAST_WINDOW),
+        "sma_50": moving_average("close", window, SLOW_WINDOW),
+        **price_moves("close", window, RSI_PERIOD),
+        "daily_return": Indicator({"_last_known": series.last_known()}, daily_return),
+        LABEL: Indicator({"_next": F.lead("close").over(window)}, F.col("_next")),
+    }
+    rows = _with_indicators(series, indicators).rows.withColumn("rsi_14", relative_strength("avg_gain", "avg_loss"))
+    return replace(series, rows=rows.select(*columns, *DERIVED_COLUMNS))
 
 
 def add_features(bars: DataFrame, row_id: str = "bar_id") -> DataFrame:
@@ -102,21 +110,17 @@ def latest_features(bars: DataFrame, row_id: str = "bar_id") -> DataFrame:
     return last_rows(with_features(series).table(), ["name"], order)
 
 
-def _with_averages(series: Series, averages: Mapping[str, MovingAverage]) -> Series:
-    window = series.window
-    return series.with_columns(
-        {name: moving_average(column, window, *lengths) for name, (column, *lengths) in averages.items()}
-    )
+def first_features(bars: DataFrame, rows: int) -> DataFrame:
+    """The first rows of the feature table by ticker and date, numbered as ``row_no``.
 
+    They have no history before them, so they and the one bar after them are all that has to be computed.
+    """
+    order = ("name", "date", "bar_id")
+    opening = head(keyed_bars(bars), order, rows + 1)
+    return with_features(Series.uncut(opening, carry="close")).table().where(F.col("row_no") <= rows)
 
-def _with_rsi(series: Series, column: str, period: int, name: str) -> Series:
-    window = series.window
-    means = {
-        "avg_gain": moving_average(gain("delta"), window, period),
-        "avg_loss": moving_average(loss("delta"), window, period),
-    }
-    return (
-        series.with_columns({"delta": change(F.col(column).cast("double"), window)})
-        .with_columns(means)
-        .with_columns({name: relative_strength("avg_gain", "avg_loss")})
-    )
+
+def _with_indicators(series: Series, indicators: Mapping[str, Indicator]) -> Series:
+    helpers = {name: helper for indicator in indicators.values() for name, helper in indicator.helpers.items()}
+    values = {name: indicator.value for name, indicator in indicators.items()}
+    return series.with_columns(helpers).with_columns(values).drop(*helpers)

@@ -92,6 +92,13 @@ def with_position(table: DataFrame, order: Order, name: str = "row_no") -> DataF
     return Ranking(table, order).with_position(name)
 
 
+def head(table: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """The first few rows of an order, numbered as ``row_no``. Each task keeps only its own first rows."""
+    listed = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("row"))))
+    first = table.orderBy(*order).limit(rows).select(F.posexplode(listed))
+    return first.select((F.col("pos") + 1).cast("bigint").alias("row_no"), "col.row.*")
+
+
 def _sort_key(order: Order) -> Column:
     return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(order)))
 

@@ -5,6 +5,7 @@ month, requests are reduced to distinct selections, and a selection adds up the
 range and the days at its two ends.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from barwright.schema import FEATURES
 
 SELECTION = ("name", "start_date", "end_date")
 
+# Daily totals are shelved under the first of their month, and monthly totals under this day that is no first.
+_WHOLE_MONTHS = datetime.date(1970, 1, 2)
+
 # The ends of a range that selects all dates, in days from 1970.
 _ALL_DATES = {"start_date": -2_000_000_000, "end_date": 2_000_000_000}
 
@@ -107,18 +111,21 @@ def _range_totals(daily: DataFrame, resolved: DataFrame, totals: Sequence[Column
     ``totals`` must be able to take its own output as input. Nothing is subtracted, so an extreme value
     outside a range cannot disturb the range's sums.
     """
-    month, first, last = F.col("month"), F.trunc("start_date", "month"), F.trunc("end_date", "month")
-    # Days are filed under their month, and the totals of whole months under one shared label.
-    whole_months = F.lit("whole months")
-    blocks = (
-        daily.withColumn("month", F.trunc("date", "month"))
-        .groupingSets([["name", "month", "date"], ["name", "month"]], "name", "month", "date")
-        .agg(*totals)
-        .withColumn("shelf", F.nvl2("date", month.cast("string"), whole_months))
+    month, whole_months = F.trunc("date", "month"), F.lit(_WHOLE_MONTHS)
+    days = daily.withColumn("shelf", month)
+    months = daily.groupBy("name", month.alias("date")).agg(*totals).withColumn("shelf", whole_months)
+
+    date, first, last = F.col("date"), F.trunc("start_date", "month"), F.trunc("end_date", "month")
+    shelves = F.explode(F.array_distinct(F.array(first, last, whole_months)))
+    inside = F.when(F.col("shelf") == whole_months, (first < date) & (date < last)).otherwise(
+        date.between(F.col("start_date"), F.col("end_date"))
     )
-    shelves = F.array_distinct(F.array(first.cast("string"), last.cast("string"), whole_months))
-    selections = resolved.select(*SELECTION).distinct().withColumn("shelf", F.explode(shelves))
-    inside = F.coalesce(
-        F.col("date").between(F.col("start_date"), F.col("end_date")), (first < month) & (month < last)
+    return (
+        resolved.select(*SELECTION)
+        .distinct()
+        .withColumn("shelf", shelves)
+        .join(days.unionByName(months), ["name", "shelf"])
+        .where(inside)
+        .groupBy(*SELECTION)
+        .agg(*totals)
     )
-    return selections.join(blocks, ["name", "shelf"]).where(inside).groupBy(*SELECTION).agg(*totals)

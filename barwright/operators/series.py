@@ -99,7 +99,8 @@ class Series:
             F.zeroifnull(F.sum("count").over(self.earlier_segments)).alias(position),
             F.sum("count").over(whole_key).alias(size),
         )
-        return rows.join(offsets, [self.key, SEGMENT]).withColumn(position, F.col(position) + place).drop(SEGMENT)
+        numbered = rows.join(offsets, [self.key, SEGMENT]).withColumn(position, F.col(position) + place)
+        return numbered.select(*self.table().columns, position, size)
 
 
 def as_series(
@@ -124,7 +125,8 @@ def as_series(
     if all(cut.overlap_carries for cut in cuts):
         rows = rows.withColumn(_CARRIED, F.lit(None))
     else:
-        rows = rows.join(_carried_values(rows, key, order, carry), [key, SEGMENT], "left")
+        carried = _carried_values(rows, key, order, carry)
+        rows = rows.join(carried, [key, SEGMENT], "left").select(*rows.columns, _CARRIED)
     # Without this, input that is already partitioned by the key alone would stay that way.
     return Series(rows.repartition(key, SEGMENT), key, order, carry, is_cut=True)
 

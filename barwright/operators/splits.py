@@ -46,9 +46,16 @@ class Holdout:
         return {"train_size": self.train_size, "test_size": self.test_size}
 
 
+def is_complete(columns: Sequence[str] = MODEL_COLUMNS) -> Column:
+    """Whether a feature row has all of ``columns``, by default the eight features and the label."""
+    # A row with a close has both averages. Not asking lets Spark skip them where only keys or counts are wanted.
+    implied = ("sma_20", "sma_50") if "close" in columns else ()
+    return all_present(column for column in columns if column not in implied)
+
+
 def complete_rows(features: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
-    """The rows that have all of ``columns``, by default the eight features and the label."""
-    return features.where(all_present(columns))
+    """The feature rows that have all of ``columns``."""
+    return features.where(is_complete(columns))
 
 
 def train_share(test_share: float) -> float:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.jobs.features import build_features
 from barwright.jobs.updates import refresh_features
 from barwright.operators import signals
-from barwright.operators.feature_reports import head
 from barwright.operators.features import (
     FAST_WINDOW,
     RSI_PERIOD,
@@ -13,6 +12,7 @@ from barwright.operators.features import (
     add_moving_averages,
     add_rsi,
     feature_series,
+    first_features,
     latest_features,
 )
 from barwright.plans.inputs import bars_path, read_features, updates_path
@@ -70,8 +70,8 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """Show the first rows of the feature table."""
-    shown = ("bar_id", "date", "name", "close", "sma_20", "sma_50", "rsi_14", LABEL)
-    return head(read_features(spark, data_dir).select(*shown), ("name", "date", "bar_id"), rows)
+    bars = read_bars(spark, data_dir).select("bar_id", "date", "name", "close")
+    return first_features(bars, rows).drop("daily_return")
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Lay out ``file_name, line_no, line_text`` rows as files. A large file is written in several parts."""
     text = F.col("line_text")
     # Readers drop a byte order mark that opens a file, so a line that has one must never open a part.
-    guarded = F.when(text.startswith("﻿"), F.concat(F.lit("\n"), text)).otherwise(text)
+    guarded = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit("\n"), text)).otherwise(text)
     parts = (
         lines.withColumn(_PARTS_OF, F.url_encode("file_name"))
         .repartitionByRange(_PARTS_OF, "line_no")
@@ -62,13 +62,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def named_lines(text: DataFrame) -> DataFrame:
     """Turn a batch or streaming text scan into ``file_name, line_text``."""
-    location = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(location, "/", -2), "/", 1)
-    # The name was escaped three times: by `write_lines`, for the partition folder and for the URI.
-    whole_file = F.url_decode(_unescape(_unescape(F.substring_index(folder, "=", -1))))
-    own_name = _unescape(F.substring_index(location, "/", -1))
-    file_name = F.when(folder.startswith(f"{_PARTS_OF}="), whole_file).otherwise(own_name)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    last_two = F.substring_index("_metadata.file_path", "/", -2)
+    in_parts, name = F.col("in_parts"), F.col("name")
+    located = text.select("value", last_two.alias("path")).select(
+        "value",
+        F.col("path").startswith(f"{_PARTS_OF}=").alias("in_parts"),
+        F.when(in_parts, F.substring_index(F.substring_index("path", "/", 1), "=", -1))
+        .otherwise(F.substring_index("path", "/", -1))
+        .alias("name"),
+    )
+    # A name is escaped for the URI; that of a file in parts also for the folder, and by `write_lines`.
+    decoded = F.when(in_parts, F.url_decode(_unescape(_unescape(name)))).otherwise(_unescape(name))
+    file_name = F.when(name.contains("%") | name.contains("+"), decoded).otherwise(name)
+    return located.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def _unescape(text: Column) -> Column:

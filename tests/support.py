@@ -2,13 +2,17 @@
 
 import datetime
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from barwright.sources.versions import Versions
+
 FIRST_DAY = datetime.date(2022, 6, 1)
 
 _BAR = [
@@ -100,6 +104,26 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(path, version=None, after=False):
+    """Stop the job just before, or just after, it publishes a version of the table or models at ``path``."""
+    publish = Versions.publish
+
+    def publish_or_stop(versions, number, record):
+        stops = versions.path == path and version in (None, number)
+        if after or not stops:
+            publish(versions, number, record)
+        if stops:
+            raise Stopped
+
+    with mock.patch.object(Versions, "publish", publish_or_stop):
+        yield
+
+
 def run_sql(sql, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for table in FIELDS:
