@@ -19,10 +19,18 @@ from barwright.session import get_session
 from barwright.sources.parquet import write_parquet
 from barwright.streaming import tables, views
 
+
+class Group(typing.NamedTuple):
+    """A kind of command, and the modules whose functions are its subcommands."""
+
+    purpose: str
+    modules: Sequence[types.ModuleType]
+
+
 GROUPS = {
-    "job": ("Run a batch job on input paths.", (storage, features, updates, training, scoring)),
-    "stream": ("Run a streaming job on a folder in which files arrive.", (tables, views)),
-    "query": (
+    "job": Group("Run a batch job on input paths.", (storage, features, updates, training, scoring)),
+    "stream": Group("Run a streaming job on a folder in which files arrive.", (tables, views)),
+    "query": Group(
         "Run a named query on a data folder.",
         (storage_queries, profiles, indicators, datasets, training_queries, predictions, dashboard, streams),
     ),

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from barwright.functions.values import all_present
 from barwright.models.linear import LinearModel
 from barwright.models.trees import TreeEnsemble
+from barwright.operators.splits import complete_rows
 
 MODEL_KINDS = ("linear", "boosted")
 PREDICTIONS = tuple(f"{kind}_prediction" for kind in MODEL_KINDS)
@@ -21,7 +21,7 @@ class ModelSet:
 
     def scorable(self, features: DataFrame) -> DataFrame:
         """The rows that have all of the models' features. They need no label."""
-        return features.where(all_present(self.linear.features))
+        return complete_rows(features, self.linear.features)
 
     def predictions(self) -> dict[str, Column]:
         """Each kind's prediction. Without a boosted model, the linear one stands in."""

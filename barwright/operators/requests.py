@@ -64,14 +64,13 @@ def requested_bars(bars: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def headline_figures(resolved: DataFrame, features: DataFrame, models: ModelSet) -> DataFrame:
     """Per request: its ``status``, its number of scorable bars, and the figures of the last one."""
-    bar = F.struct("date", "daily_return", *FEATURES)
-    daily = (
-        models.scorable(features)
-        .groupBy("name", "date")
-        .agg(F.count("*").alias("bars"), F.max_by(bar, "bar_id").alias("last"))
-    )
-    totals = _range_totals(daily, resolved, [F.sum("bars").alias("bars"), F.max("last").alias("last")])
-    figures = add_changes(models.score(totals.select(*SELECTION, "bars", "last.*")))
+
+    def last_by(order: str) -> list[Column]:
+        return [F.max_by(column, order).alias(column) for column in ("daily_return", *FEATURES)]
+
+    daily = models.scorable(features).groupBy("name", "date").agg(F.count("*").alias("bars"), *last_by("bar_id"))
+    totals = [F.sum("bars").alias("bars"), F.max("date").alias("date"), *last_by("date")]
+    figures = add_changes(models.score(_range_totals(daily, resolved, totals)))
     status = F.when(F.isnull("name"), "no_match").when(F.isnull("bars"), "no_data").otherwise("ok")
     return lookup_join(resolved, figures, SELECTION, "request_id", "left").select(
         "request_id",
@@ -112,20 +111,14 @@ def _range_totals(daily: DataFrame, resolved: DataFrame, totals: Sequence[Column
     outside a range cannot disturb the range's sums.
     """
     month, whole_months = F.trunc("date", "month"), F.lit(_WHOLE_MONTHS)
-    days = daily.withColumn("shelf", month)
-    months = daily.groupBy("name", month.alias("date")).agg(*totals).withColumn("shelf", whole_months)
+    as_day = F.struct(month.alias("shelf"), F.col("date").alias("begins"))
+    as_month = F.struct(whole_months.alias("shelf"), month.alias("begins"))
+    blocks = daily.select("*", F.inline(F.array(as_day, as_month))).groupBy("name", "shelf", "begins").agg(*totals)
 
-    date, first, last = F.col("date"), F.trunc("start_date", "month"), F.trunc("end_date", "month")
+    begins, first, last = F.col("begins"), F.trunc("start_date", "month"), F.trunc("end_date", "month")
     shelves = F.explode(F.array_distinct(F.array(first, last, whole_months)))
-    inside = F.when(F.col("shelf") == whole_months, (first < date) & (date < last)).otherwise(
-        date.between(F.col("start_date"), F.col("end_date"))
-    )
-    return (
-        resolved.select(*SELECTION)
-        .distinct()
-        .withColumn("shelf", shelves)
-        .join(days.unionByName(months), ["name", "shelf"])
-        .where(inside)
-        .groupBy(*SELECTION)
-        .agg(*totals)
+    inside = F.when(F.col("shelf") == whole_months, (first < begins) & (begins < last)).otherwise(
+        begins.between(F.col("start_date"), F.col("end_date"))
     )
+    selections = resolved.select(*SELECTION).distinct().withColumn("shelf", shelves)
+    return selections.join(blocks, ["name", "shelf"]).where(inside).groupBy(*SELECTION).agg(*totals)

@@ -3,8 +3,7 @@ import os
 import pytest
 
 from barwright.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +26,6 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    from tests.awkward_tables import write_awkward_tables
-
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
@@ -40,6 +37,14 @@ def as_if_large(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """The sample tables as they are, then the awkward tables on the paths that large data takes."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
