@@ -1,6 +1,7 @@
 """Row-level expressions for missing values, ratios and dates."""
 
 import datetime
+import json
 import math
 import operator
 from collections.abc import Iterable
@@ -17,6 +18,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list | dict, kind: str) -> Column:
+    """A literal array or map of SQL type ``kind``. It reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def computed_once(value: Column) -> Column:
     """The value, as a column that later filters read instead of each repeating its whole expression.
 

@@ -1,11 +1,11 @@
 """Joins that stay balanced when a few keys hold many of the rows."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.values import constant
 from barwright.operators.sizing import is_small, planning_sample
 
 PARTS_PER_TASK = 4
@@ -45,5 +45,4 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
 
 def _ways(on: list[str], shares: dict[int, int]) -> Column:
     key = F.xxhash64(*on)
-    table = F.from_json(F.lit(json.dumps(shares)), "map<string, int>")
-    return F.when(key.isin(list(shares)), table[key.cast("string")]).otherwise(1)
+    return F.when(key.isin(list(shares)), constant(shares, "map<string, int>")[key.cast("string")]).otherwise(1)

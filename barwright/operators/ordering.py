@@ -8,7 +8,6 @@ Orders are ascending with nulls first, and must not have ties. The table is read
 stored, staged or cached one.
 """
 
-import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from barwright.functions.values import as_column, computed_once
+from barwright.functions.values import as_column, computed_once, constant
 from barwright.operators.sizing import planning_sample
 
 Order = Sequence[Column | str]
@@ -82,7 +81,7 @@ class Ranking:
         return with_range(self._table, self._order, [found[start] for start in starts], name)
 
     def _numbered(self, ranged: DataFrame, name: str) -> DataFrame:
-        offsets = F.from_json(F.lit(json.dumps(self._offsets)), "array<bigint>")
+        offsets = constant(self._offsets, "array<bigint>")
         place = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*self._order))
         return ranged.withColumn(name, F.get(offsets, F.col(_RANGE)) + place).drop(_RANGE)
 
