@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from barwright.models.trees import Node
+from barwright.models.trees import Node, leaf_masks
 
 BINS = 256
 MAX_DEPTH = 5
@@ -47,6 +47,16 @@ class BoostingTree:
         """Which rows the tree learns from. Hashing gives the same answer in every scan and every retry."""
         return (row_hash * self.multiplier) >> np.uint64(32) < int(self.row_share * 2**32)
 
+    def masks(self) -> np.ndarray:
+        """The leaves that each bin of each feature allows."""
+        first, last = np.zeros((1, self.width), dtype=int), np.full((1, self.width), BINS - 1)
+        for feature, last_bin in self.levels:
+            first, last = first.repeat(2, axis=0), last.repeat(2, axis=0)
+            left = np.arange(0, len(first), 2)
+            last[left, feature] = np.minimum(last[left, feature], last_bin)
+            first[left + 1, feature] = np.maximum(first[left + 1, feature], last_bin + 1)
+        return leaf_masks(first, last, BINS)
+
     def histogram(self, drawn: np.ndarray, leaf: np.ndarray, residual: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Row counts and residual sums per feature, leaf and bin."""
         cells = BINS << self.depth
@@ -103,23 +113,6 @@ class BoostingTree:
         return subtree(0, 0, 0)
 
 
-def stacked_masks(trees: Sequence[BoostingTree]) -> np.ndarray:
-    """The masks of several trees, as ``find_leaves`` takes them."""
-    return np.stack([_masks(tree) for tree in trees], axis=-1)
-
-
-def _masks(tree: BoostingTree) -> np.ndarray:
-    """Start from all leaves, and let every node rule out those on the side that a bin does not go to."""
-    masks = np.full((tree.width, BINS), 2 ** (1 << tree.depth) - 1, dtype=np.uint32)
-    for level, (features, last_bins) in enumerate(tree.levels):
-        side = 1 << (tree.depth - level - 1)
-        left_leaves = np.uint32(2**side - 1) << np.arange(0, 1 << tree.depth, 2 * side, dtype=np.uint32)
-        goes_left = np.arange(BINS) <= last_bins[:, None]
-        ruled_out = left_leaves[:, None] << (goes_left * np.uint32(side))
-        masks &= ~((features == np.arange(tree.width)[:, None]) @ ruled_out)
-    return masks
-
-
 def _split_gain(
     left_count: np.ndarray, left_sum: np.ndarray, right_count: np.ndarray, right_sum: np.ndarray
 ) -> np.ndarray:

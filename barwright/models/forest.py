@@ -72,6 +72,7 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxBins=settings.bins,
         seed=settings.seed,
+        cacheNodeIds=True,
     )
     pipeline = Pipeline(stages=[binner, VectorAssembler(inputCols=binner.getOutputCols(), outputCol=_VECTOR), forest])
     tasks = task_count(rows.sparkSession, size, LEAST_ROWS_PER_TASK)

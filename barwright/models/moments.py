@@ -4,8 +4,9 @@ Each task reduces its rows to one small matrix per group, so one pass serves any
 group's size does not matter. Products are taken about the mean, which keeps nearly collinear prices apart.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,8 @@ from pyspark.sql.types import BinaryType, StructType
 # A spread this small against the mean is rounding noise, as is a direction this weak against the strongest.
 NOISE = 1e-12
 
+GROUPS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -82,22 +85,30 @@ def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     keys, columns = list(keys), list(columns)
     schema = StructType(list(rows.select(*keys).schema)).add("moments", BinaryType())
 
-    def reduce_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merged(parts: Iterable[tuple[tuple, Moments]]) -> Iterator[pd.DataFrame]:
         totals: dict[tuple, Moments] = {}
+        for group, part in parts:
+            totals[group] = totals[group] + part if group in totals else part
+        for some in batched(totals.items(), GROUPS_PER_BATCH):
+            yield pd.DataFrame([(*group, total.pack()) for group, total in some], columns=schema.names)
+
+    def of_rows(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Moments]]:
         for frame in frames:
             labels, values = frame[keys].to_numpy(dtype=object), frame[columns].to_numpy()
             for members in frame.groupby(keys, sort=False).indices.values():
-                group, part = tuple(labels[members[0]]), Moments.of(values[members])
-                totals[group] = totals[group] + part if group in totals else part
-        if totals:
-            yield pd.DataFrame([(*group, part.pack()) for group, part in totals.items()], columns=schema.names)
+                yield tuple(labels[members[0]]), Moments.of(values[members])
 
-    def reduce_group(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(map(Moments.unpack, parts["moments"]), Moments.empty(len(columns)))
-        return parts.head(1).assign(moments=[total.pack()])
-
-    values = rows.select(*keys, *(F.col(column).cast("double") for column in columns))
-    return values.mapInPandas(reduce_task, schema).groupBy(*keys).applyInPandas(reduce_group, schema)
+    def of_tasks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Moments]]:
+        for frame in frames:
+            for *group, packed in frame.itertuples(index=False):
+                yield tuple(group), Moments.unpack(packed)
+
+    return (
+        rows.select(*keys, *(F.col(column).cast("double") for column in columns))
+        .mapInPandas(lambda frames: merged(of_rows(frames)), schema)
+        .repartition(*keys)
+        .mapInPandas(lambda frames: merged(of_tasks(frames)), schema)
+    )
 
 
 def table_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:

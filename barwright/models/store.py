@@ -4,6 +4,7 @@ A published version holds ``feature_columns.txt``, ``metrics.json`` and any of `
 ``boosted.json`` and ``forest/``. It becomes visible only once all of them are written.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -21,6 +22,8 @@ from barwright.sources import files
 from barwright.sources.catalog import read_as
 from barwright.sources.versions import Versions
 
+log = logging.getLogger(__name__)
+
 Model = LinearModel | TreeEnsemble | ForestModel
 Metrics = dict[str, Any]
 
@@ -47,6 +50,7 @@ class ModelFolder:
         """Make models of the kinds ``linear``, ``boosted`` and ``forest`` current, unless none is trained."""
         models = {kind: model for kind, model in models.items() if model}
         if not models:
+            log.warning("Nothing was published to %s, as there were no rows to train on", self.path)
             return
         (features,) = {model.features for model in models.values()}
         version = self._versions.latest() + 1

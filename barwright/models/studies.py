@@ -41,8 +41,9 @@ def horizon_study(bars: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     """Per horizon, predict the close that many rows later, against predicting the current close."""
     series = feature_series(bars, after=max(horizons))
     labels = {f"close_in_{horizon}": F.lead("close", horizon).over(series.window) for horizon in horizons}
+    scorable = complete_rows(series.with_columns(labels).table(), FEATURES)
     reports = []
-    with cached(complete_rows(series.with_columns(labels).table(), FEATURES).select(*BY_TICKER, *FEATURES, *labels)) as rows:
+    with cached(scorable.select(*BY_TICKER, *FEATURES, *labels)) as rows:
         for horizon, label in zip(horizons, labels):
             holdout = hold_out(complete_rows(rows, [label]))
             reports.append({"horizon": horizon} | _study(holdout, FEATURES, label, F.col("close")))

@@ -32,10 +32,11 @@ class Node(NamedTuple):
 
 def leaf_masks(first_bin: np.ndarray, last_bin: np.ndarray, bin_count: int) -> np.ndarray:
     """From the bins that each leaf allows (leaves x features), the leaves that each bin allows, as bits."""
-    bins = np.arange(bin_count)
-    allowed = (first_bin[:, :, None] <= bins) & (bins <= last_bin[:, :, None])
-    bits = np.uint32(1) << np.arange(len(first_bin), dtype=np.uint32)
-    return (allowed * bits[:, None, None]).sum(axis=0, dtype=np.uint32)
+    leaf, feature = np.nonzero(first_bin <= last_bin)
+    switches = np.zeros((first_bin.shape[1], bin_count + 1), dtype=np.int64)
+    np.add.at(switches, (feature, first_bin[leaf, feature]), 1 << leaf)
+    np.subtract.at(switches, (feature, last_bin[leaf, feature] + 1), 1 << leaf)
+    return switches[:, :-1].cumsum(axis=1).astype(np.uint32)
 
 
 def find_leaves(masks: np.ndarray, bins: Sequence[np.ndarray]) -> np.ndarray:

@@ -87,21 +87,6 @@ class Series:
         """Each row once, as an ordinary table."""
         return self.segments().drop(SEGMENT)
 
-    def numbered(self, position: str, size: str) -> DataFrame:
-        """Each row once, with its position in its key from 1, and the key's number of rows."""
-        rows, place = self.segments(), F.row_number().over(self.window).cast("bigint")
-        whole_key = Window.partitionBy(self.key)
-        if not self.is_cut:
-            return rows.withColumns({position: place, size: F.count("*").over(whole_key)}).drop(SEGMENT)
-        offsets = rows.groupBy(self.key, SEGMENT).count().select(
-            self.key,
-            SEGMENT,
-            F.zeroifnull(F.sum("count").over(self.earlier_segments)).alias(position),
-            F.sum("count").over(whole_key).alias(size),
-        )
-        numbered = rows.join(offsets, [self.key, SEGMENT]).withColumn(position, F.col(position) + place)
-        return numbered.select(*self.table().columns, position, size)
-
 
 def as_series(
     table: DataFrame,
@@ -131,6 +116,22 @@ def as_series(
     return Series(rows.repartition(key, SEGMENT), key, order, carry, is_cut=True)
 
 
+def number_within(table: DataFrame, key: str, order: Sequence[str], position: str, size: str) -> DataFrame:
+    """Add each row's ``position`` within its key, from 1, and the key's ``size`` in rows."""
+    whole_key = Window.partitionBy(key)
+    cuts = [] if is_small(table) else _find_cuts(table, key, tuple(order), 0, 0, None)
+    if not cuts:
+        place = F.row_number().over(whole_key.orderBy(*order)).cast("bigint")
+        return table.withColumns({position: place, size: F.count("*").over(whole_key)})
+
+    rows = _with_overlap(table, [key, *order], cuts)
+    offset, total = F.sum("count").over(_earlier_segments(key)), F.sum("count").over(whole_key)
+    segments = rows.groupBy(key, SEGMENT).count().select(key, SEGMENT, offset.alias(position), total.alias(size))
+    place = F.zeroifnull(position) + F.row_number().over(Window.partitionBy(key, SEGMENT).orderBy(*order))
+    placed = rows.repartition(key, SEGMENT).join(segments, [key, SEGMENT])
+    return placed.select(*table.columns, place.alias(position), size)
+
+
 def _find_cuts(
     table: DataFrame, key: str, order: tuple[str, ...], before: int, after: int, carry: str | None
 ) -> list[Row]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.values import all_present
 from barwright.operators.ordering import Ranking
-from barwright.operators.series import as_series
+from barwright.operators.series import number_within
 from barwright.schema import FEATURES, LABEL
 from barwright.sources.scratch import cached
 
@@ -102,5 +102,5 @@ def number_and_split(
 def split_each_ticker(rows: DataFrame, least_rows: int, test_share: float = TEST_SHARE) -> DataFrame:
     """Mark the latest rows of each ticker as ``is_test``, leaving out tickers with under ``least_rows``."""
     position, size = F.col("_position"), F.col("_size")
-    numbered = as_series(rows).numbered("_position", "_size").where(size >= least_rows)
+    numbered = number_within(rows, "name", ("date", "bar_id"), "_position", "_size").where(size >= least_rows)
     return numbered.withColumn("is_test", position > train_size_of(size, test_share)).drop(position, size)

@@ -49,10 +49,19 @@ def _as_table(totals: dict[int, np.ndarray], lane: int) -> pa.Table:
         {
             "slot": pa.array(list(totals), pa.int64()),
             "lane": pa.array([lane] * len(totals), pa.int64()),
-            "total": pa.array([total.tobytes() for total in totals.values()], pa.binary()),
+            "total": pa.array(list(map(_pack, totals.values())), pa.binary()),
         }
     )
 
 
 def _as_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    return zip(table["slot"].to_pylist(), (np.frombuffer(total.as_buffer()) for total in table["total"]))
+    return zip(table["slot"].to_pylist(), map(_unpack, table["total"].to_pylist()))
+
+
+def _pack(total: np.ndarray) -> bytes:
+    """The length and the compressed values. Histograms are mostly zeros."""
+    return total.nbytes.to_bytes(8) + pa.compress(total, "lz4", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "lz4"))

@@ -8,6 +8,8 @@ from barwright.sources.scratch import output_folder
 from barwright.streaming import tables, views
 from barwright.streaming.feed import Feed, replay_lines, replay_rows
 
+ARRIVAL_ORDER = {"price_bars": "bar_id", "bar_updates": "update_id"}
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the raw CSV files as they land, each exactly once."""
@@ -54,4 +56,4 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None
 
 def _replay(spark: SparkSession, data_dir: str, table: str, output: str | None) -> tuple[Feed, str]:
     output = output_folder(spark, output)
-    return replay_rows(read_table(spark, data_dir, table), f"{output}/landing"), output
+    return replay_rows(read_table(spark, data_dir, table), ARRIVAL_ORDER[table], f"{output}/landing"), output

@@ -9,6 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # One streaming batch generates more classes than the default cache holds, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a file of a few megabytes be scanned by several cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +37,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def holds_any(spark: SparkSession, folder: str, uris: Iterable[str]) -> bool:
+    """Whether one of the files lies somewhere under the folder."""
+    system, location = _resolve(spark, folder)
+    root = urlsplit(system.makeQualified(location).toUri().toString())
+    return any(uri[:2] == root[:2] and uri.path.startswith(f"{root.path}/") for uri in map(urlsplit, uris))
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The total size of everything under a path."""
     system, location = _resolve(spark, path)

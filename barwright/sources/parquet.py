@@ -32,7 +32,9 @@ def require_codec(spark: SparkSession, codec: str) -> str:
 def table_writer(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier Spark output at ``path``, and refuses a path holding anything else."""
     spark = table.sparkSession
-    if files.last_match(spark, f"{path}/{{_SUCCESS,_temporary}}"):
+    if files.exists(spark, f"{path}/_SUCCESS") or files.exists(spark, f"{path}/_temporary"):
+        if files.holds_any(spark, path, table.inputFiles()):
+            raise ValueError(f"{path} cannot be replaced, as the job reads from it; choose another folder")
         return table.write.mode("overwrite")
     if files.exists(spark, path) and files.size_bytes(spark, path):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another folder")

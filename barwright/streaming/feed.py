@@ -3,17 +3,17 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from barwright.operators.sizing import input_bytes
 from barwright.sources import files
-from barwright.sources.csv import named_lines, read_lines, write_lines
+from barwright.sources.csv import named_lines, write_lines
 from barwright.sources.parquet import write_parquet
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Feed:
 
     def rows(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of arriving Parquet files."""
-        return self._reader(spark).schema(schema).parquet(self.folder)
+        return self._reader(spark).schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The lines of arriving text files, as ``file_name, line_text``."""
@@ -55,20 +55,27 @@ class Feed:
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 
-def replay_rows(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
-    """Deal a stored table's rows out as a feed of ``batches`` batches, for a backfill. Order is not kept."""
-    files_per_batch = max(1, math.ceil(input_bytes(table) / batches / REPLAY_FILE_BYTES))
-    if not _is_laid_out(table.sparkSession, folder):
-        write_parquet(table.repartition(batches * files_per_batch), folder)
-    return Feed(folder, files_per_batch)
+def replay_rows(table: DataFrame, arrival: str, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
+    """Lay a stored table out as a feed of about ``batches`` batches, in order of its ``arrival`` id."""
+    spark = table.sparkSession
+    if not _is_laid_out(spark, folder):
+        starts = table.approxQuantile(arrival, [batch / batches for batch in range(batches)], 0.01)[1:]
+        for batch, (start, end) in enumerate(pairwise([-(2**63), *map(int, starts), 2**63])):
+            write_parquet(table.where(F.col(arrival).between(start, end - 1)), f"{folder}/{batch}")
+        files.write_text(spark, f"{folder}/_SUCCESS", "")
+    return _in_batches(spark, folder, batches)
 
 
 def replay_lines(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
     """Lay a table of raw lines out as a feed of files that takes about ``batches`` batches."""
-    spark = lines.sparkSession
-    if not _is_laid_out(spark, folder):
+    if not _is_laid_out(lines.sparkSession, folder):
         write_lines(lines, folder)
-    return Feed(folder, max(1, len(read_lines(spark, folder).inputFiles()) // batches))
+    return _in_batches(lines.sparkSession, folder, batches)
+
+
+def _in_batches(spark: SparkSession, folder: str, batches: int) -> Feed:
+    landed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return Feed(folder, max(1, math.ceil(len(landed) / batches)))
 
 
 def _is_laid_out(spark: SparkSession, folder: str) -> bool:

@@ -7,7 +7,6 @@ the view simply catches up on the next batch.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwright.functions.values import utc_day
 from barwright.jobs.updates import FeatureStore

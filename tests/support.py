@@ -142,7 +142,8 @@ def assert_matches_sql(result, sql, data_dir):
 
 def assert_same_table(actual, expected):
     """The same columns, types and rows in any order, up to floating-point noise."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from barwright.operators.joins import lookup_join
 from barwright.operators.ordering import Ranking, nulls_last, with_position
 from barwright.operators.sampling import exact_sample
-from barwright.operators.series import SEGMENT, as_series
+from barwright.operators.series import SEGMENT, as_series, number_within
 from barwright.operators.totals import array_totals
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -60,7 +60,7 @@ def test_a_value_is_carried_over_many_empty_segments(skewed):
 
 
 def test_positions_within_a_key_run_on_across_segments(skewed):
-    numbered = as_series(skewed).numbered("position", "size").where("name = 'HOT'")
+    numbered = number_within(skewed, "name", ["date", "bar_id"], "position", "size").where("name = 'HOT'")
     assert numbered.where(f"position = bar_id / 2 + 1 AND size = {ROWS // 2}").count() == ROWS // 2
 
 

@@ -144,7 +144,8 @@ def test_retraining_measures_both_models_on_the_same_rows(spark, data_dir):
 def test_the_fit_agrees_with_mllib(spark):
     rows = spark.range(500).select(F.rand(1).alias("a"), (F.rand(2) * 1e6).alias("b"), F.randn(3).alias("noise"))
     rows = rows.withColumn("y", F.expr("2 + 0.9 * a + 1e-6 * b + noise / 10"))
-    theirs = LinearRegression(labelCol="y").fit(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows))
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    theirs = LinearRegression(labelCol="y").fit(vectors)
     ours = fit_linear(rows, ["a", "b"], "y")
     assert [ours.intercept, *ours.coefficients] == pytest.approx([theirs.intercept, *theirs.coefficients])
 

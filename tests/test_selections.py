@@ -19,7 +19,8 @@ IN_RANGE = f"date BETWEEN '{day(70)}' AND '{day(95)}'"
 )
 def test_a_chart_keeps_the_values_of_the_full_history(spark, awkward_dir, ticker, start, end, dates):
     chart = dashboard.predict_for_ticker(spark, awkward_dir, ticker, day(start), day(end))
-    assert_matches_sql(chart, f"SELECT * EXCLUDE (name) FROM ({CHART_SERIES}) WHERE name = '{ticker}' AND {dates}", awkward_dir)
+    expected = f"SELECT * EXCLUDE (name) FROM ({CHART_SERIES}) WHERE name = '{ticker}' AND {dates}"
+    assert_matches_sql(chart, expected, awkward_dir)
 
 
 def test_a_snapshot_can_be_taken_within_a_range(spark, awkward_dir):
@@ -30,7 +31,8 @@ def test_a_snapshot_can_be_taken_within_a_range(spark, awkward_dir):
 def test_a_histogram_can_be_narrowed(spark, awkward_dir):
     bins = predictions.residual_histogram(spark, awkward_dir, "AAA", day(70), day(95)).toPandas()
     rows = run_sql(f"FROM ({LABELLED_SCORES}) WHERE name = 'AAA' AND {IN_RANGE}", awkward_dir).num_rows
-    assert bins.groupby(["name", "model"]).row_count.sum().to_dict() == {("AAA", "boosted"): rows, ("AAA", "linear"): rows}
+    counted = bins.groupby(["name", "model"]).row_count.sum()
+    assert counted.to_dict() == {("AAA", "boosted"): rows, ("AAA", "linear"): rows}
 
 
 def test_a_search_is_upper_cased_in_full_unicode(spark):

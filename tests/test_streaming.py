@@ -1,32 +1,58 @@
-"""Streams that are stopped half way and started again end with the same tables as a batch run."""
+"""Streams that get their rows in any order, and are stopped half way, end with the tables of a batch run."""
 
+import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barwright.plans import inputs_sql, profiles_sql, streams, streams_sql
+from barwright.plans.inputs import bars_path, models_path, updates_path
+from barwright.plans.inputs_sql import FEATURE_TABLE, MERGED_BARS
+from barwright.plans.profiles_sql import TICKER_STATS
+from barwright.plans.streams import stream_ticker_stats
+from barwright.plans.streams_sql import DAILY_ERRORS, FEED_PROFILE, MERGED_CROSSOVERS, MERGED_SNAPSHOT
 from barwright.streaming import tables, views
 from barwright.streaming.feed import Feed
 from tests.support import arrow_table, assert_matches_sql, instant, stopping_at, update
 
-STOPS = [
-    (streams.stream_bar_upsert, inputs_sql.MERGED_BARS, "prices", 3, True),
-    (streams.stream_feature_table, inputs_sql.FEATURE_TABLE, "features", 2, True),
-    (streams.stream_latest_snapshot, streams_sql.MERGED_SNAPSHOT, "snapshots", 4, False),
-    (streams.stream_crossover_alerts, streams_sql.MERGED_CROSSOVERS, "alerts", 3, False),
-    (streams.stream_ticker_stats, profiles_sql.TICKER_STATS, "statistics", 2, True),
-    (streams.stream_feed_profile, streams_sql.FEED_PROFILE, "profile", 2, False),
-    (streams.stream_error_monitor, streams_sql.DAILY_ERRORS, "daily_errors", 3, False),
-]
+# By the table at which it is stopped: the job, its stored inputs, what it streams, its result, and the stop.
+STREAMS = {
+    "prices": (tables.maintain_prices, [bars_path], updates_path, MERGED_BARS, (3, "after")),
+    "features": (tables.maintain_features, [], bars_path, FEATURE_TABLE, (2, "after")),
+    "snapshots": (views.maintain_snapshots, [bars_path, models_path], updates_path, MERGED_SNAPSHOT, (4, "before")),
+    "alerts": (views.maintain_alerts, [bars_path], updates_path, MERGED_CROSSOVERS, (3, "before")),
+    "statistics": (views.maintain_statistics, [], bars_path, TICKER_STATS, (2, "after")),
+    "profile": (views.monitor_feed, [], updates_path, FEED_PROFILE, (2, "before")),
+    "daily_errors": (views.monitor_errors, [models_path], bars_path, DAILY_ERRORS, (3, "before")),
+}
 
 
-@pytest.mark.parametrize(("query", "sql", "table", "version", "after"), STOPS, ids=[stop[2] for stop in STOPS])
-def test_a_stream_resumes_after_a_stop_inside_a_batch(spark, sample_dir, output, query, sql, table, version, after):
-    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_at(f"{output}/{table}", version, after):
-        query(spark, sample_dir, output)
-    assert_matches_sql(query(spark, sample_dir, output), sql, sample_dir)
+def shuffled_feed(path, folder):
+    rows = pq.read_table(path)
+    order = random.Random(5).sample(range(len(rows)), len(rows))
+    folder.mkdir()
+    for batch in range(3):
+        pq.write_table(rows.take(order[batch::3]), folder / f"{batch}.parquet")
+    return Feed(str(folder), files_per_batch=1)
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_shuffled_stream_resumes_after_a_stop_inside_a_batch(spark, awkward_dir, tmp_path, output, table):
+    job, inputs, streamed, expected, (version, moment) = STREAMS[table]
+    feed = shuffled_feed(streamed(awkward_dir), tmp_path / "landing")
+    run = partial(job, spark, *(path(awkward_dir) for path in inputs), feed, output)
+    with stopping_at(f"{output}/{table}", version, after=moment == "after"):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            run()
+    assert_matches_sql(run(), expected, awkward_dir)
+
+
+def test_a_backfill_takes_several_batches_and_a_second_run_adds_none(spark, sample_dir, output):
+    for _ in range(2):
+        assert_matches_sql(stream_ticker_stats(spark, sample_dir, output), TICKER_STATS, sample_dir)
+    assert len(list(Path(output, "statistics", "versions").glob("*.json"))) == 3
 
 
 def test_each_csv_file_is_taken_once_across_restarts(spark, tmp_path, output):
@@ -48,7 +74,8 @@ def test_each_csv_file_is_taken_once_across_restarts(spark, tmp_path, output):
 def test_feed_days_are_utc_in_any_session_time_zone(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
-    pq.write_table(arrow_table("bar_updates", [update(1, 0, "A", 0, 1.0), update(2, 23, "A", 0, 1.0)]), landing / "a.parquet")
+    updates = arrow_table("bar_updates", [update(1, 0, "A", 0, 1.0), update(2, 23, "A", 0, 1.0)])
+    pq.write_table(updates, landing / "a.parquet")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         profile = views.monitor_feed(spark, Feed(str(landing)), output).collect()

@@ -79,7 +79,8 @@ def test_each_boosted_tree_fits_what_the_earlier_ones_leave(curved, monkeypatch)
         assert walk(tree, inputs) - offset == pytest.approx(0.05 * by_leaf.transform("mean").to_numpy())
         explained += by_leaf.transform("mean").var(ddof=0) * len(train)
         splits += by_leaf.ngroups - 1
-        residual, valid_residual = residual - walk(tree, inputs), valid_residual - walk(tree, valid[features].to_numpy())
+        residual = residual - walk(tree, inputs)
+        valid_residual = valid_residual - walk(tree, valid[features].to_numpy())
         assert (fit.train_rmse[number], fit.valid_rmse[number]) == pytest.approx((rmse(residual), rmse(valid_residual)))
     assert fit.best_round == 32
     assert (sum(fit.total_gain), sum(fit.split_count)) == pytest.approx((explained, splits))
