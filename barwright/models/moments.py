@@ -61,6 +61,11 @@ class Moments:
         """The moments of some of the columns."""
         return Moments(self.count, self.mean[list(columns)], self.scatter[np.ix_(columns, columns)])
 
+    def correlation(self, first: int, second: int) -> float:
+        """The Pearson correlation of two columns that both vary."""
+        spread = np.sqrt(np.diag(self.scatter))
+        return float(np.clip(self.scatter[first, second] / spread[first] / spread[second], -1, 1))
+
     def standardised(self) -> tuple[np.ndarray, np.ndarray]:
         """The factors that give each column unit variance, 0 for a constant one, and the correlations."""
         deviation = np.sqrt(np.diag(self.scatter) / self.count)

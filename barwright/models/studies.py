@@ -131,9 +131,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str] = MODEL_COLUMN
     with cached(rows.select(*(F.col(column).cast("double") for column in columns))) as values:
         varies = values.agg(*(F.max(column) - F.min(column) >= LEAST_SPAN for column in columns)).first()
         moments = table_moments(values, columns)
-    matrix = moments.standardised()[1].clip(-1, 1) if moments.count else None
     pairs = (
-        (columns[a], columns[b], moments.count, matrix[a, b] if varies[a] and varies[b] else None)
+        (columns[a], columns[b], moments.count, moments.correlation(a, b) if varies[a] and varies[b] else None)
         for a, b in itertools.combinations(range(len(columns)), 2)
     )
     schema = "column_a string, column_b string, row_count bigint, correlation double"

@@ -5,6 +5,7 @@ in an Arrow UDF. It uses the bit-vector method of Lucchese et al. (SIGIR 2015):
 the set of leaves that it allows, and the one leaf that all features allow is the row's.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 LEAVES_PER_MASK = 32
 MASKS_PER_BLOCK = 64
 
+# The masks of this many rows stay in the processor's cache while all features are applied.
+ROWS_IN_CACHE = 512
+
 
 class Node(NamedTuple):
     """A leaf has only ``leaf_value``. Other nodes send a row left if its feature is at most ``threshold``."""
@@ -40,9 +44,13 @@ def leaf_masks(first_bin: np.ndarray, last_bin: np.ndarray, bin_count: int) -> n
 
 
 def find_leaves(masks: np.ndarray, bins: Sequence[np.ndarray]) -> np.ndarray:
-    """Each row's leaf (rows x trees) under ``masks`` (features x bins x trees); ``LEAVES_PER_MASK`` if none."""
-    allowed = reduce(np.bitwise_and, (table.take(column, axis=0) for table, column in zip(masks, bins)))
-    return np.bitwise_count(allowed - np.uint32(1))
+    """Each row's leaf (trees x rows) under ``masks`` (features x bins x trees); ``LEAVES_PER_MASK`` if none."""
+    leaves = np.empty((masks.shape[-1], len(bins[0])), dtype=np.uint8)
+    for start in range(0, leaves.shape[1], ROWS_IN_CACHE):
+        rows = slice(start, start + ROWS_IN_CACHE)
+        allowed = reduce(operator.iand, (table.take(column[rows], axis=0) for table, column in zip(masks, bins)))
+        leaves[:, rows] = np.bitwise_count(allowed - np.uint32(1)).T
+    return leaves
 
 
 class _Leaf(NamedTuple):
@@ -81,7 +89,7 @@ class _Block:
 
     def total(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         leaves = find_leaves(self.masks, self._bins(columns))
-        return sum(values.take(leaf) for values, leaf in zip(self.values, leaves.T))
+        return sum(values.take(leaf) for values, leaf in zip(self.values, leaves))
 
     def _bins(self, columns: Sequence[np.ndarray], side: str = "left") -> list[np.ndarray]:
         return [edges.searchsorted(column, side) for edges, column in zip(self.edges, columns)]

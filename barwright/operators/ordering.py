@@ -106,5 +106,5 @@ def _even_cuts(table: DataFrame, order: Order) -> list[str]:
     keys = table.select(_sort_key(order).alias("key")).select("key.*")
     sample, parts = planning_sample(keys, SAMPLED_PER_RANGE)
     in_order = sample.orderBy(*keys.columns).limit(2 * parts * SAMPLED_PER_RANGE)
-    points = [row[0] for row in in_order.select(point(keys.columns)).collect()]
+    points = in_order.select(point(keys.columns)).toArrow().column(0).to_pylist()
     return [points[len(points) * part // parts] for part in range(1, parts)] if points else []

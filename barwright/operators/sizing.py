@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 2_000_000
 MAX_PARTS = 30_000
-SMALL_BYTES = 16 << 20
+
+# About a hundred thousand bars, which one task gets through faster than dividing them could be planned.
+SMALL_BYTES = 2 << 20
 
 
 class PlanningSample(NamedTuple):
@@ -26,9 +28,14 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's input is within the size up to which Spark broadcasts a join side by itself."""
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether the table's input is so small that Spark would broadcast it; then no key can overload a task."""
-    return input_bytes(table) <= min(SMALL_BYTES, table.sparkSession._jconf.autoBroadcastJoinThreshold())
+    """Whether the table's input is too small for any key to overload a task. Never, with broadcasts off."""
+    return input_bytes(table) <= SMALL_BYTES and fits_broadcast(table)
 
 
 def task_count(spark: SparkSession, rows: int, least_rows_per_task: int = 1) -> int:

@@ -4,6 +4,7 @@ import pytest
 
 from barwright.session import get_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import nothing_is_small
 
 
 @pytest.fixture(scope="session")
@@ -31,10 +32,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """With nothing small enough to broadcast, long tickers are cut and hot join keys are salted."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with nothing_is_small(spark):
+        yield
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

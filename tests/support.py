@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -104,6 +105,22 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def setting(spark, key, value):
+    """Change a session setting for the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def nothing_is_small(spark):
+    """With nothing small enough to broadcast, long tickers are cut and hot join keys are salted."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
@@ -124,6 +141,17 @@ def stopping_at(path, version=None, after=False):
         yield
 
 
+def run_selected_queries(request, spark, data_dir):
+    """Run the ``query`` of each selected test that uses the calling fixture, and return the futures by query.
+
+    On tiny tables a query is mostly planning on one core, so running a few side by side saves minutes.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def run_sql(sql, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for table in FIELDS:

@@ -9,6 +9,7 @@ from barwright.operators.ordering import Ranking, nulls_last, with_position
 from barwright.operators.sampling import exact_sample
 from barwright.operators.series import SEGMENT, as_series, number_within
 from barwright.operators.totals import array_totals
+from tests.support import setting
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -96,12 +97,9 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         joined = lookup_join(skewed, skewed.groupBy("name").agg(F.max("date")), ["name"], "bar_id")
         assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.4
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_a_sample_is_exact_and_ignores_layout(skewed):

@@ -9,13 +9,13 @@ import pytest
 from barwright.operators.features import add_features
 from barwright.plans import dashboard, datasets, indicators, predictions, profiles, storage
 from barwright.sources.catalog import read_bars
+from tests.support import setting
 
 
 @pytest.fixture(autouse=True)
 def full_plan_text(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        yield
 
 
 def plan_of(table):

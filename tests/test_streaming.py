@@ -15,7 +15,7 @@ from barwright.plans.streams import stream_ticker_stats
 from barwright.plans.streams_sql import DAILY_ERRORS, FEED_PROFILE, MERGED_CROSSOVERS, MERGED_SNAPSHOT
 from barwright.streaming import tables, views
 from barwright.streaming.feed import Feed
-from tests.support import arrow_table, assert_matches_sql, instant, stopping_at, update
+from tests.support import arrow_table, assert_matches_sql, instant, setting, stopping_at, update
 
 # By the table at which it is stopped: the job, its stored inputs, what it streams, its result, and the stop.
 STREAMS = {
@@ -76,11 +76,8 @@ def test_feed_days_are_utc_in_any_session_time_zone(spark, tmp_path, output):
     landing.mkdir()
     updates = arrow_table("bar_updates", [update(1, 0, "A", 0, 1.0), update(2, 23, "A", 0, 1.0)])
     pq.write_table(updates, landing / "a.parquet")
-    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    try:
+    with setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"):
         profile = views.monitor_feed(spark, Feed(str(landing)), output).collect()
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(row.sent_day, row.updates) for row in profile] == [(instant(0).date(), 2)]
 
 
