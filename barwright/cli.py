@@ -16,6 +16,7 @@ from barwright.plans import dashboard, datasets, indicators, predictions, profil
 from barwright.plans import storage as storage_queries
 from barwright.plans import training as training_queries
 from barwright.session import get_session
+from barwright.sources import files
 from barwright.sources.parquet import write_parquet
 from barwright.streaming import tables, views
 
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("barwright").setLevel(logging.INFO)
     spark = get_session(options.master)
     try:
+        if options.save_to and files.exists(spark, options.save_to):
+            raise FileExistsError(f"{options.save_to} already exists; choose a new folder")
         result = options.command(spark, **_values(options.command, options))
         if options.save_to:
             result = write_parquet(result, options.save_to)
@@ -59,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="where Spark runs; by default, where spark-submit says")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    common.add_argument("--save-to", metavar="FOLDER", help="store the whole result as Parquet")
+    common.add_argument("--save-to", metavar="FOLDER", help="store the whole result as Parquet in a new folder")
 
     parser = argparse.ArgumentParser(prog="barwright", description="Price-bar analytics on Spark.")
     groups = parser.add_subparsers(required=True, metavar="KIND")

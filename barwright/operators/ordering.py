@@ -36,14 +36,19 @@ def nulls_last(*columns: str) -> list[Column]:
     return [part for column in columns for part in (F.isnull(column), F.col(column))]
 
 
-def point(order: Order) -> Column:
-    """A row's place in the order as JSON text, which ``with_range`` takes back without loss."""
-    return F.to_json(_sort_key(order), _FULL_PRECISION)
+def sort_key(order: Order) -> Column:
+    """A row's place in the order as one comparable value."""
+    return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(order)))
+
+
+def as_point(key: Column) -> Column:
+    """A sort key as JSON text, which ``with_range`` takes back without loss."""
+    return F.to_json(key, _FULL_PRECISION)
 
 
 def with_range(table: DataFrame, order: Order, points: Sequence[str], name: str) -> DataFrame:
     """Add the number of the sorted ``points`` that lie at or before each row, found by binary search."""
-    key = _sort_key(order)
+    key = sort_key(order)
     keys_type = ArrayType(table.select(key).schema[0].dataType)
     found = F.col(name)
     table = table.withColumn(name, F.lit(0))
@@ -77,7 +82,8 @@ class Ranking:
         starts = [start for start in starts if start <= self.size]
         ranges = sorted({bisect_left(self._offsets, start) - 1 for start in starts})
         numbered = self._numbered(self._ranged.where(F.col(_RANGE).isin(ranges)), _POSITION)
-        found = dict(numbered.where(F.col(_POSITION).isin(starts)).select(_POSITION, point(self._order)).collect())
+        boundaries = numbered.where(F.col(_POSITION).isin(starts))
+        found = dict(boundaries.select(_POSITION, as_point(sort_key(self._order))).collect())
         return with_range(self._table, self._order, [found[start] for start in starts], name)
 
     def _numbered(self, ranged: DataFrame, name: str) -> DataFrame:
@@ -98,13 +104,9 @@ def head(table: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
     return first.select((F.col("pos") + 1).cast("bigint").alias("row_no"), "col.row.*")
 
 
-def _sort_key(order: Order) -> Column:
-    return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(order)))
-
-
 def _even_cuts(table: DataFrame, order: Order) -> list[str]:
-    keys = table.select(_sort_key(order).alias("key")).select("key.*")
+    keys = table.select(sort_key(order).alias("key")).select("key.*")
     sample, parts = planning_sample(keys, SAMPLED_PER_RANGE)
     in_order = sample.orderBy(*keys.columns).limit(2 * parts * SAMPLED_PER_RANGE)
-    points = in_order.select(point(keys.columns)).toArrow().column(0).to_pylist()
+    points = in_order.select(as_point(F.struct("*"))).toArrow().column(0).to_pylist()
     return [points[len(points) * part // parts] for part in range(1, parts)] if points else []

@@ -15,17 +15,21 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.operators.ordering import point, with_range
+from barwright.operators.ordering import as_point, sort_key, with_range
 from barwright.operators.sizing import is_small, planning_sample
 
 SEGMENT = "_segment"
 
-SEGMENTS_PER_TASK = 4
+# Segments reach tasks by hash, so several small ones per task even out better than one large one.
+SEGMENTS_PER_TASK = 8
 LEAST_SAMPLED_PER_SEGMENT = 32
 
 # A segment is this many times as long as its overlap, which bounds the share of copied rows.
 SEGMENT_TO_OVERLAP = 8
 
+# If this many sampled rows before a cut all lack the carried value, it is looked up in an extra pass.
+ROWS_PROBED = 10
+
 _COPY = "_copy"
 _CARRIED = "_carried"
 
@@ -138,21 +142,23 @@ def _find_cuts(
     """One row per cut, in table order. Keys shorter than a segment and a half get none."""
     stride = max(LEAST_SAMPLED_PER_SEGMENT, SEGMENT_TO_OVERLAP * (before + after))
     sample, parts = planning_sample(table, stride, SEGMENTS_PER_TASK)
-    window = Window.partitionBy(key).orderBy(*order)
-    here = point([key, *order])
-    if carry and before:
-        overlap_carries = F.count(carry).over(window.rowsBetween(-before, -1)) > 0
-    else:
-        overlap_carries = F.lit(carry is None)
-    marked = sample.select(
+    window, here, place = Window.partitionBy(key).orderBy(*order), F.col("here"), F.col("place")
+    marked = sample.withColumn("here", sort_key([key, *order])).select(
         key,
         (F.row_number().over(window) - 1).alias("place"),
-        F.lead(F.lit(True), stride // 2, False).over(window).alias("has_room"),
+        F.count("*").over(Window.partitionBy(key)).alias("size"),
         F.array(F.lag(here, before).over(window), here, F.lead(here, after).over(window)).alias("points"),
-        overlap_carries.alias("overlap_carries"),
+        _known_just_before(carry, window, before).alias("overlap_carries"),
     )
-    cuts = marked.where(F.col("has_room") & (F.col("place") > 0) & (F.col("place") % stride == 0))
-    return cuts.orderBy(key, "place").limit(2 * parts).collect()
+    cuts = marked.where((place > 0) & (place % stride == 0) & (place + stride // 2 < F.col("size")))
+    return cuts.withColumn("points", F.transform("points", as_point)).orderBy(key, "place").limit(2 * parts).collect()
+
+
+def _known_just_before(carry: str | None, window: WindowSpec, before: int) -> Column:
+    """Whether the overlap before a sampled row is certain to hold the value that ``last_known`` needs."""
+    if not (carry and before):
+        return F.lit(carry is None)
+    return F.count(carry).over(window.rowsBetween(-min(before, ROWS_PROBED), -1)) > 0
 
 
 def _with_overlap(table: DataFrame, order: list[str], cuts: list[Row]) -> DataFrame:

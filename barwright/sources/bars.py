@@ -1,13 +1,14 @@
 """Loading a price history from CSV or Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.ordering import with_position
 from barwright.schema import BAR_COLUMNS, BAR_TYPES, require_columns
 from barwright.sources import files
 from barwright.sources.csv import csv_columns, read_csv
-from barwright.sources.scratch import stage
+from barwright.sources.scratch import stage, summary_table
+
+_SHIFT_SCHEMA = "_file string, _block bigint, _shift bigint"
 
 
 def load_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -22,13 +23,24 @@ def load_bars(spark: SparkSession, path: str) -> DataFrame:
     typed = [F.col(column).cast(kind) for column, kind in BAR_TYPES.items()]
     if "bar_id" in stored.columns:
         return stored.select(F.col("bar_id").cast("bigint"), *typed)
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    placed = stage(stored.withColumns(place).select(*place, *typed))
-    return with_position(placed, list(place), "bar_id").select("bar_id", *BAR_COLUMNS)
+    return _in_file_order(stored, typed)
+
+
+def _in_file_order(stored: DataFrame, columns: list[Column]) -> DataFrame:
+    """Number the rows of a file scan from 1 as ``bar_id``, without sorting them.
+
+    A task numbers the rows of each block that it reads consecutively, so every block needs only a shift.
+    The numbers are staged because another scan could deal the blocks out differently.
+    """
+    block = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
+    rows = stage(stored.withColumns(block).select(*block, F.monotonically_increasing_id().alias("_row"), *columns))
+    shifts, next_id = [], 1
+    # One row per block of input: no more than the file listing that Spark holds anyway.
+    for file, start, first, size in sorted(rows.groupBy(*block).agg(F.min("_row"), F.count("*")).collect()):
+        shifts.append((file, start, next_id - first))
+        next_id += size
+    shifted = rows.join(summary_table(stored.sparkSession, shifts, _SHIFT_SCHEMA), list(block))
+    return shifted.select((F.col("_row") + F.col("_shift")).alias("bar_id"), *BAR_COLUMNS)
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:

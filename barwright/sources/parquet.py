@@ -1,6 +1,7 @@
 """Parquet tables and the archive."""
 
 import datetime
+import posixpath
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaClass
@@ -30,14 +31,21 @@ def require_codec(spark: SparkSession, codec: str) -> str:
 
 
 def table_writer(table: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier Spark output at ``path``, and refuses a path holding anything else."""
+    """A writer that replaces this library's own earlier table at ``path``, and refuses to touch anything else.
+
+    The first write leaves a hidden marker beside the folder, where replacing the table does not remove it.
+    """
     spark = table.sparkSession
-    if files.exists(spark, f"{path}/_SUCCESS") or files.exists(spark, f"{path}/_temporary"):
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.barwright")
+    written_by_spark = files.exists(spark, f"{path}/_SUCCESS") or files.exists(spark, f"{path}/_temporary")
+    if written_by_spark and files.exists(spark, marker):
         if files.holds_any(spark, path, table.inputFiles()):
             raise ValueError(f"{path} cannot be replaced, as the job reads from it; choose another folder")
         return table.write.mode("overwrite")
     if files.exists(spark, path) and files.size_bytes(spark, path):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another folder")
+    files.write_text(spark, marker, "")
     return table.write.mode("append")
 
 

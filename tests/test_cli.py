@@ -13,6 +13,8 @@ def test_a_query_prints_and_stores_its_result(spark, sample_dir, output, capsys)
     main(["query", "feature_preview", sample_dir, "--rows", "3", "--save-to", output])
     assert "sma_20" in capsys.readouterr().out
     assert spark.read.parquet(output).count() == 3
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["query", "feature_preview", sample_dir, "--save-to", output])
 
 
 def test_a_missing_input_ends_with_one_line(spark, output):
