@@ -29,13 +29,13 @@ def input_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's input is within the size up to which Spark broadcasts a join side by itself."""
-    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark, by its own estimate of the table's size, would broadcast it in a join."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(table)
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table's input is too small for any key to overload a task. Never, with broadcasts off."""
-    return input_bytes(table) <= SMALL_BYTES and fits_broadcast(table)
+    return input_bytes(table) <= min(SMALL_BYTES, _broadcast_limit(table))
 
 
 def task_count(spark: SparkSession, rows: int, least_rows_per_task: int = 1) -> int:
@@ -49,3 +49,7 @@ def planning_sample(table: DataFrame, rows_per_part: int, parts_per_task: int =
     total = table.count()
     parts = min(MAX_PARTS, parts_per_task * task_count(table.sparkSession, total))
     return PlanningSample(table.sample(min(1.0, parts * rows_per_part / max(total, 1)), seed=0), parts)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()

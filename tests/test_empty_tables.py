@@ -6,7 +6,7 @@ from barwright.cli import GROUPS, commands_of
 from barwright.models.store import NoModelError
 from barwright.plans.storage import storage_format_benchmark
 from barwright.plans.training import reload_and_predict
-from tests.support import FIELDS, write_tables
+from tests.support import FIELDS, run_selected_queries, write_tables
 
 # Reports whose rows exist whatever the data holds.
 FIXED_ROWS = {
@@ -41,11 +41,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(FIELDS, []) | {"saved_models": models})
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected_queries(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_a_query_gives_no_rows_or_no_measurements(spark, empty_dir, query):
-    rows = query(spark, empty_dir).collect()
+def test_a_query_gives_no_rows_or_no_measurements(empty_results, query):
+    rows = empty_results[query].result().to_pylist()
     assert len(rows) == FIXED_ROWS.get(query.__name__, 0)
-    assert not any(value for row in rows for value in row if isinstance(value, float))
+    assert not any(value for row in rows for value in row.values() if isinstance(value, float))
 
 
 def test_there_is_no_model_to_reload(spark, empty_dir):
