@@ -99,6 +99,7 @@ def walk_forward(bars: DataFrame, least_rows: int = LEAST_ROWS) -> DataFrame:
         if past.count >= max(least_rows, 1):
             fits.append((quarter, past.count, *past.regress()))
     schema = "quarter_start date, train_size bigint, intercept double, coefficients array<double>"
+    # One row per calendar quarter, whatever the size of the table.
     by_quarter = F.broadcast(summary_table(bars.sparkSession, fits, schema))
     return _measure_groups(rows.join(by_quarter, "quarter_start"), "quarter_start")
 

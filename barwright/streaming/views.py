@@ -43,12 +43,14 @@ class View:
             self.table.commit(*revision, source_version=latest)
 
     def _revise(self, rows: DataFrame, changed: DataFrame) -> Revision:
-        groups = changed.select(*self.table.key).distinct()
-        touched = lookup_join(rows, groups, self.table.key, self.source.key[-1], "left_semi")
+        groups, row_id = changed.select(*self.table.key).distinct(), self.source.key[-1]
+        touched = lookup_join(rows, groups, self.table.key, row_id, "left_semi")
         return Revision(self.derive(touched), deleted=groups)
 
 
 class _AlertView(View):
+    """Alerts depend on earlier rows, so a change reaches from its own day to the end of the ticker."""
+
     def _revise(self, rows: DataFrame, changed: DataFrame) -> Revision:
         return revise_crossovers(self.table.read(), rows, changed, "source_id")
 

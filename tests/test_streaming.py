@@ -1,6 +1,8 @@
 """Streams that get their rows in any order, and are stopped half way, end with the tables of a batch run."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +17,7 @@ from barwright.plans.streams import stream_ticker_stats
 from barwright.plans.streams_sql import DAILY_ERRORS, FEED_PROFILE, MERGED_CROSSOVERS, MERGED_SNAPSHOT
 from barwright.streaming import tables, views
 from barwright.streaming.feed import Feed
-from tests.support import arrow_table, assert_matches_sql, instant, setting, stopping_at, update
+from tests.support import arrow_table, assert_matches_sql, bar, instant, setting, stopping_at, update
 
 # By the table at which it is stopped: the job, its stored inputs, what it streams, its result, and the stop.
 STREAMS = {
@@ -71,6 +73,26 @@ def test_each_csv_file_is_taken_once_across_restarts(spark, tmp_path, output):
     assert [(row.file_name, row.reason) for row in rejected.collect()] == [("a.csv", "shape")]
 
 
+def test_a_watching_stream_takes_files_that_land_while_it_runs(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(views.maintain_statistics, spark, Feed(str(landing), poll_seconds=1), output)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, close in enumerate([1.0, 3.0]):
+                pq.write_table(arrow_table("price_bars", [bar(number, "A", number, close)]), tmp_path / "draft")
+                (tmp_path / "draft").rename(landing / f"{number}.parquet")
+                # The first wait can be ended by a trigger that listed the folder just before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [(row.close_count, row.close_mean) for row in job.result().collect()] == [(2, 2.0)]
+
+
 def test_feed_days_are_utc_in_any_session_time_zone(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -149,7 +149,8 @@ def test_a_reloaded_forest_predicts_what_training_measured(spark, sample_dir):
     assert report.rmse == pytest.approx(rmse(test[LABEL] - test.forest_prediction))
     assert min(report.r2, report.train_r2) > 0.95
     assert scored.forest_prediction.between(train[LABEL].min(), train[LABEL].max()).all()
-    assert rmse(test[LABEL] - test.linear_prediction) == pytest.approx(training.train_linear(spark, sample_dir).first().rmse)
+    linear = training.train_linear(spark, sample_dir).first()
+    assert rmse(test[LABEL] - test.linear_prediction) == pytest.approx(linear.rmse)
 
 
 def test_price_levels_carry_the_forest(spark, sample_dir):
