@@ -35,19 +35,20 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or OwnFolder(spark, shared_folder(spark), "output").path
 
 
-def stage(table: DataFrame) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that later passes do not recompute it.
-
-    The files go when the enclosing ``staging_scope`` ends, or else with the application.
-    """
-    spark = table.sparkSession
+def staging_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared one. It goes when the enclosing ``staging_scope`` ends, or with the application."""
     folder = OwnFolder(spark, shared_folder(spark), "stage")
     scope = _scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return _write_and_read(table, folder)
+    return folder
+
+
+def stage(table: DataFrame) -> DataFrame:
+    """Write a table to a staging folder and read it back, so that later passes do not recompute it."""
+    return _write_and_read(table, staging_folder(table.sparkSession))
 
 
 @contextmanager
