@@ -9,11 +9,11 @@ through a word passes that test at every step, and it is the BPE segmentation.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.columns import constant
+from barwright.llm.columns import constant, let
 from barwright.llm.piece_model import PIECE_SCHEMA, PieceModel
 from barwright.sources.scratch import summary_table
 
-_PATH = "struct<score: float, reach: int, ids: array<int>, tail: array<float>>"
+_PATH = "struct<score: float, ids: array<int>, tail: array<float>>"
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -28,19 +28,18 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    start, stop, length = F.col("start"), F.col("stop"), F.col("length")
+    start, stop = F.col("start"), F.col("stop")
     substrings = (
-        words.select("word", F.length("word").alias("length"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("stop", F.explode(F.sequence(start + 1, F.least(length, start + model.longest_piece))))
+        words.select("word", F.explode_outer(F.sequence(F.lit(1), F.length("word"))).alias("stop"))
+        .withColumn("start", F.explode_outer(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
     pieces = summary_table(words.sparkSession, model.pieces, PIECE_SCHEMA)
     found = substrings.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (stop == start + 1))
     never_absorbed = F.array(F.lit(float("-inf")).cast("float"))
     edge = F.struct(
-        start,
         stop,
+        start,
         "id",
         F.coalesce("score", F.lit(model.unknown_score).cast("float")).alias("score"),
         F.coalesce(start + F.col("seam"), F.lit(-1)).alias("seam"),
@@ -51,26 +50,31 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold over a word's positions; element ``n`` of the state is the best path through the first ``n`` characters."""
-
-    def step(best: Column, stop: Column) -> Column:
-        def extend(edge: Column) -> Column:
-            path = best[edge.start]
-            ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(_fallback(F.substring(word, stop, 1), model))
-            return _path(path.score + edge.score, stop - edge.start, F.concat(path.ids, ids), edge.tail)
+    """Fold over the edges by their end. Element ``n`` of the state is the best path through ``n`` characters."""
 
-        arriving = F.filter(edges, lambda edge: (edge.stop == stop) & _may_follow(best[edge.start], edge, edges))
-        return F.concat(best, F.array(F.array_max(F.transform(arriving, extend))))
+    def fold(bridges_at: Column) -> Column:
+        def relax(best: Column, edge: Column) -> Column:
+            path, rival = best[edge.start], F.get(best, edge.stop)
+            score = path.score + edge.score
+            ids = F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(_fallback(word, edge.stop, model))
+            longer = F.struct(score.alias("score"), F.concat(path.ids, ids).alias("ids"), edge.tail.alias("tail"))
+            if model.merges:
+                wins = rival.isNull() & _may_follow(path, edge, bridges_at[edge.start])
+                return F.when(wins, F.concat(best, F.array(longer))).otherwise(best)
+            wins = rival.isNull() | (score > rival.score)
+            return F.when(wins, F.concat(F.slice(best, 1, edge.stop), F.array(longer))).otherwise(best)
 
-    empty = constant([{"score": 0, "reach": 0, "ids": [], "tail": []}], f"array<{_PATH}>")
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), empty, step, lambda best: F.element_at(best, -1).ids)
+        empty = constant([{"score": 0, "ids": [], "tail": []}], f"array<{_PATH}>")
+        return F.aggregate(F.sort_array(edges), empty, relax, lambda best: F.element_at(best, -1).ids)
 
+    def by_seam(bridges: Column) -> Column:
+        joints = F.sequence(F.lit(0), F.length(word) - 1)
+        return F.transform(joints, lambda joint: F.filter(bridges, lambda bridge: bridge.seam == joint))
 
-def _path(score: Column, reach: Column, ids: Column, tail: Column) -> Column:
-    return F.struct(score.alias("score"), reach.alias("reach"), ids.alias("ids"), tail.alias("tail"))
+    return let(let(F.filter(edges, lambda edge: edge.seam > 0), by_seam), fold)
 
 
-def _may_follow(path: Column, edge: Column, edges: Column) -> Column:
+def _may_follow(path: Column, edge: Column, bridges: Column) -> Column:
     """Whether no merge across the joint comes before the merges that absorb its halves. Ties go to the left."""
 
     def comes_first(bridge: Column) -> Column:
@@ -78,12 +82,13 @@ def _may_follow(path: Column, edge: Column, edges: Column) -> Column:
         right_absorbed = F.get(edge.head, bridge.stop - bridge.seam - 1)
         return ((bridge.score > left_absorbed) & (bridge.score >= right_absorbed)).eqNullSafe(True)
 
-    return ~F.exists(edges, lambda bridge: (bridge.seam == edge.start) & comes_first(bridge))
+    # One edge to each position passes. A single character is tried last, so it must be that one.
+    return (edge.stop == edge.start + 1) | ~F.exists(bridges, comes_first)
 
 
-def _fallback(character: Column, model: PieceModel) -> Column:
+def _fallback(word: Column, place: Column, model: PieceModel) -> Column:
     if not model.byte_ids:
         return F.array(F.lit(model.unknown_id))
     byte_ids = constant(model.byte_ids, "array<int>")
-    hex_bytes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+    hex_bytes = F.regexp_extract_all(F.hex(F.substring(word, place, 1)), F.lit(".."), 0)
     return F.transform(hex_bytes, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])

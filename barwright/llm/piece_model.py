@@ -61,7 +61,8 @@ class PieceModel:
         self.byte_ids = sorted(bytes_by_id, key=bytes_by_id.get)
 
         plain = [Piece(p.piece, number, p.score) for number, p in enumerate(proto.pieces) if p.type == kinds.NORMAL]
-        self.pieces = _with_merges(plain) if spec.model_type == TrainerSpec.BPE else plain
+        self.merges = spec.model_type == TrainerSpec.BPE
+        self.pieces = _with_merges(plain) if self.merges else plain
         self.longest_piece = max(len(entry.piece) for entry in self.pieces)
         # SentencePiece scores an unknown character 10 below its least likely piece.
         self.unknown_score = min(entry.score for entry in plain) - 10
