@@ -1,8 +1,14 @@
-"""A second-order factorization machine over sets of terms."""
+"""A second-order factorization machine over sets of terms.
+
+Every other factor counts negatively in the dot products, as in Blondel et al. (ICML 2016). Otherwise terms that all
+interact with the same partners, such as many insults with the names of groups, would have to interact among
+themselves too.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from barwright.llm.texts import Ragged
 
@@ -11,17 +17,19 @@ from barwright.llm.texts import Ragged
 class MachineSettings:
     """How a machine is fitted: ``steps`` of Adagrad on the logistic loss of random batches.
 
-    ``weight_penalty`` is an L1 penalty on the weights, and ``factor_penalty`` one on the length of each term's
-    factor vector. They set the many terms that say nothing to exactly 0, so that a long text gathers no noise.
+    Against the summed loss, ``weight_penalty`` is an L1 penalty on the weights and ``factor_penalty`` one on the
+    length of each term's factor vector. They set the many terms that say nothing to exactly 0, so that a long text
+    gathers no noise. A term moves faster, and is penalised less, the more it leans to one label, as in Wang and
+    Manning (ACL 2012).
     """
 
     rank: int = 8
     steps: int = 1_500
     batch_size: int = 128
-    learning_rate: float = 1.0
-    factor_learning_rate: float = 0.05
-    weight_penalty: float = 2e-4
-    factor_penalty: float = 2e-3
+    learning_rate: float = 0.5
+    factor_learning_rate: float = 0.1
+    weight_penalty: float = 0.2
+    factor_penalty: float = 0.2
     seed: int = 0
 
 
@@ -36,19 +44,21 @@ class FactorizationMachine:
     def probabilities(self, term_sets: Ragged) -> np.ndarray:
         """The probability of label 1 for each row of distinct term numbers."""
         factors = self.factors[term_sets.items]
-        singles = term_sets.totals(self.weights[term_sets.items] - 0.5 * (factors**2).sum(axis=1), np.float64)
-        return _sigmoid(self.bias + singles + 0.5 * (term_sets.totals(factors, np.float64) ** 2).sum(axis=1))
+        singles = term_sets.totals(self.weights[term_sets.items] - _half_squares(factors), np.float64)
+        return _sigmoid(self.bias + singles + _half_squares(term_sets.totals(factors, np.float64)))
 
 
 def fit_machine(term_sets: Ragged, labels: np.ndarray, terms: int, settings: MachineSettings) -> FactorizationMachine:
     """Fit a machine to rows of term numbers below ``terms``. Unless both labels occur, it has only a bias."""
     random, positives = np.random.default_rng(settings.seed), int(labels.sum())
     bias = _Parameter(np.log([[(positives + 0.5) / (len(labels) - positives + 1)]]), settings.learning_rate, 0)
-    weights = _Parameter(np.zeros((terms, 1)), settings.learning_rate, settings.weight_penalty)
     if positives in (0, len(labels)):
-        return FactorizationMachine(bias.values.item(), weights.values[:, 0], np.zeros((terms, settings.rank)))
+        return FactorizationMachine(bias.values.item(), np.zeros(terms), np.zeros((terms, settings.rank)))
+    lean = _lean(term_sets, labels, terms)[:, None]
+    caution = 1 / (len(labels) * lean)
+    weights = _Parameter(np.zeros((terms, 1)), settings.learning_rate * lean, settings.weight_penalty * caution)
     start = random.normal(0, 0.01, (terms, settings.rank))
-    factors = _Parameter(start, settings.factor_learning_rate, settings.factor_penalty)
+    factors = _Parameter(start, settings.factor_learning_rate * lean, settings.factor_penalty * caution)
 
     rows = term_sets.to_arrow()
     for _ in range(settings.steps):
@@ -57,11 +67,11 @@ def fit_machine(term_sets: Ragged, labels: np.ndarray, terms: int, settings: Mac
         present = np.zeros((settings.batch_size, terms), np.float32)
         present[batch.owners(), batch.items.to_numpy()] = 1
         sums = present @ factors.values
-        singles = present @ (weights.values - 0.5 * (factors.values**2).sum(axis=1, keepdims=True))
-        margins = bias.values + singles + 0.5 * (sums**2).sum(axis=1, keepdims=True)
+        singles = present @ (weights.values - _half_squares(factors.values)[:, None])
+        margins = bias.values + singles + _half_squares(sums)[:, None]
         errors = (_sigmoid(margins) - labels[drawn, None].astype(np.float32)) / settings.batch_size
         by_term = present.T @ errors
-        factors.descend(present.T @ (errors * sums) - by_term * factors.values)
+        factors.descend((present.T @ (errors * sums) - by_term * factors.values) * _signs(settings.rank))
         weights.descend(by_term)
         bias.descend(errors.sum(keepdims=True))
     return FactorizationMachine(bias.values.item(), weights.values[:, 0], factors.values)
@@ -70,18 +80,34 @@ def fit_machine(term_sets: Ragged, labels: np.ndarray, terms: int, settings: Mac
 class _Parameter:
     """A matrix under proximal Adagrad, with one step size and one shrinkage for each row."""
 
-    def __init__(self, values: np.ndarray, learning_rate: float, penalty: float):
+    def __init__(self, values: np.ndarray, learning_rate: ArrayLike, penalty: ArrayLike):
         self.values = values.astype(np.float32)
-        self._learning_rate, self._penalty = learning_rate, penalty
+        self._learning_rate, self._penalty = np.float32(learning_rate), np.float32(penalty)
         self._squares = np.full((len(values), 1), 1e-4, np.float32)
 
     def descend(self, gradient: np.ndarray) -> None:
-        self._squares += (gradient**2).mean(axis=1, keepdims=True)
+        self._squares += (gradient**2).sum(axis=1, keepdims=True) / max(gradient.shape[1], 1)
         step = self._learning_rate / np.sqrt(self._squares)
         moved = self.values - step * gradient
         length = np.sqrt((moved**2).sum(axis=1, keepdims=True))
         self.values = moved * np.maximum(0, 1 - step * self._penalty / np.maximum(length, 1e-12))
 
 
+def _lean(term_sets: Ragged, labels: np.ndarray, terms: int) -> np.ndarray:
+    """How far each term alone moves the log-odds, counting two imagined average texts with it; at least a little."""
+    items, share = np.asarray(term_sets.items), labels.mean()
+    is_positive = np.repeat(labels == 1, term_sets.sizes())
+    positive, negative = (np.bincount(items[side], minlength=terms) for side in (is_positive, ~is_positive))
+    return np.maximum(np.abs(np.log((positive / share + 2) / (negative / (1 - share) + 2))), 0.1)
+
+
+def _signs(rank: int) -> np.ndarray:
+    return np.resize(np.float32([1, -1]), rank)
+
+
+def _half_squares(vectors: np.ndarray) -> np.ndarray:
+    return 0.5 * (vectors**2 * _signs(vectors.shape[1])).sum(axis=1)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
