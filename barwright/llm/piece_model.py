@@ -81,6 +81,13 @@ class PieceModel:
             raise ValueError("Give the path of a SentencePiece model, or set TOKENIZER_DIR")
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes())
 
+    def without_normalization(self) -> bytes:
+        """The model file for text that is already in normal form."""
+        proto = ModelProto.FromString(self.serialized)
+        proto.normalizer_spec.Clear()
+        proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False
+        return proto.SerializeToString()
+
     def word_splitter(self) -> "WordSplitter":
         """What a task needs to cut texts into this model's words."""
         pairs = {(ord(left), ord(right)) for entry in self.pieces for left, right in pairwise(entry.piece)}

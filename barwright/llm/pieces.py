@@ -47,7 +47,7 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 24 << 20,
     long_word = F.when(F.col("ids").isNull(), F.col("word"))
     answers = answers.select(F.col("shard").alias("home"), "code", "ids", long_word.alias("long_word"))
 
-    serialized, merged_id = model.serialized, None if model.byte_ids else model.unknown_id
+    serialized, merged_id = model.without_normalization(), None if model.byte_ids else model.unknown_id
 
     def assemble(shard: pa.Table, word_list: pa.Table) -> pa.Table:
         ids = _word_ids(word_list.sort_by("code"), serialized)
@@ -112,7 +112,6 @@ def _word_ids(word_list: pa.Table, serialized_model: bytes) -> pa.Array:
     if not ids.null_count:
         return ids
     processor = SentencePieceProcessor(model_proto=serialized_model)
-    processor.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
     long_ids = processor.encode(word_list["long_word"].drop_null().to_pylist(), num_threads=1)
     missing = np.asarray(ids.is_null())
     sources = np.where(missing, len(ids) + np.cumsum(missing) - 1, np.arange(len(ids)))
