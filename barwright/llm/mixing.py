@@ -30,7 +30,8 @@ CELLS_PER_TASK = 200_000
 class MixSettings:
     """The mix has ``size`` times the input's tokens, and no document is drawn more than ``max_rate`` times.
 
-    The fit ends when no pass moves a total by more than ``tolerance`` of its first value, or after ``max_passes``.
+    The fit ends when every total is on its target, give or take ``tolerance`` times the group's tokens; when a pass
+    moves none by even a twentieth of that; or after ``max_passes``.
     """
 
     size: float = 1.0
@@ -142,13 +143,16 @@ def _fit(
         for kind, weight, tokens in zip(kinds, weights, found, strict=True)
     ]
     step_size = 2 / (len(steered) + 1)
-    gains = [step_size / tokens if tokens and kind in steered else 0.0 for kind, tokens in zip(kinds, found, strict=True)]
+    gains = [step_size / tokens if tokens and kind in steered else 0.0 for kind, tokens in zip(kinds, found)]
+
+    def agree(these: list[float], those: list[float], tolerance: float) -> bool:
+        return all(abs(a - b) <= tolerance * tokens for a, b, tokens, gain in zip(these, those, found, gains) if gain)
 
     steps, expected = [], [min(settings.size, settings.max_rate) * tokens for tokens in found]
-    while steered and len(steps) < settings.max_passes:
+    while len(steps) < settings.max_passes and not agree(expected, targets, settings.tolerance):
         steps.append([gain * (target - now) for gain, target, now in zip(gains, targets, expected, strict=True)])
         before, expected = expected, _group_totals(cells, _rate(F.col("memberships"), steps, settings), len(groups))
-        if all(abs(a - b) <= settings.tolerance * tokens for a, b, tokens in zip(before, expected, found, strict=True)):
+        if agree(expected, before, settings.tolerance / 20):
             break
     names = [name for _, name, _ in groups]
     return steps, [GroupTotal(*row) for row in zip(kinds, names, found, targets, expected, strict=True)]
