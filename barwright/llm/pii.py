@@ -56,9 +56,10 @@ def fit_detector(annotated: DataFrame, settings: DetectorSettings = DetectorSett
     Without any candidate to learn from, the detector adds nothing to the rules.
     """
     proposed = annotated.select("text", "spans", F.explode_outer(candidates(whole_text())).alias("candidate"))
+    is_right = F.array_contains(F.col("spans").cast(_SPANS), F.col("candidate.span")).eqNullSafe(True)
     examples = proposed.where(F.col("candidate").isNotNull()).select(
         "candidate",
-        F.array_contains(F.col("spans").cast(_SPANS), F.col("candidate.span")).eqNullSafe(True).cast("int").alias("label"),
+        is_right.cast("int").alias("label"),
         (uniform(settings.seed, "text") < settings.held_out).alias("held_out"),
     )
     with staging_scope():
@@ -105,8 +106,9 @@ def redact_pii(documents: DataFrame, detector: Detector) -> DataFrame:
     Spans that lie inside another leave no mark of their own. A text without spans, null included, is unchanged.
     """
     spans = F.col("spans")
-    redacted = let(outermost(spans), lambda outer: let(F.split(whole_text(), ""), lambda text: _masked(text, outer)))
-    return find_pii(documents, detector).withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(F.col("text")))
+    redacted = let(outermost(spans), lambda outer: let(F.split(whole_text(), ""), lambda each: _masked(each, outer)))
+    text = F.when(F.size(spans) > 0, redacted).otherwise(F.col("text"))
+    return find_pii(documents, detector).withColumn("text", text)
 
 
 def _masked(characters: Column, spans: Column) -> Column:

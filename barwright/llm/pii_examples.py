@@ -4,7 +4,6 @@ Random values are planted between words of the corpus: personal data, whose plac
 look-alikes. All values are made up.
 """
 
-import math
 import string
 from typing import NamedTuple
 
@@ -40,28 +39,71 @@ FAMILIES = (
         ("", "", "mail ", "contact: "),
     ),
     Family("ip", ("%%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%", "2001:%%%::%%%%:%%", "fe80::%%%:%%%%:%%%%"), ("", "address ")),
-    Family("card", ("4###.####.####.###!", "5##############!", "3### ###### ####!", "4###-####-####-###!"), ("", "card ")),
+    Family(
+        "card",
+        ("4###.####.####.###!", "5##############!", "3### ###### ####!", "4###-####-####-###!"),
+        ("", "card "),
+    ),
     Family("card", ("4### #### #### ####", "5###############"), ("card ", "Visa: ", "card number ")),
     Family(
         "phone",
         ("(###) ###-####", "###-###-####", "###.###.####", "+## ### #######", "+# (###) ###-####", "0# ## ## ## ##"),
         ("", "", "call ", "Tel: "),
     ),
-    Family("phone", ("###-####", "##########", "0##/#######", "0### ### ####", "### ### ###"), ("call ", "phone: ", "fax ")),
+    Family(
+        "phone",
+        ("###-####", "##########", "0##/#######", "0### ### ####", "### ### ###"),
+        ("call ", "phone: ", "fax "),
+    ),
     Family("id", ("###-##-####",), ("", "SSN ", "social security: ")),
     Family("iban", ("^^## #### #### #### #### ##", "^^##^^^^##############", "^^## ^^^^ #### #### ##"), ("", "IBAN ")),
-    Family("secret", ("%" * 32, "%" * 40, "%" * 64, "*" * 20, "^#" * 20), ('token = "', "api_key: ", "password=", "Bearer ")),
+    Family(
+        "secret",
+        ("%" * 16, "%" * 24, "%" * 32, "%" * 40, "%" * 64, "*" * 20, "^#" * 20),
+        ('token = "', "api_key: ", "password=", "Bearer "),
+    ),
     Family("secret", ("~~_" + "*" * 36, "*" * 40, "*" * 30 + "/" + "*" * 12 + "="), ("", "secret ")),
-    Family(None, ("20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "0#-1#-20##", "19##-20##", "20##-0#-2# 1#:3#:0#"), ("", "date: ")),
-    Family(None, ("# ### ###", "#.###.###", "#####.##", "########", "##########", "### ### ###", "#.#######"), ("", "total ")),
+    Family(
+        None,
+        ("20##-0#-1#", "1#/0#/19##", "2#.0#.20##", "0#-1#-20##", "19##-20##", "20##-0#-2# 1#:3#:0#"),
+        ("", "date: "),
+    ),
+    Family(
+        None,
+        ("# ### ###", "#.###.###", "#####.##", "########", "##########", "### ### ###", "#.#######"),
+        ("", "total "),
+    ),
     Family(None, ("#" * 12, "#" * 14, "#" * 16, "#" * 20, "####-####-####", "#### #### #### ####"), ("", "", "order ")),
-    Family(None, ("978-#-###-#####-#", "^^-20##-######", "##.#.#####.###", "3##.###.##.4##", "^^##^^^^####"), ("", "part ")),
+    Family(
+        None,
+        ("978-#-###-#####-#", "^^-20##-######", "##.#.#####.###", "3##.###.##.4##", "^^##^^^^####"),
+        ("", "part "),
+    ),
     Family(None, ("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), ("", "commit ", "checksum: ")),
-    Family(None, ("~~~~~-~~~-~~~~~~-20##", "/~~~~/~~~~~~/#####/~~~", "~~~~~~_~~~~_~~~~_v#", "~" * 16 + "#"), ("", "page ")),
-    Family(None, ("~~~~~@#.##.#", "1#:##:##", "#:#:#", "# # ## ## # ##", "## ## ## ##", "(19##) ###-###"), ("", "version ")),
-    Family(None, ("###-####", "###-###-####", "###-##-####", "##########"), ("order ", "invoice: ", "serial ", "ticket ")),
+    Family(
+        None,
+        ("~~~~~-~~~-~~~~~~-20##", "/~~~~/~~~~~~/#####/~~~", "~~~~~~_~~~~_~~~~_v#", "~" * 16 + "#"),
+        ("", "page "),
+    ),
+    Family(
+        None,
+        ("~~~~~@#.##.#", "1#:##:##", "#:#:#", "# # ## ## # ##", "## ## ## ##", "(19##) ###-###"),
+        ("", "version "),
+    ),
+    Family(
+        None,
+        ("###-####", "###-###-####", "###-##-####", "##########"),
+        ("order ", "invoice: ", "serial ", "ticket "),
+    ),
 )
 
+# What follows a value. In lists and tables, that is often another number.
+ENDINGS = (" ", " ", " ", ". ", ", ", '" ', "\n", " 100200300400500600700 ")
+
+PASSAGE_WORDS = 12
+
+_FAMILY = "struct<kind: string, formats: array<string>, leads: array<string>>"
+
 
 def planted_examples(documents: DataFrame, examples: int = 6_000, seed: int = 0) -> DataFrame:
     """About ``examples`` rows of a short ``text`` and its true ``spans``, set in words of up to as many documents.
@@ -69,29 +111,31 @@ def planted_examples(documents: DataFrame, examples: int = 6_000, seed: int = 0)
     Words that could be part of real personal data are left out, as their spans would be unknown. Values are
     also planted in no text at all, so an empty corpus still gives examples.
     """
-    drawn = documents.select(whole_text().alias("text"), uniform(seed, "doc_id", "text").alias("draw"))
-    share = examples / max(documents.count(), 1)
-    passage = let(words_of(F.col("text")), lambda words: F.slice(words, _choice(F.size(words), "start", "draw") + 1, 12))
-    harmless = F.filter(passage, lambda word: ~word.rlike(SIGNS_OF_SPANS))
-    passages = drawn.where(F.col("draw") < share).select("draw", harmless.alias("words"))
-    blank = documents.sparkSession.range(1).select(F.lit(1.0).alias("draw"), constant([], "array<string>").alias("words"))
-    passages = stage(passages.orderBy("draw").limit(examples).unionByName(blank))
-
-    uses = max(1, math.floor(examples / passages.count() + 0.5))
-    rows = passages.withColumn("use", F.explode(F.sequence(F.lit(1), F.lit(uses))))
-    rows = rows.select("words", F.xxhash64("draw", "use").alias("key"))
-    families = constant([f._asdict() for f in FAMILIES], "array<struct<kind: string, formats: array<string>, leads: array<string>>>")
+    passages = stage(_passages(documents, examples, seed))
+    uses = F.explode(F.sequence(F.lit(1), F.lit(max(1, round(examples / passages.count())))))
+    families = constant([family._asdict() for family in FAMILIES], f"array<{_FAMILY}>")
+    rows = passages.withColumn("use", uses).withColumn("key", F.xxhash64("draw", "use"))
     rows = rows.withColumn("family", _pick(families, "family"))
 
-    words, cut = F.col("words"), _choice(F.size("words") + 1, "cut", "key")
-    opening = F.array_join(F.array_append(F.slice(words, 1, cut), _pick(F.col("family.leads"), "lead")), " ")
-    closing = F.concat(_pick(F.lit([" ", " ", ". ", ", ", '" ', "\n"]), "end"), F.array_join(F.slice(words, cut + 1, 12), " "))
+    cut, lead = _choice(F.size("words") + 1, "cut", "key"), _pick(F.col("family.leads"), "lead")
+    opening = F.array_join(F.array_append(F.slice("words", 1, cut), lead), " ")
+    closing = F.concat(_pick(F.lit(list(ENDINGS)), "end"), F.array_join(F.slice("words", cut + 1, PASSAGE_WORDS), " "))
     parts = rows.select("family.kind", opening.alias("opening"), _value().alias("value"), closing.alias("closing"))
     planted = span(F.col("kind"), F.length("opening"), F.length("opening") + F.length("value"))
     spans = F.filter(F.array(planted), lambda found: found.kind.isNotNull())
     return parts.select(F.concat("opening", "value", "closing").alias("text"), spans.alias("spans"))
 
 
+def _passages(documents: DataFrame, count: int, seed: int) -> DataFrame:
+    """Some ``words`` from a random place in each of up to ``count`` documents, and one row without words."""
+    drawn = documents.select(words_of(whole_text()).alias("words"), uniform(seed, "doc_id", "text").alias("draw"))
+    passage = F.slice("words", _choice(F.size("words"), "start", "draw") + 1, PASSAGE_WORDS)
+    harmless = F.filter(passage, lambda word: ~word.rlike(SIGNS_OF_SPANS))
+    passages = drawn.where(F.col("draw") < count / max(documents.count(), 1)).withColumn("words", harmless)
+    blank = documents.sparkSession.range(1).select(constant([], "array<string>"), F.lit(1.0))
+    return passages.orderBy("draw").limit(count).union(blank)
+
+
 def _value() -> Column:
     alphabets = constant(PLACEHOLDERS, "map<string, string>")
 

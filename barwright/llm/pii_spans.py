@@ -136,7 +136,8 @@ def span(kind: Column, start: Column, stop: Column) -> Column:
 
 def in_order(spans: Column) -> Column:
     """Spans by start, then by the order of ``KINDS``."""
-    keyed = F.transform(spans, lambda s: F.struct(s.start, F.array_position(F.lit(list(KINDS)), s.kind), s.alias("span")))
+    kinds = F.lit(list(KINDS))
+    keyed = F.transform(spans, lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.alias("span")))
     return F.sort_array(keyed).span
 
 

@@ -142,8 +142,10 @@ def _measure_words(words: Ragged) -> dict[str, np.ndarray]:
         return words.totals(np.asarray(per_distinct_word)[codes])
 
     starts = words.window_starts(3)
-    openings, _ = number_values((words.owners()[starts] * len(vocabulary) + codes[starts]) * len(vocabulary) + codes[starts + 1])
-    phrases, _ = number_values(openings * len(vocabulary) + codes[starts + 2])
+    first, second, third, base = codes[starts], codes[starts + 1], codes[starts + 2], len(vocabulary)
+    # Text and three words would not fit one integer, so the first two words are numbered on the way.
+    openings, _ = number_values((words.owners()[starts] * base + first) * base + second)
+    phrases, _ = number_values(openings * base + third)
     repeated = starts[np.bincount(phrases)[phrases] > 1]
     return {
         "n_words": words.sizes(),

@@ -42,7 +42,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def with_languages(documents: DataFrame) -> DataFrame:
-    """Identify every document's language, with filters learned from three quarters of them; the rest is ``held_out``."""
+    """Identify all documents' languages with filters learned from three quarters; the rest is ``held_out``."""
     held_out = in_fold(2, 4)
     filters = language.fit_language_filters(documents.where(~held_out))
     return language.identify_languages(documents, filters).withColumn("held_out", held_out)

@@ -60,7 +60,8 @@ def fit_toxicity(
     with staging_scope():
         known = stage(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
         # The drawn ids are bounded by the settings, so they can be broadcast and no text is shuffled.
-        texts = documents.select("doc_id", "text").join(F.broadcast(_draw(known, settings, "doc_id")), "doc_id")
+        drawn = F.broadcast(_draw(known, settings.texts_per_label))
+        texts = documents.select("doc_id", "text").join(drawn, "doc_id")
         examples = stage(annotate(texts, _term_lists, "terms array<long>").drop("text"))
         vocabulary = _choose_vocabulary(examples, settings)
 
@@ -105,9 +106,9 @@ def _known_terms(terms: Ragged, vocabulary: np.ndarray) -> Ragged:
     return Ragged(numbers, terms.offsets).where(numbers >= 0)
 
 
-def _draw(labelled: DataFrame, settings: ToxicitySettings, key: str) -> DataFrame:
-    shuffled = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64(key), key) for label in (0, 1)]
-    clean, toxic = (rows.limit(settings.texts_per_label) for rows in shuffled)
+def _draw(labelled: DataFrame, per_label: int) -> DataFrame:
+    shuffled = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1)]
+    clean, toxic = (rows.limit(per_label) for rows in shuffled)
     return clean.unionByName(toxic)
 
 
