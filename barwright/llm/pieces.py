@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from barwright.llm.columns import unfold, whole_text
+from barwright.llm.columns import constant, let, unfold, whole_text
 from barwright.llm.lattice import segment_words
 from barwright.llm.piece_model import SPACE_MARK, PieceModel, WordSplitter
 from barwright.llm.shards import stage_shards
@@ -27,7 +27,7 @@ WORDS_PER_TASK = 80_000
 _TEXTS_PER_RUN = 256
 
 
-def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 24 << 20, longest_word: int = 256) -> DataFrame:
+def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20, longest_word: int = 256) -> DataFrame:
     """Replace ``text`` by ``piece_ids``, the ids that SentencePiece gives it, without start and end marks.
 
     A null or empty text has no ids, and ``doc_id`` plays no part. The fold over a word takes quadratic time,
@@ -66,23 +66,15 @@ def decode(piece_ids: Column | str, model: PieceModel) -> Column:
     are no valid UTF-8 become U+FFFD. Decoding gives back an encoded text up to the model's normalisation, which
     always turns U+2581 into a space.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
-    dummy_prefix = SPACE_MARK if model.drops_leading_space else ""
-
-    def decode_run(id_lists: pa.Array) -> pa.Array:
-        ids = Ragged.of(id_lists.fill_null([]))
-        numbers = ids.items.fill_null(unknown_id).to_numpy()
-        spelled = surfaces.take(np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id))
-        joined = pc.binary_join(Ragged(spelled, ids.offsets).to_arrow(), b"").to_pylist()
-        texts = [text.decode(errors="replace").removeprefix(dummy_prefix).replace(SPACE_MARK, " ") for text in joined]
-        return pa.array(texts, pa.string(), mask=np.asarray(id_lists.is_null()))
-
-    @F.arrow_udf("string")
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        starts = range(0, len(id_lists), _TEXTS_PER_RUN)
-        return pa.concat_arrays([decode_run(id_lists.slice(start, _TEXTS_PER_RUN)) for start in starts])
-
-    return decoded(piece_ids)
+    # One Latin-1 character stands for each byte, so that byte pieces can be joined before they are read as UTF-8.
+    as_bytes = [surface.decode("latin-1") for surface in model.surfaces]
+    surfaces = constant(as_bytes, "array<string>")
+    spelled = F.transform(piece_ids, lambda number: F.get(surfaces, number))
+    joined = F.encode(F.array_join(spelled, "", as_bytes[model.unknown_id]), "ISO-8859-1")
+    text = F.make_valid_utf8(joined.cast("string"))
+    if model.drops_leading_space:
+        text = let(text, lambda t: F.when(t.startswith(SPACE_MARK), F.substr(t, F.lit(2))).otherwise(t))
+    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
 
 
 def encode_checked(documents: DataFrame, model: PieceModel) -> DataFrame:
