@@ -6,6 +6,8 @@ piece may follow another only if merging their characters gives just these two p
 through a word passes that test at every step, and it is the BPE segmentation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +18,26 @@ from barwright.sources.scratch import summary_table
 _PATH = "struct<score: float, ids: array<int>, tail: array<float>>"
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The piece ``ids`` of each ``word`` in a table of distinct, normalised, non-empty words.
+def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("word",)) -> DataFrame:
+    """Add the piece ``ids`` of each normalised, non-empty ``word`` to a table with one row per ``key``.
 
-    If the table is partitioned by ``word``, nothing is shuffled. A character that is no piece becomes its
-    UTF-8 bytes, or the unknown piece in a model without byte fallback. Of two equally good paths, the one
-    with the longer last piece wins.
+    The key includes ``word``. If the table is partitioned by a part of it, nothing is shuffled. A character that
+    is no piece becomes its UTF-8 bytes, or the unknown piece in a model without byte fallback. Of two equally
+    good paths, the one with the longer last piece wins.
     """
-    lattices = _edges(words, model).groupBy("word").agg(F.collect_list("edge").alias("edges"))
-    return lattices.select("word", _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
+    carried = words.drop(*key).columns
+    # The first character has exactly one edge, which alone carries the word's other columns.
+    once = (F.when(F.col("edge.stop") == 1, F.col(column)).alias(column) for column in carried)
+    edges = _edges(words, model).select(*key, "edge", *once)
+    gathered = (F.first(column, ignorenulls=True).alias(column) for column in carried)
+    lattices = edges.groupBy(*key).agg(F.collect_list("edge").alias("edges"), *gathered)
+    return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     start, stop = F.col("start"), F.col("stop")
     substrings = (
-        words.select("word", F.explode_outer(F.sequence(F.lit(1), F.length("word"))).alias("stop"))
+        words.withColumn("stop", F.explode_outer(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode_outer(F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
@@ -46,7 +53,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
         F.coalesce("head", never_absorbed).alias("head"),
         F.coalesce("tail", never_absorbed).alias("tail"),
     )
-    return found.select("word", edge.alias("edge"))
+    return found.select(*words.columns, edge.alias("edge"))
 
 
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:

@@ -49,7 +49,8 @@ class PieceModel:
     def __init__(self, serialized: bytes):
         proto = ModelProto.FromString(serialized)
         kinds, spec, rules = ModelProto.SentencePiece, proto.trainer_spec, proto.normalizer_spec
-        if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or spec.treat_whitespace_as_suffix:
+        marks_starts = rules.escape_whitespaces and not spec.treat_whitespace_as_suffix
+        if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or not marks_starts:
             raise ValueError("Only unigram and BPE models that mark the start of a word are supported")
         if len(proto.pieces) > MAX_PIECES or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces):
             raise ValueError(f"A model may have at most {MAX_PIECES} pieces, none of them user-defined or unused")

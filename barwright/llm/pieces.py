@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding of a corpus.
 
 Every distinct word of the corpus goes through the lattice once. Documents are never shuffled: each shard
-stores its texts as codes into a word list of its own, and only these lists travel to the lattice and back.
+stores its texts as codes into a word list of its own, and only these lists travel to the lattice and back, cut
+into buckets by a hash of the word.
 """
 
-import math
+import zlib
 from functools import partial
 
 import numpy as np
@@ -21,10 +22,11 @@ from barwright.llm.piece_model import SPACE_MARK, PieceModel, WordSplitter
 from barwright.llm.shards import stage_shards
 from barwright.llm.texts import Ragged, offsets_of, runs
 
-# A word has some dozens of edges, and a task holds those of all its words while it groups them.
-WORDS_PER_TASK = 80_000
+# A word grows into dozens of edges, so the lattice needs more tasks than a shuffle of the texts would.
+BUCKETS_PER_PARTITION = 3
 
 _TEXTS_PER_RUN = 256
+_CODED = "codes array<int>, word_buckets array<int>, word_lists array<struct<bucket: int, words: string>>"
 
 
 def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20, longest_word: int = 256) -> DataFrame:
@@ -34,28 +36,20 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20,
     so a stretch of more than ``longest_word`` characters with no possible cut is segmented by the
     ``sentencepiece`` package in its own shard. The ids are the same either way.
     """
-    coded = "codes array<int>, first_code int, new_words array<string>"
-    shards = stage_shards(documents, shard_bytes, partial(_code_words, model.word_splitter()), coded)
-    listed = shards.select("shard", "first_code", F.posexplode("new_words").alias("place", "word"))
-    listed = listed.select("shard", (F.col("first_code") + F.col("place")).alias("code"), "word")
-
-    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(listed.count() / WORDS_PER_TASK))
-    # A word has at most one row per shard, so even the most frequent one is no hot key.
-    listed = listed.repartition(tasks, "word")
-    words = listed.select("word").where(F.length("word") <= longest_word).distinct()
-    answers = listed.join(segment_words(words, model).hint("shuffle_hash"), "word", "left")
-    long_word = F.when(F.col("ids").isNull(), F.col("word"))
-    answers = answers.select(F.col("shard").alias("home"), "code", "ids", long_word.alias("long_word"))
-
+    buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = stage_shards(documents, shard_bytes, partial(_code_words, model.word_splitter(), buckets), _CODED)
+    lists = shards.select(F.col("shard").alias("home"), F.inline("word_lists"))
+    answers = _segment_lists(lists.repartition(buckets, "bucket"), model, longest_word)
     serialized, merged_id = model.without_normalization(), None if model.byte_ids else model.unknown_id
 
-    def assemble(shard: pa.Table, word_list: pa.Table) -> pa.Table:
-        ids = _word_ids(word_list.sort_by("code"), serialized)
+    def assemble(shard: pa.Table, answered: pa.Table) -> pa.Table:
+        sent_order = np.argsort(Ragged.of(shard["word_buckets"]).items, kind="stable")
+        ids = _word_ids(answered.sort_by("bucket"), serialized).take(np.argsort(sent_order))
         spelled = [_spell(Ragged.of(part["codes"]), ids, merged_id) for part in shard.to_batches(_TEXTS_PER_RUN)]
         return pa.table({"carried": shard["carried"], "piece_ids": pa.chunked_array(spelled)})
 
     schema = StructType([shards.schema["carried"], *StructType.fromDDL("piece_ids array<int>")])
-    texts = shards.select("shard", "carried", "codes").groupBy("shard")
+    texts = shards.select("shard", "carried", "codes", "word_buckets").groupBy("shard")
     return unfold(texts.cogroup(answers.groupBy("home")).applyInArrow(assemble, schema), "carried")
 
 
@@ -84,30 +78,61 @@ def encode_checked(documents: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "round_trip": round_trip})
 
 
-def _code_words(splitter: WordSplitter, texts: pa.Array) -> dict[str, pa.Array]:
-    """Number a shard's words by first appearance. Each text holds its codes, and the words that it brings in."""
+def _code_words(splitter: WordSplitter, buckets: int, texts: pa.Array) -> dict[str, pa.Array]:
+    """Each text's word codes. The shard's first row also has each code's bucket, and each bucket's words by code."""
     parts = [splitter.split(texts[run]) for run in runs(texts)]
     coded = pc.dictionary_encode(pa.chunked_array([part.items for part in parts])).combine_chunks()
     codes = Ragged(coded.indices, offsets_of(np.concatenate([part.sizes() for part in parts])))
-    highest_before = np.maximum.accumulate(np.insert(coded.indices.to_numpy(), 0, -1))
-    known = highest_before[codes.offsets] + 1
-    return {
-        "codes": codes.to_arrow(),
-        "first_code": pa.array(known[:-1]),
-        "new_words": Ragged(coded.dictionary, known).to_arrow(),
-    }
-
-
-def _word_ids(word_list: pa.Table, serialized_model: bytes) -> pa.Array:
-    """The ids of a shard's words by code, with those filled in that were too long for the lattice."""
-    ids = word_list["ids"].combine_chunks()
-    if not ids.null_count:
-        return ids
-    processor = SentencePieceProcessor(model_proto=serialized_model)
-    long_ids = processor.encode(word_list["long_word"].drop_null().to_pylist(), num_threads=1)
-    missing = np.asarray(ids.is_null())
-    sources = np.where(missing, len(ids) + np.cumsum(missing) - 1, np.arange(len(ids)))
-    return pa.concat_arrays([ids, pa.array(long_ids, ids.type)]).take(sources)
+    spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    word_buckets = (np.fromiter(map(zlib.crc32, spellings), np.int64) % buckets).astype(np.int32)
+    filled, sizes = np.unique(word_buckets, return_counts=True)
+    words = Ragged(coded.dictionary.take(np.argsort(word_buckets, kind="stable")), offsets_of(sizes))
+    # Normalised text has no plain space, and one string takes half the room of an array of them.
+    lists = pa.StructArray.from_arrays([pa.array(filled), pc.binary_join(words.to_arrow(), " ")], ["bucket", "words"])
+
+    def in_first_row(items: pa.Array | np.ndarray) -> pa.Array:
+        return Ragged(items, np.append(0, np.full(len(texts), len(items)))).to_arrow()
+
+    return {"codes": codes.to_arrow(), "word_buckets": in_first_row(word_buckets), "word_lists": in_first_row(lists)}
+
+
+def _segment_lists(lists: DataFrame, model: PieceModel, longest_word: int) -> DataFrame:
+    """Answer each list with its words' ``ids`` end to end, their ``sizes``, and the ``long_words`` left with size 0.
+
+    A shard lists a word only once, so even the most frequent one gathers just one entry per shard.
+    """
+    listed = lists.select("bucket", "home", F.posexplode_outer(F.split("words", " ")).alias("place", "word"))
+    is_long = F.length("word") > longest_word
+    asker = F.struct("home", "place", F.when(is_long, F.col("word")).alias("long_word"))
+    # A long word passes through the lattice as its first character, only to keep its place in the list.
+    word = F.when(is_long, F.left("word", F.lit(1))).otherwise(F.col("word"))
+    words = listed.groupBy("bucket", word.alias("word")).agg(F.collect_list(asker).alias("askers"))
+    answers = segment_words(words, model, key=["bucket", "word"]).select("bucket", "ids", F.inline("askers"))
+    ids = F.when(F.isnull("long_word"), F.col("ids")).otherwise(F.array())
+    in_order = F.sort_array(F.collect_list(F.struct("place", ids.alias("ids"), "long_word")))
+    return (
+        answers.groupBy("bucket", "home")
+        .agg(in_order.alias("words"))
+        .select(
+            "bucket",
+            "home",
+            F.flatten("words.ids").alias("ids"),
+            F.transform("words.ids", lambda own: F.size(own)).alias("sizes"),
+            F.array_compact("words.long_word").alias("long_words"),
+        )
+    )
+
+
+def _word_ids(answers: pa.Table, serialized_model: bytes) -> pa.Array:
+    """The ids of each word of some answers, with those filled in that were too long for the lattice."""
+    ids, sizes, long_words = (Ragged.of(answers[column]).items for column in ("ids", "sizes", "long_words"))
+    by_word = Ragged(ids, offsets_of(sizes)).to_arrow()
+    if not len(long_words):
+        return by_word
+    long_ids = SentencePieceProcessor(model_proto=serialized_model).encode(long_words.to_pylist(), num_threads=1)
+    is_long = sizes.to_numpy() == 0
+    sources = np.where(is_long, len(sizes) + np.cumsum(is_long) - 1, np.arange(len(sizes)))
+    return pa.concat_arrays([by_word, pa.array(long_ids, by_word.type)]).take(sources)
 
 
 def _spell(codes: Ragged, word_ids: pa.Array, merged_id: int | None) -> pa.Array:
