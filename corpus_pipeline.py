@@ -17,7 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Set ``lang`` to the identified language. Texts without a letter, or in no learned language, go."""
     identified = recipes.with_languages(_carrying(docs, "doc_id", "text", "lang"))
     kept = identified.where(F.col("score") >= recipes.LEAST_LANGUAGE_SCORE)
-    return unfold(kept.select("carried", F.col("lang_pred").alias("lang")), "carried")
+    return unfold(kept.select("carried", "text", F.col("lang_pred").alias("lang")), "carried")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _carrying(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and the row without its text as ``carried``, safe from their results."""
+    """The columns that an operator needs, and the row with a blank text as ``carried``, safe from its results."""
     return docs.select(*needed, other_columns(docs).withField("text", F.lit("")).alias("carried"))
