@@ -9,7 +9,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from barwright.models.binning import bucketizer, split_points
 from barwright.operators.sizing import task_count
 from barwright.schema import FEATURES, LABEL
 
@@ -28,12 +27,12 @@ class ForestSettings:
     depth: int = 10
     least_split_rows: int = 10
     seed: int = 42
-    bins: int = 32
+    bins: int = 255
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted pipeline that bins the features, assembles them and averages the trees."""
+    """A fitted pipeline that assembles the features and averages the trees."""
 
     features: tuple[str, ...]
     pipeline: PipelineModel
@@ -60,7 +59,6 @@ def fit_forest(
     size = rows.count()
     if not size:
         return None
-    binner = bucketizer(features, split_points(rows, features, settings.bins))
     forest = RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=LABEL,
@@ -72,9 +70,8 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxBins=settings.bins,
         seed=settings.seed,
-        cacheNodeIds=True,
     )
-    pipeline = Pipeline(stages=[binner, VectorAssembler(inputCols=binner.getOutputCols(), outputCol=_VECTOR), forest])
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=_VECTOR), forest])
     tasks = task_count(rows.sparkSession, size, LEAST_ROWS_PER_TASK)
     # Bootstrap weights follow row order, so a recomputed partition has to hold the same rows in the same order.
     ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)

@@ -4,7 +4,6 @@ import pytest
 
 from barwright.models import boosting
 from barwright.operators.splits import training_rows
-from barwright.operators.totals import array_totals
 from barwright.plans.datasets_sql import ORDERED_SPLIT
 from barwright.plans.inputs import read_features
 from tests.support import assert_matches_sql
@@ -27,15 +26,16 @@ def test_a_split_is_the_same_when_its_rows_are_recomputed(spark, awkward_dir):
         assert_matches_sql(sides, f"SELECT bar_id, is_test, sma_50 FROM ({ORDERED_SPLIT})", awkward_dir)
 
 
-def test_boosting_is_the_same_with_a_loss_before_every_scan(spark, awkward_dir, monkeypatch):
-    def scan_after_a_loss(table, tally):
+def test_boosting_is_the_same_with_a_loss_before_every_tree(spark, awkward_dir, monkeypatch):
+    grow_tree = boosting._grow_tree
+
+    def grow_after_a_loss(*arguments, **options):
         lose_executor(spark)
-        return array_totals(table, tally)
+        return grow_tree(*arguments, **options)
 
     settings = boosting.BoostingSettings(max_rounds=30, depth=2)
-    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 5)
     with training_rows(read_features(spark, awkward_dir)) as holdout:
         undisturbed = boosting.fit_boosted(holdout.train, holdout.test, settings)
-        monkeypatch.setattr(boosting, "array_totals", scan_after_a_loss)
+        monkeypatch.setattr(boosting, "_grow_tree", grow_after_a_loss)
         disturbed = boosting.fit_boosted(holdout.train, holdout.test, settings)
     assert disturbed.valid_rmse == pytest.approx(undisturbed.valid_rmse, rel=1e-9)

@@ -2,6 +2,7 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import numpy as np
@@ -9,14 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.jobs.training import tune_trees
-from barwright.models import boosting
-from barwright.models.boosting import BoostingSettings, fit_boosted
-from barwright.models.forest import ForestSettings
+from barwright.models.boosting import BoostingSettings, best_round, fit_boosted
+from barwright.models.evaluation import measure_both_sides
+from barwright.models.forest import ForestSettings, fit_forest
+from barwright.models.linear import fit_linear
 from barwright.models.store import ModelFolder
 from barwright.models.trees import Node, TreeEnsemble
+from barwright.models.tuning import DEFAULT_GRID
+from barwright.operators.splits import training_rows
 from barwright.plans import training
 from barwright.plans.datasets_sql import ORDERED_SPLIT
-from barwright.plans.inputs import bars_path
+from barwright.plans.inputs import bars_path, read_features
 from barwright.plans.inputs_sql import FEATURE_TABLE
 from barwright.schema import FEATURES, LABEL
 from barwright.sources.scratch import summary_table
@@ -64,8 +68,7 @@ def curved(spark):
     return rows.where("id < 4500"), rows.where("id >= 4500")
 
 
-def test_each_boosted_tree_fits_what_the_earlier_ones_leave(curved, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 5)
+def test_each_boosted_tree_fits_what_the_earlier_ones_leave(curved):
     features, settings = ["a", "b", "idle"], BoostingSettings(max_rounds=32, depth=3, row_share=1, feature_share=1)
     fit = fit_boosted(*curved, settings, features)
     train, valid = (side.toPandas() for side in curved)
@@ -86,6 +89,24 @@ def test_each_boosted_tree_fits_what_the_earlier_ones_leave(curved, monkeypatch)
     assert (sum(fit.total_gain), sum(fit.split_count)) == pytest.approx((explained, splits))
 
 
+def test_each_root_is_the_best_split_of_what_the_earlier_trees_leave(curved):
+    # With far fewer distinct values than bins, every possible threshold is open to the learner.
+    rows = curved[0].withColumn("a", F.round("a", 1))
+    settings = BoostingSettings(max_rounds=12, learning_rate=0.5, depth=2, row_share=1, feature_share=1)
+    trees, train = fit_boosted(rows, rows, settings, ["a", "b"]).model.trees, rows.toPandas()
+    inputs, residual = train[["a", "b"]].to_numpy(), train[LABEL].to_numpy()
+
+    def error_left(feature, threshold):
+        left = inputs[:, feature] <= threshold
+        return sum(residual[side].var() * side.sum() for side in (left, ~left))
+
+    assert len({tree[0][:2] for tree in trees}) > 3
+    for tree in trees:
+        options = ((feature, value) for feature in (0, 1) for value in np.unique(inputs[:, feature])[:-1])
+        assert error_left(*tree[0][:2]) == pytest.approx(min(error_left(*option) for option in options))
+        residual = residual - walk(tree, inputs)
+
+
 def test_boosting_gets_down_to_the_noise_and_then_stops(curved):
     fit = fit_boosted(*curved, BoostingSettings(patience=10), ["a", "b", "idle"])
     assert fit.best_round == np.argmin(fit.valid_rmse) + 1
@@ -94,6 +115,25 @@ def test_boosting_gets_down_to_the_noise_and_then_stops(curved):
     assert fit.total_gain[2] < 0.01 * sum(fit.total_gain)
 
 
+@pytest.mark.parametrize(("errors", "best"), [([3, 2, 2, 2], 2), ([3, 2, 4, 1, 1], 4), ([None] * 4, 4)])
+def test_the_best_round_is_the_earliest(errors, best):
+    assert best_round(errors) == best
+
+
+def test_at_their_default_settings_both_learners_come_close_to_the_linear_fit(spark, sample_dir):
+    with training_rows(read_features(spark, sample_dir)) as holdout, ThreadPoolExecutor(1) as pool:
+        growing = pool.submit(fit_forest, holdout.train)
+        fit, forest = fit_boosted(holdout.train, holdout.test), growing.result()
+        linear = measure_both_sides(fit_linear(holdout.train), holdout)
+        for metrics in (measure_both_sides(model, holdout) for model in (fit.model, forest)):
+            assert metrics["train_r2"] >= linear["train_r2"] - 0.1
+            assert metrics["mae"] <= metrics["rmse"]
+    assert len(fit.valid_rmse) == min(fit.best_round + 50, 500)
+    assert forest.tree_count == 100
+    conditions = [line for line in forest.pipeline.stages[-1].toDebugString.splitlines() if "If (" in line]
+    assert conditions and all(" <= " in condition for condition in conditions)
+
+
 def test_boosting_without_validation_rows_or_room_to_split(curved):
     train, valid = curved[0].where("id < 3"), curved[1].limit(0)
     fit = fit_boosted(train, valid, BoostingSettings(max_rounds=3, depth=1, row_share=1), ["a"])
@@ -101,7 +141,7 @@ def test_boosting_without_validation_rows_or_room_to_split(curved):
     assert fit.model.predict(train).first().prediction == pytest.approx(train.agg(F.avg(LABEL)).first()[0])
 
 
-@pytest.mark.parametrize("bad", [{"depth": 6}, {"patience": 0}, {"learning_rate": 0}, {"row_share": 1.5}])
+@pytest.mark.parametrize("bad", [{"depth": 0}, {"patience": 0}, {"learning_rate": 0}, {"row_share": 1.5}])
 def test_impossible_boosting_settings_are_refused(bad):
     with pytest.raises(ValueError, match="must"):
         BoostingSettings(**bad)
@@ -160,6 +200,10 @@ def test_price_levels_carry_the_forest(spark, sample_dir):
     assert ranked.importance_rank.tolist() == ranked.importance.rank(method="first", ascending=False).tolist()
 
 
+def test_the_default_models_compete_in_the_default_grid():
+    assert {ForestSettings(), BoostingSettings()} < set(DEFAULT_GRID)
+
+
 def test_tuning_saves_the_candidate_with_the_lowest_validation_error(spark, sample_dir, output):
     grid = [ForestSettings(trees=2, depth=1), QUICK_BOOSTING, BoostingSettings(max_rounds=2, depth=1)]
     reports = tune_trees(spark, bars_path(sample_dir), output, grid).collect()
