@@ -1,24 +1,20 @@
 """Counts, means and co-moments: all that least squares and correlation need from a table.
 
-Each task reduces its rows to one small matrix per group, so one pass serves any number of groups and a
-group's size does not matter. Products are taken about the mean, which keeps nearly collinear prices apart.
+They are plain aggregates that combine on the map side, so one pass serves any number of groups and a group's
+size does not matter. Products are taken about the mean, which keeps nearly collinear prices apart.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
 # A spread this small against the mean is rounding noise, as is a direction this weak against the strongest.
 NOISE = 1e-12
 
-GROUPS_PER_BATCH = 10_000
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -34,22 +30,16 @@ class Moments:
         return cls(0, np.zeros(width), np.zeros((width, width)))
 
     @classmethod
-    def of(cls, values: np.ndarray) -> "Moments":
-        """The moments of a block of rows. A constant column gets its exact value as the mean."""
-        mean = values[0] + (values - values[0]).mean(axis=0)
-        deviations = values - mean
-        return cls(len(values), mean, np.einsum("ri,rj->ij", deviations, deviations))
-
-    @classmethod
-    def unpack(cls, packed: bytes) -> "Moments":
-        """The inverse of ``pack``."""
-        numbers = np.frombuffer(packed)
-        width = int(np.sqrt(len(numbers)))
-        return cls(int(numbers[0]), numbers[1 : width + 1], numbers[width + 1 :].reshape(width, width))
-
-    def pack(self) -> bytes:
-        """The moments as the value of a binary column."""
-        return np.concatenate([[self.count], self.mean, self.scatter.ravel()]).tobytes()
+    def of(cls, aggregate: Row | Mapping) -> "Moments":
+        """The moments in a value of ``moments_of``. A constant column gets its exact value and no spread."""
+        count, width = aggregate["size"], len(aggregate["means"])
+        if not count:
+            return cls.empty(width)
+        lows, highs = np.array(aggregate["lows"]), np.array(aggregate["highs"])
+        upper = np.zeros((width, width))
+        upper[np.triu_indices(width)] = aggregate["covariances"]
+        covariances = (upper + np.triu(upper, 1).T) * np.outer(lows < highs, lows < highs)
+        return cls(count, np.clip(aggregate["means"], lows, highs), count * covariances)
 
     def __add__(self, other: "Moments") -> "Moments":
         count, gap = self.count + other.count, other.mean - self.mean
@@ -85,38 +75,21 @@ class Moments:
         return float(np.sqrt(max(weights @ self.scatter @ weights, 0.0) / self.count))
 
 
+def moments_of(columns: Sequence[str]) -> Column:
+    """The aggregate that ``Moments.of`` reads. No value may be null."""
+    values = [f"double(`{column}`)" for column in columns]
+    each = {"means": "avg", "lows": "min", "highs": "max"}
+    fields = {name: [f"{function}({value})" for value in values] for name, function in each.items()}
+    fields["covariances"] = [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2)]
+    arrays = (F.expr(f"array({', '.join(terms)})").alias(name) for name, terms in fields.items())
+    return F.struct(F.count("*").alias("size"), *arrays)
+
+
 def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group: its keys and the packed ``moments`` of ``columns``. No value may be null."""
-    keys, columns = list(keys), list(columns)
-    schema = StructType(list(rows.select(*keys).schema)).add("moments", BinaryType())
-
-    def merged(parts: Iterable[tuple[tuple, Moments]]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple, Moments] = {}
-        for group, part in parts:
-            totals[group] = totals[group] + part if group in totals else part
-        for some in batched(totals.items(), GROUPS_PER_BATCH):
-            yield pd.DataFrame([(*group, total.pack()) for group, total in some], columns=schema.names)
-
-    def of_rows(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Moments]]:
-        for frame in frames:
-            labels, values = frame[keys].to_numpy(dtype=object), frame[columns].to_numpy()
-            for members in frame.groupby(keys, sort=False).indices.values():
-                yield tuple(labels[members[0]]), Moments.of(values[members])
-
-    def of_tasks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Moments]]:
-        for frame in frames:
-            for *group, packed in frame.itertuples(index=False):
-                yield tuple(group), Moments.unpack(packed)
-
-    return (
-        rows.select(*keys, *(F.col(column).cast("double") for column in columns))
-        .mapInPandas(lambda frames: merged(of_rows(frames)), schema)
-        .repartition(*keys)
-        .mapInPandas(lambda frames: merged(of_tasks(frames)), schema)
-    )
+    """One row per group: its keys and the ``moments`` of ``columns``."""
+    return rows.groupBy(*keys).agg(moments_of(columns).alias("moments"))
 
 
 def table_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of all rows."""
-    found = grouped_moments(rows.withColumn("_all", F.lit(True)), ["_all"], columns).collect()
-    return Moments.unpack(found[0].moments) if found else Moments.empty(len(columns))
+    return Moments.of(rows.agg(moments_of(columns)).first()[0])

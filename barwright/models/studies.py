@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +64,10 @@ def lag_study(bars: DataFrame, lags: int = LAGS) -> DataFrame:
 def fit_each_ticker(rows: DataFrame) -> DataFrame:
     """Per ticker: ``train_size``, and the ``intercept`` and ``coefficients`` fitted to its rows alone."""
 
-    @F.pandas_udf("train_size bigint, intercept double, coefficients array<double>")
-    def solve(packed: pd.Series) -> pd.DataFrame:
-        fits = [(moments.count, *moments.regress()) for moments in map(Moments.unpack, packed)]
-        return pd.DataFrame(fits, columns=["train_size", "intercept", "coefficients"])
+    @F.arrow_udf("train_size bigint, intercept double, coefficients array<double>")
+    def solve(aggregates: pa.Array) -> pa.Array:
+        fits = [(moments.count, *moments.regress()) for moments in map(Moments.of, aggregates.to_pylist())]
+        return pa.StructArray.from_arrays(list(zip(*fits)), ["train_size", "intercept", "coefficients"])
 
     moments = grouped_moments(rows, ["name"], MODEL_COLUMNS)
     return moments.select("name", solve("moments").alias("fit")).select("name", "fit.*")
@@ -94,7 +94,7 @@ def walk_forward(bars: DataFrame, least_rows: int = LEAST_ROWS) -> DataFrame:
     parts = grouped_moments(rows, list(quarters), MODEL_COLUMNS).collect()
     fits = []
     for quarter in sorted({part.quarter_start for part in parts}):
-        known = (Moments.unpack(part.moments) for part in parts if part.label_quarter < quarter)
+        known = (Moments.of(part.moments) for part in parts if part.label_quarter < quarter)
         past = sum(known, Moments.empty(len(MODEL_COLUMNS)))
         if past.count >= max(least_rows, 1):
             fits.append((quarter, past.count, *past.regress()))
