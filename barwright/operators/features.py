@@ -5,7 +5,7 @@ are left out. Indicators need a ticker's whole history, so filter tickers before
 after them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.indicators import Indicator, moving_average, price_moves, relative_strength
-from barwright.functions.values import percent_change
+from barwright.functions.values import all_present, percent_change
 from barwright.operators.bars import keyed_bars, last_rows
+from barwright.operators.joins import lookup_join
 from barwright.operators.ordering import head
 from barwright.operators.series import Series, as_series
-from barwright.schema import DERIVED_COLUMNS, LABEL, require_columns
+from barwright.schema import BAR_VALUES, DERIVED_COLUMNS, LABEL, require_columns
 
 # Rows in the two moving averages and in the RSI of the feature table.
 FAST_WINDOW = 20
@@ -60,13 +61,17 @@ def add_rsi(
     return moves.withColumn("rsi", relative_strength("avg_gain", "avg_loss"))
 
 
-def feature_series(bars: DataFrame, row_id: str = "bar_id", after: int = 1) -> Series:
-    """The feature table as a series, for callers that add windows reaching up to ``after`` rows ahead."""
+def feature_series(
+    bars: DataFrame, row_id: str = "bar_id", after: int = 1, drawn_from: DataFrame | None = None
+) -> Series:
+    """The feature table as a series, for callers that add windows reaching up to ``after`` rows ahead.
+
+    ``drawn_from`` is the history from which the bars' tickers were chosen, if that is cheaper to read.
+    """
     require_columns(bars, (row_id, "name", "date", "close"), "the price bars")
-    series = as_series(
-        keyed_bars(bars), order=("date", row_id), before=SLOW_WINDOW - 1, after=after, carry="close"
-    )
-    return with_features(series)
+    planned_on = None if drawn_from is None else keyed_bars(drawn_from)
+    reach = {"before": SLOW_WINDOW - 1, "after": after, "carry": "close"}
+    return with_features(as_series(keyed_bars(bars), order=("date", row_id), drawn_from=planned_on, **reach))
 
 
 def with_features(series: Series) -> Series:
@@ -110,6 +115,22 @@ def latest_features(bars: DataFrame, row_id: str = "bar_id") -> DataFrame:
     return last_rows(with_features(series).table(), ["name"], order)
 
 
+def latest_complete_features(bars: DataFrame, needed: Sequence[str], row_id: str = "bar_id") -> DataFrame:
+    """Each ticker's last row of the feature table that has all of the ``needed`` features.
+
+    Its complete bars are limited before the shuffle. Only incomplete bars are joined, to learn which precede it.
+    """
+    order, keyed = ("date", row_id), keyed_bars(bars)
+    if "close" not in needed and {"sma_20", "sma_50"} & set(needed):
+        # Whether a bar has its averages then depends on the bars before it.
+        return last_rows(add_features(bars, row_id).where(all_present(needed)), ["name"], order)
+    complete = all_present(["name", *(column for column in needed if column in BAR_VALUES)])
+    ends = keyed.where(complete).groupBy("name").agg(F.max(F.struct(*order)).alias("_end"))
+    incomplete = lookup_join(keyed.where(~complete), ends, ["name"], spread_by=row_id)
+    earlier = incomplete.where(F.struct(*order) < F.col("_end")).drop("_end")
+    return latest_features(keyed.where(complete).unionByName(earlier), row_id)
+
+
 def first_features(bars: DataFrame, rows: int) -> DataFrame:
     """The first rows of the feature table by ticker and date, numbered as ``row_no``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.values import constant
-from barwright.operators.sizing import fits_broadcast, is_small, planning_sample
+from barwright.operators.sizing import fits_broadcast, planning_sample
 
 PARTS_PER_TASK = 4
 SAMPLED_PER_PART = 32
@@ -15,7 +15,7 @@ _SALT = "_salt"
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` table whose keys are not.
 
@@ -26,7 +26,7 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     on = list(on)
-    shares = {} if is_small(rows) or fits_broadcast(lookup) else _hot_keys(rows, on)
+    shares = {} if fits_broadcast(lookup) else _hot_keys(rows, on)
     if not shares:
         return rows.join(lookup, on, how)
     ways = _ways(on, shares)

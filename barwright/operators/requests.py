@@ -15,7 +15,7 @@ from barwright.functions.values import all_present
 from barwright.models.scoring import MODEL_KINDS, ModelSet
 from barwright.operators.accuracy import HEADLINE_COLUMNS, add_changes, add_residuals
 from barwright.operators.joins import lookup_join
-from barwright.operators.search import find_matches, search_key
+from barwright.operators.search import search_key, summarise_matches
 from barwright.schema import FEATURES
 
 SELECTION = ("name", "start_date", "end_date")
@@ -34,14 +34,7 @@ def resolve_requests(requests: DataFrame, names: DataFrame, default_ticker: str)
     that, else the first match. A range that lacks either end becomes all dates.
     """
     keyed = requests.withColumn("search_key", search_key())
-    searches = (
-        find_matches(keyed.select("search_key").distinct(), names)
-        .groupBy("search_key")
-        .agg(
-            F.count("*").alias("match_count"),
-            F.min_by("name", F.struct(F.col("name") != default_ticker, "name")).alias("fallback"),
-        )
-    )
+    searches = summarise_matches(keyed.select("search_key").distinct(), names, default_ticker)
     known = names.select(F.col("name").alias("ticker"), F.lit(True).alias("is_known"))
     searched = lookup_join(keyed, searches, ["search_key"], "request_id", "left")
     found = F.col("is_known") & F.col("ticker").contains(F.col("search_key"))
@@ -121,4 +114,5 @@ def _range_totals(daily: DataFrame, resolved: DataFrame, totals: Sequence[Column
         begins.between(F.col("start_date"), F.col("end_date"))
     )
     selections = resolved.select(*SELECTION).distinct().withColumn("shelf", shelves)
-    return selections.join(blocks, ["name", "shelf"]).where(inside).groupBy(*SELECTION).agg(*totals)
+    shelved = lookup_join(selections, blocks, ["name", "shelf"], spread_by=F.struct("start_date", "end_date"))
+    return shelved.where(inside).groupBy(*SELECTION).agg(*totals)

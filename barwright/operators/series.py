@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barwright.operators.ordering import as_point, sort_key, with_range
-from barwright.operators.sizing import is_small, planning_sample
+from barwright.operators.sizing import planning_sample
 
 SEGMENT = "_segment"
 
@@ -99,14 +99,16 @@ def as_series(
     before: int = 0,
     after: int = 0,
     carry: str | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> Series:
     """Arrange a table for windows that reach at most ``before`` rows back and ``after`` rows ahead.
 
     ``key`` must not be null and ``order`` must have no ties within a key. ``carry`` names the column, if
-    any, that ``Series.last_known`` looks up.
+    any, that ``Series.last_known`` looks up. If the table is a choice of whole keys from a table that is
+    cheaper to read, pass that as ``drawn_from`` and the cuts are planned on it.
     """
     order = tuple(order)
-    cuts = [] if is_small(table) else _find_cuts(table, key, order, before, after, carry)
+    cuts = _find_cuts(table if drawn_from is None else drawn_from, key, order, before, after, carry)
     if not cuts:
         return Series.uncut(table, key, order, carry)
 
@@ -123,7 +125,7 @@ def as_series(
 def number_within(table: DataFrame, key: str, order: Sequence[str], position: str, size: str) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and the key's ``size`` in rows."""
     whole_key = Window.partitionBy(key)
-    cuts = [] if is_small(table) else _find_cuts(table, key, tuple(order), 0, 0, None)
+    cuts = _find_cuts(table, key, tuple(order), 0, 0, None)
     if not cuts:
         place = F.row_number().over(whole_key.orderBy(*order)).cast("bigint")
         return table.withColumns({position: place, size: F.count("*").over(whole_key)})

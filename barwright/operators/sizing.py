@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 2_000_000
-MAX_PARTS = 30_000
 
-# About a hundred thousand bars, which one task gets through faster than dividing them could be planned.
-SMALL_BYTES = 2 << 20
+# The boundaries between parts are constants of the plan, so more parts cost memory on the submitting machine.
+MAX_PARTS_SETTING = "spark.barwright.maxParts"
+DEFAULT_MAX_PARTS = 30_000
 
 
 class PlanningSample(NamedTuple):
@@ -30,26 +30,23 @@ def input_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark, by its own estimate of the table's size, would broadcast it in a join."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(table)
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the table's input is too small for any key to overload a task. Never, with broadcasts off."""
-    return input_bytes(table) <= min(SMALL_BYTES, _broadcast_limit(table))
+def max_parts(spark: SparkSession) -> int:
+    """The most parts that a table is divided into. Beyond it, parts grow instead."""
+    return int(spark.conf.get(MAX_PARTS_SETTING, str(DEFAULT_MAX_PARTS)))
 
 
 def task_count(spark: SparkSession, rows: int, least_rows_per_task: int = 1) -> int:
     """Enough tasks to keep each one's share of ``rows`` modest and, if there are enough, every core busy."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows_per_task))
-    return min(MAX_PARTS, max(1, busy_cores, math.ceil(rows / ROWS_PER_TASK)))
+    return min(max_parts(spark), max(1, busy_cores, math.ceil(rows / ROWS_PER_TASK)))
 
 
 def planning_sample(table: DataFrame, rows_per_part: int, parts_per_task: int = 1) -> PlanningSample:
-    """Draw about ``rows_per_part`` rows for each part. There are never more than ``MAX_PARTS`` parts."""
+    """Draw about ``rows_per_part`` rows for each part. There are never more than ``max_parts``."""
     total = table.count()
-    parts = min(MAX_PARTS, parts_per_task * task_count(table.sparkSession, total))
+    parts = min(max_parts(table.sparkSession), parts_per_task * task_count(table.sparkSession, total))
     return PlanningSample(table.sample(min(1.0, parts * rows_per_part / max(total, 1)), seed=0), parts)
-
-
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -108,16 +108,19 @@ def write_tables(folder, **tables):
 @contextmanager
 def setting(spark, key, value):
     """Change a session setting for the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def nothing_is_small(spark):
-    """With nothing small enough to broadcast, long tickers are cut and hot join keys are salted."""
+    """With nothing small enough to broadcast, hot join keys are salted."""
     return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barwright.operators.bars import scale_bars
 from barwright.operators.joins import lookup_join
 from barwright.operators.ordering import Ranking, nulls_last, with_position
 from barwright.operators.sampling import exact_sample
 from barwright.operators.series import SEGMENT, as_series, number_within
-from barwright.operators.totals import array_totals
+from barwright.operators.sizing import MAX_PARTS_SETTING, planning_sample
 from tests.support import setting
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -111,11 +112,11 @@ def test_a_sample_is_exact_and_ignores_layout(skewed):
     assert exact_sample(few, 5000).count() == few.count()
 
 
-def test_totals_are_the_same_through_several_levels_of_merging(spark):
-    def tally(batch):
-        ids = batch["id"].to_numpy()
-        yield 0, np.bincount(ids % 3, minlength=3)
-        yield 5, np.array([[ids.sum()]])
+def test_a_hot_ticker_is_cut_however_small_the_input_that_it_grew_from(spark):
+    grown = scale_bars(spark.range(1).withColumn("name", F.lit("A")), ROWS).withColumn("name", F.lit("HOT"))
+    assert largest_share(as_series(grown, order=["copy_no"], before=1).rows, SEGMENT) < 0.2
 
-    totals = array_totals(spark.range(0, 3000, numPartitions=12), tally, fan_in=2)
-    assert {slot: total.tolist() for slot, total in totals.items()} == {0: [1000] * 3, 5: [sum(range(3000))]}
+
+def test_the_most_parts_are_a_setting(spark, skewed):
+    with setting(spark, MAX_PARTS_SETTING, "3"):
+        assert planning_sample(skewed, rows_per_part=10, parts_per_task=100).parts == 3
