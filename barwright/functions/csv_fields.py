@@ -4,6 +4,8 @@ Spark's CSV reader forgives stray quotes and reads ``1,204.50`` or ``5d`` as num
 a line is bad. These expressions accept only well-formed text and give null for anything else.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from barwright.functions.values import finite
 
 # Possessive quantifiers keep matching linear, and off the JVM stack, on very long lines.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 INTEGER = r"\A[+-]?\d++\z"
 
+ISO_FORMAT = "yyyy-MM-dd"
+DATE_PARTS = {"yyyy": r"((?!0000)\d{4})", "MM": r"(\d\d)", "dd": r"(\d\d)"}
+
 
 def split_record(line: Column) -> Column:
     """The line's fields with their quotes still on; null if quotes do anything but enclose whole fields."""
@@ -29,9 +33,15 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written ``yyyy-MM-dd``."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+def parse_date(text: Column, date_format: str = ISO_FORMAT) -> Column:
+    """A real day written exactly in the format: ``yyyy``, ``MM`` and ``dd`` in any order, with any separators."""
+    pieces = re.split(f"({'|'.join(DATE_PARTS)})", date_format)
+    parts = pieces[1::2]
+    if sorted(parts) != sorted(DATE_PARTS):
+        raise ValueError(f"A date format needs each of yyyy, MM and dd once, got {date_format!r}")
+    pattern = rf"\A{''.join(DATE_PARTS.get(piece, re.escape(piece)) for piece in pieces)}\z"
+    reordered = F.regexp_replace(text, pattern, "-".join(f"${parts.index(part) + 1}" for part in DATE_PARTS))
+    return F.when(text.rlike(pattern), (text if date_format == ISO_FORMAT else reordered).try_cast("date"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.csv_fields import field_text, parse_date, parse_decimal, parse_integer, split_record
+from barwright.functions.csv_fields import (
+    ISO_FORMAT,
+    field_text,
+    parse_date,
+    parse_decimal,
+    parse_integer,
+    split_record,
+)
 from barwright.functions.values import any_of, computed_once
 from barwright.schema import BAR_COLUMNS, BAR_VALUES, PRICES
 
@@ -17,7 +24,7 @@ REJECTED = "rejected"
 REASONS = ("shape", "date", "number", "name")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """Parse ``line_text`` into the seven bar columns and add a ``status``.
 
     The status is ``skipped`` for an empty or header line, ``accepted``, or the first of ``REASONS`` that
@@ -26,7 +33,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     line, fields, text = F.col("line_text"), F.col("_fields"), F.col("_text")
     texts = F.struct(*(field_text(F.get(fields, i)).alias(column) for i, column in enumerate(BAR_COLUMNS)))
     values = {
-        "date": parse_date(text["date"]),
+        "date": parse_date(text["date"], date_format),
         **{price: parse_decimal(text[price]) for price in PRICES},
         "volume": parse_integer(text["volume"]),
         "name": text["name"],
@@ -53,15 +60,15 @@ def accepted_bars(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(_has_status(ACCEPTED)).drop("line_text", "status")
 
 
-def line_outcomes(lines: DataFrame) -> DataFrame:
+def line_outcomes(lines: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """Each line that is not skipped: the bar if its ``outcome`` is accepted, else its text and ``reason``."""
     accepted = _has_status(ACCEPTED)
     return (
-        classify_lines(lines)
+        classify_lines(lines, date_format)
         .where(~_has_status(SKIPPED))
         .select(
             *(F.when(accepted, F.col(column)).alias(column) for column in BAR_COLUMNS),
-            "file_name",
+            *lines.drop("line_text").columns,
             F.when(~accepted, F.col("status")).alias("reason"),
             F.when(~accepted, F.col("line_text")).alias("line_text"),
             F.when(accepted, ACCEPTED).otherwise(REJECTED).alias("outcome"),

@@ -18,6 +18,18 @@ SELECT file_name, count(*) AS line_count,
 FROM ({PARSED_LINES}) GROUP BY file_name
 """
 
+_WITH_DAY_FIRST_DATES_TURNED = r"""
+SELECT * REPLACE (regexp_replace(line_text, '^("?)(\d\d)/(\d\d)/(\d{4})', '\1\4-\3-\2') AS line_text)
+FROM main.bar_lines
+"""
+
+RECOVERED_BARS = f"""
+SELECT line_id, {BAR_COLUMNS},
+    line_id NOT IN (SELECT line_id FROM ({PARSED_LINES}) WHERE status = 'accepted') AS recovered,
+    row_number() OVER (PARTITION BY name ORDER BY date, line_id) AS bar_no
+FROM (WITH bar_lines AS ({_WITH_DAY_FIRST_DATES_TURNED}) FROM ({PARSED_LINES})) WHERE status = 'accepted'
+"""
+
 ALL_BARS = "SELECT * FROM price_bars"
 
 EXPORTED_BARS = f"SELECT * EXCLUDE (bar_id) REPLACE (nullif(name, '') AS name) FROM ({CLEAN_BARS})"

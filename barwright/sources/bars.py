@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.csv_fields import parse_date
 from barwright.schema import BAR_COLUMNS, BAR_TYPES, require_columns
 from barwright.sources import files
 from barwright.sources.csv import csv_columns, read_csv
@@ -11,21 +12,34 @@ from barwright.sources.scratch import stage, summary_table
 _SHIFT_SCHEMA = "_file string, _block bigint, _shift bigint"
 
 
-def load_bars(spark: SparkSession, path: str) -> DataFrame:
+def load_bars(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
     """Read a CSV or Parquet file or folder as ``bar_id`` and the seven typed bar columns.
 
-    Columns are matched by name and dates held as text or timestamps are converted. Where the files have no
-    ``bar_id``, rows are numbered in file order, so that repeats of a ticker and date keep their sequence.
+    Columns are matched by name. Dates held as timestamps or as text, ISO unless ``date_format`` says otherwise,
+    are converted. A value that its type cannot hold, such as a fractional volume, fails the job. Where the files
+    have no ``bar_id``, rows are numbered in file order, so that repeats of a ticker and date keep their sequence.
     """
     files.require(spark, path, "the price bars")
-    stored = _read_by_header(spark, path) if _is_csv(spark, path) else spark.read.parquet(path)
+    stored = _read_by_header(spark, path, date_format) if _is_csv(spark, path) else spark.read.parquet(path)
     require_columns(stored, BAR_COLUMNS, f"the price bars at {path}")
-    typed = [F.col(column).cast(kind) for column, kind in BAR_TYPES.items()]
-    if "bar_id" in stored.columns:
-        return stored.select(F.col("bar_id").cast("bigint"), *typed)
+    kinds = dict(stored.dtypes)
+    typed = [_converted(column, kinds[column], kind, date_format) for column, kind in BAR_TYPES.items()]
+    if "bar_id" in kinds:
+        return stored.select(_converted("bar_id", kinds["bar_id"], "bigint"), *typed)
     return _in_file_order(stored, typed)
 
 
+def _converted(column: str, stored_kind: str, kind: str, date_format: str | None = None) -> Column:
+    value = F.col(column)
+    if stored_kind == kind:
+        return value
+    is_formatted = date_format and (stored_kind, kind) == ("string", "date")
+    converted = parse_date(value, date_format) if is_formatted else value.try_cast(kind)
+    fits = converted == value if kind == "bigint" and stored_kind != "string" else converted.isNotNull()
+    complaint = F.concat(F.lit(f"Cannot load the {column} "), value.cast("string"), F.lit(f" as {kind}"))
+    return F.when(value.isNull() | fits, converted).otherwise(F.raise_error(complaint)).alias(column)
+
+
 def _in_file_order(stored: DataFrame, columns: list[Column]) -> DataFrame:
     """Number the rows of a file scan from 1 as ``bar_id``, without sorting them.
 
@@ -47,6 +61,7 @@ def _is_csv(spark: SparkSession, path: str) -> bool:
     return path.endswith((".csv", ".csv.gz")) or bool(files.last_match(spark, f"{path}/*.{{csv,csv.gz}}"))
 
 
-def _read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    fields = (f"`{column}` {BAR_TYPES.get(column, 'string')}" for column in csv_columns(spark, path))
+def _read_by_header(spark: SparkSession, path: str, date_format: str | None) -> DataFrame:
+    kinds = BAR_TYPES | ({"date": "string"} if date_format else {})
+    fields = (f"`{column}` {kinds.get(column, 'string')}" for column in csv_columns(spark, path))
     return read_csv(spark, path, ", ".join(fields))

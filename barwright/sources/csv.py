@@ -24,7 +24,8 @@ _PARTS_OF = "file"
 def write_csv(bars: DataFrame, path: str) -> None:
     """Write the seven bar columns. Nulls, non-finite prices and empty names become empty fields."""
     values = bars.select(*BAR_COLUMNS).withColumns({price: finite(price) for price in PRICES})
-    table_writer(values, path).options(**DIALECT, emptyValue="").csv(path)
+    with table_writer(values, path) as writer:
+        writer.save(format="csv", emptyValue="", **DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = BAR_SCHEMA) -> DataFrame:
@@ -52,7 +53,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
         .sortWithinPartitions(_PARTS_OF, "line_no")
         .select(_PARTS_OF, guarded.alias("line_text"))
     )
-    table_writer(parts, path).partitionBy(_PARTS_OF).text(path)
+    with table_writer(parts, path) as writer:
+        writer.partitionBy(_PARTS_OF).save(format="text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

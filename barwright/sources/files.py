@@ -30,6 +30,12 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in order."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name of the last file, in name order, that matches a glob pattern."""
     system, location = _resolve(spark, pattern)
@@ -84,9 +90,14 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file that appears whole or not at all; ``FileExistsError`` if the name is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    system, location = _resolve(spark, path)
-    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by another job")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free; ``FileExistsError`` if it is not."""
+    system, location = _resolve(spark, new_path)
+    if system.exists(location) or not system.rename(_resolve(spark, path)[1], location):
+        raise FileExistsError(f"{new_path} was written by another job")
 
 
 class OwnFolder:

@@ -1,12 +1,12 @@
 """A Parquet table that takes upserts and deletes without being rewritten.
 
-The table is a base folder plus one folder per batch of changes, and reading it is an anti-join and a
-union. A batch therefore costs what it changes, not what the table holds.
+Rows are spread over hash buckets, each a folder. A commit adds one batch of changes and notes the buckets that it
+touches. A reader opens only the buckets that it asks for, and applies the batches only to those that they touch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,21 +14,38 @@ from barwright.functions.values import all_of
 from barwright.sources import files
 from barwright.sources.versions import Versions
 
-# After this many batches they are folded into one, or into the base once they reach this share of its size.
+# The number of buckets of a new table. By default there is one for each core of the cluster.
+BUCKETS_SETTING = "spark.barwright.tableBuckets"
+
+# After this many batches they are folded into one, or into their buckets once they reach this share of their size.
 MAX_BATCHES = 16
 REBASE_SHARE = 0.25
 
+_BUCKET = "_bucket"
 _VERSION = "_version"
 _LIVE = "_live"
 
 
 class KeyedTable:
-    """A versioned table with one row per ``key``."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    """A versioned table with one row per ``key``.
+
+    ``bucket_by`` is the first key column, or another column that the key determines. A bucket's files are sorted
+    by ``sort_by``, so that a filter on it skips most of their pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._bucket_by = bucket_by or self.key[0]
+        self._sort_by = sort_by or self._bucket_by
         self._versions = Versions(spark, path)
 
     def version(self) -> int:
@@ -39,22 +56,25 @@ class KeyedTable:
         """The version of the upstream table that the last commit was derived from; 0 if none."""
         return self._versions.record().get("source_version", 0)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not change what the returned DataFrame holds."""
-        record = self._versions.record()
-        if not record:
-            raise FileNotFoundError(f"No table has been committed at {self.path}")
-        schema = StructType.fromJson(record["schema"])
-        base = self._scan(schema, [record["base"]]).drop(_VERSION, _LIVE)
-        return self._apply(base, record["batches"]) if record["batches"] else base
+    def bucket(self) -> Column:
+        """The bucket in which a row belongs."""
+        return self._bucket(self._record())
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which some rows belong."""
+        return rows.agg(F.collect_set(self.bucket())).first()[0]
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some buckets, or of all. Later commits do not change what the DataFrame holds."""
+        record = self._record()
+        return self._read(record, set(range(record["buckets"]) if buckets is None else buckets))
 
     def changed_since(self, version: int) -> DataFrame:
-        """The rows that later commits wrote, and the keys that they deleted."""
-        records = [self._versions.record(later) for later in range(version + 1, self.version() + 1)]
-        if not records:
-            return self.read().limit(0)
-        schema = StructType.fromJson(records[-1]["schema"])
-        return self._scan(schema, [record["written"] for record in records]).drop(_VERSION, _LIVE)
+        """The rows that commits after the first ``version`` ones wrote, and the keys that they deleted."""
+        if not version:
+            return self.read()
+        written = [self._versions.record(later)["written"] for later in range(version + 1, self.version() + 1)]
+        return self._scan(self._record(), written).drop(_VERSION, _LIVE)
 
     def commit(self, rows: DataFrame, deleted: DataFrame | None = None, source_version: int = 0) -> None:
         """Delete the keys of ``deleted``, then upsert ``rows``, in one step. The first commit makes the table."""
@@ -63,45 +83,78 @@ class KeyedTable:
         if record:
             batch = rows.withColumn(_LIVE, F.lit(True))
             if deleted is not None:
-                markers = deleted.select(*self.key, F.lit(False).alias(_LIVE))
+                markers = deleted.select(*{*self.key, self._bucket_by}, F.lit(False).alias(_LIVE))
                 batch = batch.unionByName(markers, allowMissingColumns=True)
-            written = self._write(batch.withColumn(_VERSION, F.lit(version)), version)
-            record["batches"].append(written)
+            written, touched = self._write_batch(record, batch.withColumn(_VERSION, F.lit(version)), version)
+            record |= {"written": written, "batches": record["batches"] | {written: touched}}
             if len(record["batches"]) >= MAX_BATCHES:
                 record |= self._fold(record, version)
         else:
-            written = self._write(rows, version)
-            record = {"schema": rows.schema.jsonValue(), "base": written, "batches": []}
-        self._versions.publish(version, record | {"written": written, "source_version": source_version})
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+            record = {"schema": rows.schema.jsonValue(), "buckets": buckets, "base": [None] * buckets, "batches": {}}
+            record["base"] = self._write_base(record, rows, set(range(buckets)), version)
+        self._versions.publish(version, record | {"source_version": source_version})
+
+    def _record(self) -> dict:
+        if record := self._versions.record():
+            return record
+        raise FileNotFoundError(f"No table has been committed at {self.path}")
+
+    def _bucket(self, record: dict) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(record["buckets"])).cast("int")
+
+    def _read(self, record: dict, buckets: set[int]) -> DataFrame:
+        batches = [folder for folder, touched in record["batches"].items() if buckets.intersection(touched)]
+        changed = buckets & _touched(record)
+        unchanged = self._scan(record, _base_folders(record, buckets - changed))
+        if not changed:
+            return unchanged.drop(_VERSION, _LIVE)
+        wanted = self._bucket(record).isin(changed)
+        base, keys = self._scan(record, _base_folders(record, changed)), self._scan(record, batches).where(wanted)
+        kept = base.join(keys, all_of(base[column].eqNullSafe(keys[column]) for column in self.key), "left_anti")
+        upserts = self._newest(self._scan(record, batches).where(wanted), len(batches)).where(_LIVE)
+        return unchanged.unionByName(kept).unionByName(upserts).drop(_VERSION, _LIVE)
 
     def _fold(self, record: dict, version: int) -> dict:
-        schema, batches = StructType.fromJson(record["schema"]), record["batches"]
-        if sum(map(self._size, batches)) < REBASE_SHARE * self._size(record["base"]):
-            return {"batches": [self._write(self._newest(schema, batches), version)]}
-        base = self._scan(schema, [record["base"]]).drop(_VERSION, _LIVE)
-        return {"base": self._write(self._apply(base, batches), version), "batches": []}
-
-    def _apply(self, base: DataFrame, batches: list[str]) -> DataFrame:
-        touched = self._scan(base.schema, batches).select(*self.key)
-        same_key = all_of(base[column].eqNullSafe(touched[column]) for column in self.key)
-        upserts = self._newest(base.schema, batches).where(_LIVE).select(base.columns)
-        return base.join(touched, same_key, "left_anti").unionByName(upserts)
-
-    def _newest(self, schema: StructType, batches: list[str]) -> DataFrame:
-        changes = self._scan(schema, batches)
-        if len(batches) == 1:
+        batches, touched = list(record["batches"]), _touched(record)
+        if self._size(batches) < REBASE_SHARE * self._size(_base_folders(record, touched)):
+            newest = self._newest(self._scan(record, batches), len(batches))
+            return {"batches": dict([self._write_batch(record, newest, version)])}
+        return {"base": self._write_base(record, self._read(record, touched), touched, version), "batches": {}}
+
+    def _newest(self, changes: DataFrame, batches: int) -> DataFrame:
+        if batches == 1:
             return changes
         newest = F.max_by(F.struct("*"), F.struct(_VERSION, _LIVE)).alias("newest")
         return changes.groupBy(*self.key).agg(newest).select("newest.*")
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        stored = StructType(list(schema)).add(_VERSION, "integer").add(_LIVE, "boolean")
-        return self.spark.read.schema(stored).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _scan(self, record: dict, folders: list[str]) -> DataFrame:
+        stored = StructType.fromJson(record["schema"]).add(_VERSION, "integer").add(_LIVE, "boolean")
+        rows = self.spark.read.schema(stored).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows if folders else rows.limit(0)
+
+    def _write_batch(self, record: dict, changes: DataFrame, version: int) -> tuple[str, list[int]]:
+        folder = Versions.folder_name(version)
+        changes.write.parquet(f"{self.path}/{folder}", compression="snappy")
+        return folder, self._scan(record, [folder]).agg(F.collect_set(self._bucket(record))).first()[0]
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _write_base(self, record: dict, rows: DataFrame, buckets: set[int], version: int) -> list[str | None]:
+        """Store the rows as the whole content of some buckets, and return every bucket's folder, if it has rows."""
         folder = Versions.folder_name(version)
-        rows.write.parquet(f"{self.path}/{folder}", compression="snappy")
-        return folder
+        dealt = rows.withColumn(_BUCKET, self._bucket(record)).hint("rebalance", _BUCKET)
+        writer = dealt.sortWithinPartitions(_BUCKET, self._sort_by).write.partitionBy(_BUCKET)
+        writer.parquet(f"{self.path}/{folder}", compression="snappy")
+        names = files.matching_names(self.spark, f"{self.path}/{folder}/{_BUCKET}=*")
+        filled = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+        return [filled.get(bucket) if bucket in buckets else old for bucket, old in enumerate(record["base"])]
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(files.size_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+
+
+def _touched(record: dict) -> set[int]:
+    return set().union(*record["batches"].values())
+
 
-    def _size(self, folder: str) -> int:
-        return files.size_bytes(self.spark, f"{self.path}/{folder}")
+def _base_folders(record: dict, buckets: set[int]) -> list[str]:
+    return [folder for bucket in sorted(buckets) if (folder := record["base"][bucket])]

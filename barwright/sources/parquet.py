@@ -2,7 +2,9 @@
 
 import datetime
 import posixpath
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,23 +32,32 @@ def require_codec(spark: SparkSession, codec: str) -> str:
     raise ValueError(f"Parquet codec {codec!r} is not available; choose from {', '.join(BUILT_IN_CODECS)}")
 
 
-def table_writer(table: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces this library's own earlier table at ``path``, and refuses to touch anything else.
+@contextmanager
+def table_writer(table: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+    """A writer whose ``save()`` stores the table at ``path``, which must be new or this library's earlier output.
 
-    The first write leaves a hidden marker beside the folder, where replacing the table does not remove it.
+    A replacement is written beside the earlier table, so a failed job leaves that readable. On success the two
+    change places, and the earlier one stays as ``.<name>.superseded-<id>``. The first write leaves a hidden
+    marker beside the folder, by which later ones know it.
     """
     spark = table.sparkSession
     parent, name = posixpath.split(path.rstrip("/"))
-    marker = posixpath.join(parent, f".{name}.barwright")
+    hidden = posixpath.join(parent, f".{name}")
+    if not (files.exists(spark, path) and files.size_bytes(spark, path)):
+        files.write_text(spark, f"{hidden}.barwright", "")
+        yield table.write.mode("append").option("path", path)
+        return
+
     written_by_spark = files.exists(spark, f"{path}/_SUCCESS") or files.exists(spark, f"{path}/_temporary")
-    if written_by_spark and files.exists(spark, marker):
-        if files.holds_any(spark, path, table.inputFiles()):
-            raise ValueError(f"{path} cannot be replaced, as the job reads from it; choose another folder")
-        return table.write.mode("overwrite")
-    if files.exists(spark, path) and files.size_bytes(spark, path):
+    if not (written_by_spark and files.exists(spark, f"{hidden}.barwright")):
         raise FileExistsError(f"{path} holds files that are not an earlier output; choose another folder")
-    files.write_text(spark, marker, "")
-    return table.write.mode("append")
+    if files.holds_any(spark, path, table.inputFiles()):
+        raise ValueError(f"{path} cannot be replaced, as the job reads from it; choose another folder")
+    with files.OwnFolder(spark, parent or ".", f".{name}.draft") as draft:
+        yield table.write.option("path", f"{draft.path}/{name}")
+        files.rename(spark, path, f"{hidden}.superseded-{uuid.uuid4().hex}")
+        files.rename(spark, f"{draft.path}/{name}", path)
+    spark.catalog.refreshByPath(path)
 
 
 def write_parquet(
@@ -54,8 +65,9 @@ def write_parquet(
 ) -> DataFrame:
     """Store a table, replacing an earlier one, and return it as read back."""
     spark = table.sparkSession
-    writer = table_writer(table, path).partitionBy(*partition_by)
-    writer.parquet(path, compression=require_codec(spark, codec))
+    require_codec(spark, codec)
+    with table_writer(table, path) as writer:
+        writer.partitionBy(*partition_by).save(format="parquet", compression=codec)
     return spark.read.schema(table.schema).parquet(path)
 
 

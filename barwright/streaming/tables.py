@@ -44,14 +44,15 @@ class GrowingFeatures:
     """A feature table that starts empty and takes bars in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/features", (*BAR_KEY, "bar_id"))
+        self.table = KeyedTable(spark, f"{folder}/features", (*BAR_KEY, "bar_id"), sort_by="date")
 
     def add(self, bars: DataFrame) -> None:
         """Insert bars and revise their neighbours. A bar that is already there replaces itself."""
         with staging_scope():
             arrivals = stage(keyed_bars(bars))
             if self.table.version():
-                self.table.commit(*revise_features(self.table.read(), arrivals, "bar_id", self.table.key))
+                stored = self.table.read(self.table.buckets_of(arrivals))
+                self.table.commit(*revise_features(stored, arrivals, "bar_id", self.table.key))
             else:
                 self.table.commit(add_features(arrivals))
 

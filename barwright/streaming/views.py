@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.functions.values import utc_day
 from barwright.jobs.updates import FeatureStore
 from barwright.models.store import load_models
-from barwright.operators.accuracy import daily_errors, residuals, snapshot
+from barwright.operators.accuracy import daily_errors, error_sums, residuals, snapshot
 from barwright.operators.joins import lookup_join
 from barwright.operators.profiling import close_statistics, profile_feed
 from barwright.operators.revisions import SOURCE_KEY, Revision, revise_crossovers
@@ -25,7 +25,10 @@ from barwright.streaming.tables import GrowingFeatures
 
 
 class View:
-    """A table derived from another, in which only the groups that hold a changed row are derived again."""
+    """A table derived from another, in which only the groups that hold a changed row are derived again.
+
+    A group is a value of the view's key, and must lie within one bucket of the source.
+    """
 
     def __init__(self, table: KeyedTable, source: KeyedTable, derive: Callable[[DataFrame], DataFrame]):
         self.table = table
@@ -38,21 +41,34 @@ class View:
         if seen == latest:
             return
         with staging_scope():
-            rows = self.source.read()
-            revision = self._revise(rows, self.source.changed_since(seen)) if seen else Revision(self.derive(rows))
+            changed = self.source.changed_since(seen)
+            if seen:
+                revision = self._revise(self.source.read(self.source.buckets_of(changed)), changed)
+            else:
+                revision = Revision(self.derive(self._with_key(changed)))
             self.table.commit(*revision, source_version=latest)
 
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _revise(self, rows: DataFrame, changed: DataFrame) -> Revision:
-        groups, row_id = changed.select(*self.table.key).distinct(), self.source.key[-1]
-        touched = lookup_join(rows, groups, self.table.key, row_id, "left_semi")
+        groups, row_id = self._with_key(changed).select(*self.table.key).distinct(), self.source.key[-1]
+        touched = lookup_join(self._with_key(rows), groups, self.table.key, row_id, "left_semi")
         return Revision(self.derive(touched), deleted=groups)
 
 
+class _BucketView(View):
+    """Its key includes the source's ``bucket``, so a group that spans all tickers is kept in parts."""
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self.source.bucket())
+
+
 class _AlertView(View):
     """Alerts depend on earlier rows, so a change reaches from its own day to the end of the ticker."""
 
     def _revise(self, rows: DataFrame, changed: DataFrame) -> Revision:
-        return revise_crossovers(self.table.read(), rows, changed, "source_id")
+        return revise_crossovers(self.table.read(self.table.buckets_of(changed)), rows, changed, "source_id")
 
 
 def maintain_snapshots(spark: SparkSession, bars: str, models: str, feed: Feed, output: str) -> DataFrame:
@@ -90,7 +106,7 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     A redelivery may come after any delay, so no watermark could expire the ids seen. They are kept in a
     table, which unlike streaming state need not fit the executors.
     """
-    seen = KeyedTable(spark, f"{output}/updates", ["update_id"])
+    seen = KeyedTable(spark, f"{output}/updates", ["update_id"], bucket_by="sent_day")
     view = View(KeyedTable(spark, f"{output}/profile", ["sent_day"]), seen, profile_feed)
 
     def dated(updates: DataFrame) -> DataFrame:
@@ -105,20 +121,27 @@ def monitor_feed(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
 
 
 def monitor_errors(spark: SparkSession, models: str, feed: Feed, output: str) -> DataFrame:
-    """Keep the saved models' daily errors current as bars, and with them the next closes, arrive."""
+    """Keep the saved models' daily errors current as bars, and with them the next closes, arrive.
+
+    Errors are summed per date and bucket of tickers first, so a late bar has only its own bucket scored again.
+    """
     current, features = load_models(spark, models), GrowingFeatures(spark, output)
-    view = View(
-        KeyedTable(spark, f"{output}/daily_errors", ["date"]),
+    sums = _BucketView(
+        KeyedTable(spark, f"{output}/error_sums", ["date", "bucket"]),
         features.table,
-        lambda rows: daily_errors(residuals(rows, current)),
+        lambda rows: error_sums(residuals(rows, current), "date", "bucket"),
     )
+    view = View(KeyedTable(spark, f"{output}/daily_errors", ["date"]), sums.table, daily_errors)
 
     def apply(bars: DataFrame) -> None:
         features.add(bars)
+        sums.catch_up()
         view.catch_up()
 
     feed.for_each_batch(feed.rows(spark, STORED_BAR_SCHEMA), apply, output)
-    return view.table.read() if features.table.version() else view.derive(features.read())
+    if features.table.version():
+        return view.table.read()
+    return daily_errors(error_sums(residuals(features.read(), current), "date"))
 
 
 def _follow_updates(store: FeatureStore, view: View, bars: str, feed: Feed, output: str) -> DataFrame:
