@@ -7,7 +7,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,9 +40,9 @@ GROUPS = {
 PARSERS = {str: str, int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Group] = GROUPS) -> None:
     """Run one command, then show its result or store it."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("barwright").setLevel(logging.INFO)
     spark = get_session(options.master)
@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Group] = GROUPS) -> argparse.ArgumentParser:
     """The parser of all commands."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="where Spark runs; by default, where spark-submit says")
@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="barwright", description="Price-bar analytics on Spark.")
     groups = parser.add_subparsers(required=True, metavar="KIND")
-    for group, (purpose, modules) in GROUPS.items():
+    for group, (purpose, modules) in offered.items():
         commands = groups.add_parser(group, help=purpose).add_subparsers(required=True, metavar="NAME")
         for command in (command for module in modules for command in commands_of(module)):
             about = inspect.getdoc(command)

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barwright.models.linear import LinearModel
 from barwright.models.trees import TreeEnsemble
-from barwright.operators.splits import complete_rows
+from barwright.operators.splits import complete_rows, is_complete
 
 MODEL_KINDS = ("linear", "boosted")
 PREDICTIONS = tuple(f"{kind}_prediction" for kind in MODEL_KINDS)
@@ -14,14 +15,19 @@ PREDICTIONS = tuple(f"{kind}_prediction" for kind in MODEL_KINDS)
 
 @dataclass(frozen=True)
 class ModelSet:
-    """A linear model and, if there is one, a boosted model of the same features."""
+    """A linear model and, if there is one, a boosted one."""
 
     linear: LinearModel
     boosted: TreeEnsemble | None = None
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The features that either model reads."""
+        return tuple(dict.fromkeys([*self.linear.features, *(self.boosted or self.linear).features]))
+
     def scorable(self, features: DataFrame) -> DataFrame:
         """The rows that have all of the models' features. They need no label."""
-        return complete_rows(features, self.linear.features)
+        return complete_rows(features, self.features)
 
     def predictions(self) -> dict[str, Column]:
         """Each kind's prediction. Without a boosted model, the linear one stands in."""
@@ -30,3 +36,8 @@ class ModelSet:
     def score(self, features: DataFrame) -> DataFrame:
         """The scorable rows with ``linear_prediction`` and ``boosted_prediction``."""
         return self.scorable(features).withColumns(dict(zip(PREDICTIONS, self.predictions().values())))
+
+    def score_all(self, features: DataFrame) -> DataFrame:
+        """Every row with both predictions, which are null where it is not scorable."""
+        guarded = (F.when(is_complete(self.features), prediction) for prediction in self.predictions().values())
+        return features.withColumns(dict(zip(PREDICTIONS, guarded)))

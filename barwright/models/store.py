@@ -1,7 +1,8 @@
 """Published model folders, and the table of models handed over by others.
 
 A published version holds ``feature_columns.txt``, ``metrics.json`` and any of ``linear.json``,
-``boosted.json`` and ``forest/``. It becomes visible only once all of them are written.
+``boosted.json`` and ``forest/``. It becomes visible only once all of them are written. Kinds of model that it
+lacks stay current from the version that last had them.
 """
 
 import logging
@@ -31,6 +32,9 @@ FEATURE_FILE = "feature_columns.txt"
 METRICS_FILE = "metrics.json"
 METRIC_NAMES = ("rmse", "mae", "r2")
 
+# What reading a missing or damaged file can raise.
+UNREADABLE = (FileNotFoundError, Py4JJavaError, ValueError, LookupError, TypeError)
+
 
 class NoModelError(ValueError):
     """There is no trained or loadable model to predict with."""
@@ -47,7 +51,10 @@ class ModelFolder:
     def publish(
         self, models: Mapping[str, Model | None], metrics: Mapping[str, Metrics], trained_on: str | None = None
     ) -> None:
-        """Make models of the kinds ``linear``, ``boosted`` and ``forest`` current, unless none is trained."""
+        """Make models of the kinds ``linear``, ``boosted`` and ``forest`` current, unless none is trained.
+
+        The current models of other kinds stay, with their metrics.
+        """
         models = {kind: model for kind, model in models.items() if model}
         if not models:
             log.warning("Nothing was published to %s, as there were no rows to train on", self.path)
@@ -59,26 +66,40 @@ class ModelFolder:
         for kind, model in models.items():
             self._save(model, f"{folder}/{kind}")
         files.write_text(self.spark, f"{folder}/{FEATURE_FILE}", "\n".join(features) + "\n")
-        files.write_json(self.spark, f"{folder}/{METRICS_FILE}", metrics)
-        self._versions.publish(version, {"folder": name, "kinds": list(models), "trained_on": trained_on})
+        earlier = self._folders()
+        carried = {kind: figures for kind in earlier if kind not in models and (figures := self._own_metrics(kind))}
+        files.write_json(self.spark, f"{folder}/{METRICS_FILE}", carried | dict(metrics))
+        record = {"folder": name, "models": earlier | dict.fromkeys(models, name), "trained_on": trained_on}
+        self._versions.publish(version, record)
+
+    def version(self) -> int:
+        """The number of the current version, from 1; 0 if nothing is published."""
+        return self._versions.latest()
 
     def kinds(self) -> list[str]:
-        """The kinds of model in the current version; empty if nothing is published."""
-        return self._versions.record().get("kinds", [])
+        """The kinds of which there is a current model."""
+        return list(self._folders())
 
     def trained_on(self) -> str | None:
         """The note on its inputs that the current version was published with."""
         return self._versions.record().get("trained_on")
 
+    def metrics_path(self) -> str:
+        """Where the metrics of the current models are stored."""
+        record = self._versions.record()
+        if not record:
+            raise NoModelError(f"No model is published at {self.path}; train one first")
+        return f"{self.path}/{record['folder']}/{METRICS_FILE}"
+
     def metrics(self) -> dict[str, Metrics]:
-        """The stored metrics of the current version, by model."""
-        return files.read_json(self.spark, f"{self._current()}/{METRICS_FILE}")
+        """The stored metrics of the current models, by model."""
+        return files.read_json(self.spark, self.metrics_path())
 
     def load(self, kind: str) -> Model:
-        """Load one model of the current version. Without a feature list, it uses the default eight."""
+        """Load the current model of a kind. Without a feature list, it uses the default eight."""
         if kind not in self.kinds():
             raise NoModelError(f"No {kind} model is published at {self.path}; train one first")
-        folder = self._current()
+        folder = f"{self.path}/{self._folders()[kind]}"
         listed = f"{folder}/{FEATURE_FILE}"
         features = tuple(files.read_text(self.spark, listed).split()) if files.exists(self.spark, listed) else FEATURES
         if kind == "forest":
@@ -88,11 +109,20 @@ class ModelFolder:
             return LinearModel(features, content["intercept"], tuple(content["coefficients"]))
         return TreeEnsemble(features, _as_nodes(content["trees"]))
 
-    def _current(self) -> str:
-        record = self._versions.record()
-        if not record:
-            raise NoModelError(f"No model is published at {self.path}; train one first")
-        return f"{self.path}/{record['folder']}"
+    def load_pair(self) -> ModelSet:
+        """The linear and the boosted model. If there is no boosted one to load, the linear one stands in."""
+        linear = self.load("linear")
+        try:
+            return ModelSet(linear, self.load("boosted"))
+        except UNREADABLE as error:
+            log.warning("Using the linear model in place of the boosted one at %s: %s", self.path, error)
+            return ModelSet(linear)
+
+    def _folders(self) -> dict[str, str]:
+        return self._versions.record().get("models", {})
+
+    def _own_metrics(self, kind: str) -> Metrics | None:
+        return read_metrics(self.spark, self.metrics_path(), [kind]) and self.metrics()[kind]
 
     def _save(self, model: Model, path: str) -> None:
         match model:
@@ -131,10 +161,7 @@ def newest_models(saved_models: DataFrame) -> ModelSet:
 def load_models(spark: SparkSession, path: str) -> ModelSet:
     """The current models at ``path``, which is a published folder or a table of handed-over models."""
     folder = ModelFolder(spark, files.require(spark, path, "the saved models"))
-    kinds = folder.kinds()
-    if not kinds:
-        return newest_models(read_as(spark, path, "saved_models"))
-    return ModelSet(folder.load("linear"), folder.load("boosted") if "boosted" in kinds else None)
+    return folder.load_pair() if folder.version() else newest_models(read_as(spark, path, "saved_models"))
 
 
 def read_metrics(
@@ -144,7 +171,7 @@ def read_metrics(
     try:
         stored = files.read_json(spark, path)
         metrics = {model: {name: stored[model][name] for name in names} for model in models}
-    except (FileNotFoundError, Py4JJavaError, ValueError, LookupError, TypeError):
+    except UNREADABLE:
         return None
     values = (value for figures in metrics.values() for value in figures.values())
     return metrics if all(value is None or type(value) in (int, float) for value in values) else None

@@ -48,16 +48,27 @@ def add_changes(scored: DataFrame) -> DataFrame:
     )
 
 
-def chart_series(features: DataFrame, models: ModelSet) -> DataFrame:
-    """What a price chart draws for each scorable bar: close, predictions, averages, RSI and its zone."""
+def chart_series(scored: DataFrame) -> DataFrame:
+    """What a price chart draws for each scored bar: close, predictions, averages, RSI and its zone."""
     drawn = ("close", LABEL, *PREDICTIONS, "sma_20", "sma_50", "rsi_14")
-    return models.score(features).select("bar_id", "name", "date", *drawn, rsi_zone().alias("rsi_zone"))
+    return scored.select("bar_id", "name", "date", *drawn, rsi_zone().alias("rsi_zone"))
+
+
+def headlines(scored: DataFrame, row_id: str = "bar_id") -> DataFrame:
+    """The headline figures of scored bars."""
+    return add_changes(scored).select("name", row_id, *HEADLINE_COLUMNS)
 
 
 def snapshot(features: DataFrame, models: ModelSet, row_id: str = "bar_id") -> DataFrame:
     """Each ticker's headline figures, from its last scorable bar. Only those bars are scored."""
-    latest = last_rows(models.scorable(features), ["name"], ["date", row_id])
-    return add_changes(models.score(latest)).select("name", row_id, *HEADLINE_COLUMNS)
+    return headlines(models.score(last_rows(models.scorable(features), ["name"], ["date", row_id])), row_id)
+
+
+def ticker_panels(scored: DataFrame) -> DataFrame:
+    """Each ticker's headline figures, with the number of its labelled bars and both models' RMSE on them."""
+    sizes = (rmse(residual).alias(f"{kind}_rmse") for kind, residual in zip(MODEL_KINDS, RESIDUALS))
+    errors = add_residuals(scored).groupBy("name").agg(F.count(LABEL).alias("labelled_rows"), *sizes)
+    return headlines(last_rows(scored, ["name"], ["date", "bar_id"])).join(errors, "name")
 
 
 def top_movers(features: DataFrame, models: ModelSet, per_day: int = MOVERS_PER_DAY) -> DataFrame:
@@ -79,9 +90,9 @@ def top_movers(features: DataFrame, models: ModelSet, per_day: int = MOVERS_PER_
     )
 
 
-def scatter(sample: DataFrame, models: ModelSet) -> DataFrame:
-    """Score a sample of labelled rows, and add the range that each model's plot needs on both axes."""
-    points = models.score(sample).select("bar_id", "name", "date", LABEL, *PREDICTIONS)
+def scatter(sample: DataFrame) -> DataFrame:
+    """The points of a sample of labelled, scored bars, and the range that each model's plot needs on both axes."""
+    points = sample.select("bar_id", "name", "date", LABEL, *PREDICTIONS)
     ends = []
     for kind, prediction in zip(MODEL_KINDS, PREDICTIONS):
         ends.append(F.min(F.least(LABEL, prediction)).alias(f"{kind}_min"))
@@ -90,6 +101,17 @@ def scatter(sample: DataFrame, models: ModelSet) -> DataFrame:
     return points.withColumns({name: F.lit(value).cast("double") for name, value in ranges.items()})
 
 
+def marked_scatter(scored: DataFrame, sample: DataFrame) -> DataFrame:
+    """All labelled, scored bars with ``in_sample``, the range of their labels, and each model's RMSE and R²."""
+    figures = [F.min(LABEL).alias("label_min"), F.max(LABEL).alias("label_max")]
+    for kind, residual in zip(MODEL_KINDS, RESIDUALS):
+        figures += [rmse(residual).alias(f"{kind}_rmse"), r2(LABEL, residual).alias(f"{kind}_r2")]
+    overall = add_residuals(scored).agg(*figures).first().asDict()
+    marked = scored.join(sample.select("bar_id", F.lit(True).alias("in_sample")), "bar_id", "left")
+    constants = {name: F.lit(value).cast("double") for name, value in overall.items()}
+    return marked.fillna({"in_sample": False}).withColumns(constants)
+
+
 def histogram(errors: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count each ticker's residuals, per model, in equal bins between its least and its greatest."""
     stored = stage(errors.select("name", "bar_id", *RESIDUALS))
@@ -180,9 +202,21 @@ def by_price_band(errors: DataFrame, bands: int = PRICE_BANDS) -> DataFrame:
     )
 
 
-def daily_errors(errors: DataFrame) -> DataFrame:
-    """Both models' errors per date on which the prediction was made."""
-    return errors.groupBy("date").agg(F.count("*").alias("row_count"), *_error_sizes())
+def error_sums(errors: DataFrame, *keys: str) -> DataFrame:
+    """Per group, its rows and each model's sums of absolute and of squared residuals."""
+    sums = []
+    for kind, residual in zip(MODEL_KINDS, map(F.col, RESIDUALS)):
+        sums += [F.sum(F.abs(residual)).alias(f"{kind}_absolute"), F.sum(residual * residual).alias(f"{kind}_squared")]
+    return errors.groupBy(*keys).agg(F.count("*").alias("row_count"), *sums)
+
+
+def daily_errors(sums: DataFrame) -> DataFrame:
+    """Both models' errors per date on which the prediction was made, from the ``error_sums`` of parts of dates."""
+    rows, sizes = F.sum("row_count"), []
+    for kind in MODEL_KINDS:
+        sizes.append((F.sum(f"{kind}_absolute") / rows).alias(f"{kind}_mae"))
+        sizes.append(F.sqrt(F.sum(f"{kind}_squared") / rows).alias(f"{kind}_rmse"))
+    return sums.groupBy("date").agg(rows.alias("row_count"), *sizes)
 
 
 def _error_sizes() -> list[Column]:

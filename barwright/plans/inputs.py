@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.models.scoring import ModelSet
-from barwright.models.store import newest_models
+from barwright.models.store import load_models
 from barwright.operators.bars import select_bars
 from barwright.operators.features import add_features
-from barwright.sources.catalog import read_bars, read_table, table_path
+from barwright.sources.catalog import read_bars, table_path
 
 
 def bars_path(data_dir: str) -> str:
@@ -37,6 +37,6 @@ def read_features(
     return select_bars(add_features(select_bars(read_bars(spark, data_dir), ticker)), start=start, end=end)
 
 
-def read_models(spark: SparkSession, data_dir: str) -> ModelSet:
-    """The newest usable handed-over models."""
-    return newest_models(read_table(spark, data_dir, "saved_models"))
+def read_models(spark: SparkSession, data_dir: str, models: str | None = None) -> ModelSet:
+    """The current models at the path ``models``, or else the data folder's newest usable handed-over ones."""
+    return load_models(spark, models or models_path(data_dir))

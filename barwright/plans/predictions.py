@@ -5,12 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.jobs import scoring
-from barwright.operators import accuracy
+from barwright.operators import accuracy, backtests
 from barwright.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, exact_sample
 from barwright.operators.splits import complete_rows
 from barwright.plans.inputs import bars_path, models_path, read_features, read_models
 from barwright.schema import LABEL
-from barwright.sources.catalog import table_path
+from barwright.sources.catalog import read_bars, read_table, table_path
 from barwright.sources.scratch import output_folder
 
 
@@ -40,10 +40,11 @@ def residual_histogram(
     ticker: str | None = None,
     start: datetime.date | None = None,
     end: datetime.date | None = None,
+    models: str | None = None,
 ) -> DataFrame:
     """Count each ticker's prediction errors in 50 equal bins, for both models."""
     features = read_features(spark, data_dir, ticker, start, end)
-    return accuracy.histogram(accuracy.residuals(features, read_models(spark, data_dir)))
+    return accuracy.histogram(accuracy.residuals(features, read_models(spark, data_dir, models)))
 
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +53,12 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actual_vs_predicted(
-    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
+    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, models: str | None = None
 ) -> DataFrame:
     """Draw a repeatable sample of actual and predicted closes for the scatter plots."""
-    models = read_models(spark, data_dir)
-    labelled = models.scorable(complete_rows(read_features(spark, data_dir), [LABEL]))
-    return accuracy.scatter(exact_sample(labelled.drop("daily_return"), size, seed), models)
+    current = read_models(spark, data_dir, models)
+    labelled = current.scorable(complete_rows(read_features(spark, data_dir), [LABEL]))
+    return accuracy.scatter(current.score(exact_sample(labelled.drop("daily_return"), size, seed)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +86,16 @@ def top_predicted_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.top_movers(read_features(spark, data_dir), read_models(spark, data_dir))
 
 
+def point_in_time_forecasts(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Rebuild each day's forecasts from only the bars known by then, beside the closes that followed."""
+    updates = read_table(spark, data_dir, "bar_updates")
+    return backtests.forecasts_as_known(read_bars(spark, data_dir), updates, read_models(spark, data_dir, models))
+
+
+def backtest_trading_signals(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Test per ticker whether following either model, or the trend of the averages, beats holding the share."""
+    return backtests.strategy_results(read_features(spark, data_dir), read_models(spark, data_dir, models))
+
+
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.residuals(read_features(spark, data_dir), read_models(spark, data_dir))

@@ -3,6 +3,9 @@
 from barwright.plans.inputs_sql import (
     BAR_COLUMNS,
     FEATURE_TABLE,
+    FINITE_PRICES,
+    KEYED_BARS,
+    MERGED_BARS,
     PARSED_LINES,
     SCORED_BARS,
     USABLE_MODELS,
@@ -121,3 +124,57 @@ SELECT date, row_number() OVER (PARTITION BY date ORDER BY round(predicted_chang
     name, bar_id, close, predicted_change, (next_close / close - 1) * 100 AS actual_change
 FROM closing QUALIFY pick_no <= 10
 """
+
+_HISTORY_BY_DAY = f"""
+WITH sent AS (
+    SELECT * REPLACE ({FINITE_PRICES}), make_timestamp(epoch_us(sent_at))::DATE AS sent_day
+    FROM bar_updates WHERE name IS NOT NULL AND date IS NOT NULL
+), days AS (SELECT DISTINCT name, sent_day AS as_of FROM sent),
+winners AS (
+    FROM sent JOIN days USING (name) WHERE sent_day <= as_of
+    QUALIFY row_number() OVER (PARTITION BY name, as_of, date ORDER BY sent_at DESC, update_id DESC) = 1
+)
+SELECT * REPLACE ({{'ticker': name, 'as_of': as_of}} AS name) FROM (
+    SELECT as_of, update_id AS source_id, {BAR_COLUMNS} FROM winners
+    UNION ALL
+    SELECT as_of, bar_id, {BAR_COLUMNS} FROM ({KEYED_BARS}) JOIN days USING (name)
+    ANTI JOIN winners USING (name, as_of, date)
+)
+"""
+
+_LAST_KNOWN = f"""
+FROM ({features_of(_HISTORY_BY_DAY, "source_id")})
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY date DESC, source_id DESC) = 1
+"""
+
+FORECASTS_AS_KNOWN = f"""
+WITH last_known AS MATERIALIZED ({_LAST_KNOWN})
+SELECT k.name.ticker AS name, k.as_of, k.date, k.close, k.sma_20, k.sma_50, k.rsi_14, linear_prediction,
+    boosted_prediction, (
+        SELECT first(m.close ORDER BY m.date, m.source_id) FROM ({MERGED_BARS}) m
+        WHERE m.name = k.name.ticker AND m.date > k.date
+    ) AS actual_close
+FROM last_known k LEFT JOIN ({scores_of("FROM last_known")}) s ON k.name = s.name
+"""
+
+STRATEGY_RESULTS = f"""
+WITH days AS MATERIALIZED (
+    FROM ({FEATURE_TABLE}) WHERE close > 0 QUALIFY bar_id = max(bar_id) OVER (PARTITION BY name, date)
+), steps AS (
+    SELECT d.name, d.date, lead(d.close) OVER (PARTITION BY d.name ORDER BY d.date) / d.close AS ratio,
+        [linear_prediction - d.close, boosted_prediction - d.close, d.sma_20 - d.sma_50, 1] AS leads
+    FROM days d LEFT JOIN ({scores_of("FROM days")}) s USING (bar_id) QUALIFY ratio IS NOT NULL
+), decided AS (
+    SELECT name, date, ratio, unnest(['linear', 'boosted', 'trend', 'always']) AS strategy,
+        coalesce(unnest(leads) > 1e-8, false) AS held
+    FROM steps
+), grown AS (
+    SELECT *, product(if(held, ratio, 1)) OVER w AS wealth, held AND NOT lag(held, 1, false) OVER w AS buys
+    FROM decided WINDOW w AS (PARTITION BY name, strategy ORDER BY date)
+)
+SELECT name, strategy, count(*) AS step_count, count(*) FILTER (held) AS held_steps,
+    count(*) FILTER (held AND ratio > 1) AS wins, count(*) FILTER (buys) AS trades, arg_max(wealth, date) AS growth,
+    max((1 - wealth / peak) * 100) AS max_drawdown
+FROM (SELECT *, greatest(1, max(wealth) OVER (PARTITION BY name, strategy ORDER BY date)) AS peak FROM grown)
+GROUP BY name, strategy
+"""

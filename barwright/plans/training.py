@@ -1,6 +1,7 @@
 """Training next-close models, explaining them, and testing what else the features can predict."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.jobs import training
 from barwright.jobs.scoring import predict_published
@@ -9,11 +10,15 @@ from barwright.models.boosting import BoostedFit, BoostingSettings, fit_boosted
 from barwright.models.direction import direction_study
 from barwright.models.forest import ForestSettings, fit_forest
 from barwright.models.linear import fit_linear
+from barwright.models.scoring import PREDICTIONS, ModelSet
 from barwright.models.store import ModelFolder
+from barwright.operators.accuracy import marked_scatter
+from barwright.operators.sampling import exact_sample
 from barwright.operators.splits import TEST_SHARE, training_rows
 from barwright.plans.inputs import bars_path, models_path, read_features, updates_path
+from barwright.schema import LABEL
 from barwright.sources.catalog import read_bars
-from barwright.sources.scratch import output_folder
+from barwright.sources.scratch import output_folder, stage
 
 
 def train_linear(
@@ -72,7 +77,18 @@ def reload_and_predict(
     folder = ModelFolder(spark, f"{output_folder(spark, output)}/models")
     with training_rows(read_features(spark, data_dir)) as holdout:
         folder.publish({"linear": fit_linear(holdout.train), "forest": fit_forest(holdout.train, settings)}, {})
-    return predict_published(spark, bars_path(data_dir), folder.path)
+    return predict_published(spark, bars_path(data_dir), folder.path).drop("boosted_prediction")
+
+
+def holdout_scatter(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Set new linear and boosted models' predictions against the test rows' closes, and mark a sample to plot."""
+    with training_rows(read_features(spark, data_dir)) as holdout:
+        if fit := fit_boosted(holdout.train, holdout.test, settings):
+            scored = ModelSet(fit_linear(holdout.train), fit.model).score(holdout.test)
+        else:
+            scored = holdout.train.withColumns(dict.fromkeys(PREDICTIONS, F.lit(None).cast("double")))
+        scored = stage(scored.select("bar_id", "name", "date", "close", LABEL, *PREDICTIONS))
+    return marked_scatter(scored, exact_sample(scored.select("bar_id")))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from io import StringIO
 
 import pytest
 
+from barwright.models.moments import grouped_moments
 from barwright.operators.features import add_features
 from barwright.plans import dashboard, datasets, indicators, predictions, profiles, storage
 from barwright.sources.catalog import read_bars
-from tests.support import setting
+from tests.support import bar, day, instant, setting, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -48,7 +49,9 @@ def test_only_the_needed_columns_and_indicators_are_computed(spark, sample_dir):
     assert "Python" not in plan_of(predictions.top_predicted_movers(spark, sample_dir))
 
 
-@pytest.mark.parametrize("query", [indicators.latest_indicators, predictions.top_predicted_movers])
+@pytest.mark.parametrize(
+    "query", [indicators.latest_indicators, dashboard.latest_snapshot, predictions.top_predicted_movers]
+)
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))
 
@@ -64,3 +67,17 @@ def test_requests_compute_the_features_once_and_use_only_equi_joins(spark, data_
     plan = plan_of(answers)
     assert len([line for line in plan.splitlines() if "RowFrame, -13" in line]) == 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_selections_of_a_favourite_ticker_are_salted(spark, tmp_path):
+    requests = [(number, instant(0), "", "A", day(number % 30), day(number // 30)) for number in range(1800)]
+    bars, models = [bar(number, "A", number, 1.0) for number in range(60)], [(1, "close", 0.0, [1.0], None)]
+    data_dir = write_tables(tmp_path, price_bars=bars, dashboard_requests=requests, saved_models=models)
+    assert re.search(r"name#\d+, shelf#\d+, _salt#\d+", plan_of(dashboard.request_accuracy(spark, data_dir)))
+
+
+def test_moments_are_taken_in_the_jvm_and_combined_before_the_shuffle(spark, sample_dir):
+    plan = plan_of(grouped_moments(read_bars(spark, sample_dir), ["name"], ["open", "close"]))
+    assert "partial_covar_pop" in plan
+    assert not re.search("Python|Pandas|Arrow", plan)
