@@ -23,7 +23,7 @@ from barwright.llm.shards import stage_shards
 from barwright.llm.texts import Ragged, offsets_of, runs
 
 # A word grows into dozens of edges, so the lattice needs more tasks than a shuffle of the texts would.
-BUCKETS_PER_PARTITION = 3
+BUCKETS_PER_PARTITION = 4
 
 _TEXTS_PER_RUN = 256
 _CODED = "codes array<int>, word_buckets array<int>, word_lists array<struct<bucket: int, words: string>>"
@@ -39,7 +39,7 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20,
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = stage_shards(documents, shard_bytes, partial(_code_words, model.word_splitter(), buckets), _CODED)
     lists = shards.select(F.col("shard").alias("home"), F.inline("word_lists"))
-    answers = _segment_lists(lists.repartition(buckets, "bucket"), model, longest_word)
+    answers = _segment_lists(lists.repartitionById(buckets, "bucket"), model, longest_word)
     serialized, merged_id = model.without_normalization(), None if model.byte_ids else model.unknown_id
 
     def assemble(shard: pa.Table, answered: pa.Table) -> pa.Table:
@@ -106,8 +106,9 @@ def _segment_lists(lists: DataFrame, model: PieceModel, longest_word: int) -> Da
     asker = F.struct("home", "place", F.when(is_long, F.col("word")).alias("long_word"))
     # A long word passes through the lattice as its first character, only to keep its place in the list.
     word = F.when(is_long, F.left("word", F.lit(1))).otherwise(F.col("word"))
-    words = listed.groupBy("bucket", word.alias("word")).agg(F.collect_list(asker).alias("askers"))
-    answers = segment_words(words, model, key=["bucket", "word"]).select("bucket", "ids", F.inline("askers"))
+    # Spark groups these by sorting, which is fast only if the first key tells rows apart.
+    words = listed.groupBy(word.alias("word"), "bucket").agg(F.collect_list(asker).alias("askers"))
+    answers = segment_words(words, model, key=["word", "bucket"]).select("bucket", "ids", F.inline("askers"))
     ids = F.when(F.isnull("long_word"), F.col("ids")).otherwise(F.array())
     in_order = F.sort_array(F.collect_list(F.struct("place", ids.alias("ids"), "long_word")))
     return (
