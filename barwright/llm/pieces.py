@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of a corpus.
 
-Every distinct word of the corpus goes through the lattice once. Documents are never shuffled: each shard
+Only distinct words go through the lattice, not their every use. Documents are never shuffled: each shard
 stores its texts as codes into a word list of its own, and only these lists travel to the lattice and back, cut
 into buckets by a hash of the word.
 """
@@ -19,12 +19,15 @@ from sentencepiece import SentencePieceProcessor
 from barwright.llm.columns import constant, let, unfold, whole_text
 from barwright.llm.lattice import segment_words
 from barwright.llm.piece_model import SPACE_MARK, PieceModel, WordSplitter
-from barwright.llm.shards import stage_shards
+from barwright.llm.shards import partition_of, stage_shards
 from barwright.llm.texts import Ragged, offsets_of, runs
 
 # A word grows into dozens of edges, so the lattice needs more tasks than a shuffle of the texts would.
 BUCKETS_PER_PARTITION = 4
 
+# The shards of so many input partitions share the segmentation of a word, which bounds how many can ask for it.
+PARTITIONS_PER_COHORT = 4_096
+
 _TEXTS_PER_RUN = 256
 _CODED = "codes array<int>, word_buckets array<int>, word_lists array<struct<bucket: int, words: string>>"
 
@@ -39,6 +42,7 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20,
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = stage_shards(documents, shard_bytes, partial(_code_words, model.word_splitter(), buckets), _CODED)
     lists = shards.select(F.col("shard").alias("home"), F.inline("word_lists"))
+    lists = lists.withColumn("bucket", F.col("bucket") + buckets * _cohort(F.col("home")))
     answers = _segment_lists(lists.repartitionById(buckets, "bucket"), model, longest_word)
     serialized, merged_id = model.without_normalization(), None if model.byte_ids else model.unknown_id
 
@@ -96,11 +100,12 @@ def _code_words(splitter: WordSplitter, buckets: int, texts: pa.Array) -> dict[s
     return {"codes": codes.to_arrow(), "word_buckets": in_first_row(word_buckets), "word_lists": in_first_row(lists)}
 
 
-def _segment_lists(lists: DataFrame, model: PieceModel, longest_word: int) -> DataFrame:
-    """Answer each list with its words' ``ids`` end to end, their ``sizes``, and the ``long_words`` left with size 0.
+def _cohort(shard: Column) -> Column:
+    return (partition_of(shard) / PARTITIONS_PER_COHORT).cast("int")
 
-    A shard lists a word only once, so even the most frequent one gathers just one entry per shard.
-    """
+
+def _segment_lists(lists: DataFrame, model: PieceModel, longest_word: int) -> DataFrame:
+    """Answer each list with its words' ``ids`` end to end, their ``sizes``, and the ``long_words`` of size 0."""
     listed = lists.select("bucket", "home", F.posexplode_outer(F.split("words", " ")).alias("place", "word"))
     is_long = F.length("word") > longest_word
     asker = F.struct("home", "place", F.when(is_long, F.col("word")).alias("long_word"))

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.llm.columns import other_columns, whole_text
@@ -39,6 +40,11 @@ def stage_shards(
     return _stage_bucketed(rows.mapInArrow(cut, stored), "shard")
 
 
+def partition_of(shard: Column) -> Column:
+    """The input partition from which a shard was cut."""
+    return F.shiftright(shard, 32)
+
+
 def _gather(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:

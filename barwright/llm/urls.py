@@ -44,14 +44,14 @@ def filter_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     @F.arrow_udf("rule string, verdict string")
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         places = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
         verdicts = [longest_match(trie.value, host, path) or (None, default) for host, path in places]
         return pa.array(verdicts, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     split = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
-    return with_fields(split, judge("host", "path"))
+    return with_fields(split, decide("host", "path"))
 
 
 def build_trie(rules: Iterable[UrlRule]) -> dict:
