@@ -1,22 +1,32 @@
-"""Random forests of the next close, fitted by MLlib."""
+"""Random forests of the next close, fitted by MLlib.
+
+MLlib spreads a fit over rows only, and every task sends statistics for every open node of every tree. As the trees
+do not depend on each other, they are grown in groves, each a fit of its own. Cores that the rows leave idle then
+take other groves, and a large table is cached with the bootstrap weights of one grove rather than of all trees.
+"""
 
 import math
+import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators.sizing import task_count
 from barwright.schema import FEATURES, LABEL
+from barwright.sources.scratch import cached
+
+TREES_PER_GROVE = 10
 
-# Every task sends statistics for every open node, however few rows it has, so small tasks only add work.
-LEAST_ROWS_PER_TASK = 20_000
+# With fewer rows than this, a task takes longer to send its statistics than to gather them.
+LEAST_ROWS_PER_TASK = 500_000
 
 _VECTOR = "_forest_features"
-_PREDICTION = "_forest_prediction"
 
 
 @dataclass(frozen=True)
@@ -29,27 +39,38 @@ class ForestSettings:
     seed: int = 42
     bins: int = 255
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.depth, self.least_split_rows) < 1:
+            raise ValueError("trees, depth and least_split_rows must be at least 1")
+
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted pipeline that assembles the features and averages the trees."""
+    """A fitted pipeline that assembles the features and applies each grove."""
 
     features: tuple[str, ...]
     pipeline: PipelineModel
 
+    @property
+    def groves(self) -> list[RandomForestRegressionModel]:
+        """The separately fitted groups of trees."""
+        return self.pipeline.stages[1:]
+
     @property
     def tree_count(self) -> int:
         """The number of trees."""
-        return self.pipeline.stages[-1].getNumTrees
+        return sum(grove.getNumTrees for grove in self.groves)
 
     @property
     def importances(self) -> list[float]:
-        """Each feature's share of the decrease in squared error, averaged over the trees."""
-        return self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        """Each feature's share of the decrease in squared error, averaged over the trees that split."""
+        shares = sum(tree.featureImportances.toArray() for grove in self.groves for tree in grove.trees)
+        return (shares / (shares.sum() or 1)).tolist()
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction to rows that have all the features."""
-        return self.pipeline.transform(rows).select(*rows.columns, _PREDICTION).withColumnRenamed(_PREDICTION, name)
+        """Add the mean of all trees to rows that have all the features."""
+        total = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves)
+        return self.pipeline.transform(rows).select(*rows.columns, (total / self.tree_count).alias(name))
 
 
 def fit_forest(
@@ -59,20 +80,32 @@ def fit_forest(
     size = rows.count()
     if not size:
         return None
-    forest = RandomForestRegressor(
-        featuresCol=_VECTOR,
-        labelCol=LABEL,
-        predictionCol=_PREDICTION,
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        # MLlib limits the children rather than the node; two children of half the size imply the limit.
-        minInstancesPerNode=math.ceil(settings.least_split_rows / 2),
-        featureSubsetStrategy="all",
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=_VECTOR), forest])
     tasks = task_count(rows.sparkSession, size, LEAST_ROWS_PER_TASK)
+    side_by_side = math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / tasks)
     # Bootstrap weights follow row order, so a recomputed partition has to hold the same rows in the same order.
     ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return ForestModel(tuple(features), pipeline.fit(ordered))
+    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
+    with cached(assembler.transform(ordered).select(_VECTOR, LABEL)) as examples:
+        examples.count()
+        with ThreadPoolExecutor(side_by_side) as pool:
+            groves = list(pool.map(lambda learner: learner.fit(examples), _grove_learners(settings)))
+    return ForestModel(tuple(features), PipelineModel([assembler, *groves]))
+
+
+def _grove_learners(settings: ForestSettings) -> list[RandomForestRegressor]:
+    seeds = random.Random(settings.seed)
+    return [
+        RandomForestRegressor(
+            featuresCol=_VECTOR,
+            labelCol=LABEL,
+            predictionCol=f"_trees_from_{first}",
+            numTrees=min(TREES_PER_GROVE, settings.trees - first),
+            maxDepth=settings.depth,
+            # MLlib limits the children rather than the node; two children of half the size imply the limit.
+            minInstancesPerNode=math.ceil(settings.least_split_rows / 2),
+            featureSubsetStrategy="all",
+            maxBins=settings.bins,
+            seed=seeds.getrandbits(31),
+        )
+        for first in range(0, settings.trees, TREES_PER_GROVE)
+    ]

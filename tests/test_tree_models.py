@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from barwright.jobs.training import tune_trees
@@ -130,7 +131,7 @@ def test_at_their_default_settings_both_learners_come_close_to_the_linear_fit(sp
             assert metrics["mae"] <= metrics["rmse"]
     assert len(fit.valid_rmse) == min(fit.best_round + 50, 500)
     assert forest.tree_count == 100
-    conditions = [line for line in forest.pipeline.stages[-1].toDebugString.splitlines() if "If (" in line]
+    conditions = [line for grove in forest.groves for line in grove.toDebugString.splitlines() if "If (" in line]
     assert conditions and all(" <= " in condition for condition in conditions)
 
 
@@ -193,6 +194,23 @@ def test_a_reloaded_forest_predicts_what_training_measured(spark, sample_dir):
     assert rmse(test[LABEL] - test.linear_prediction) == pytest.approx(linear.rmse)
 
 
+def test_groves_of_unequal_size_give_the_mean_of_all_trees_before_and_after_saving(spark, curved, output):
+    forest = fit_forest(curved[0], ForestSettings(trees=21, depth=3), ["a", "b"])
+    assert [grove.getNumTrees for grove in forest.groves] == [10, 10, 1]
+    each = [tree.predict(Vectors.dense(1.5, 2)) for grove in forest.groves for tree in grove.trees]
+    assert len(set(each)) == forest.tree_count == 21
+
+    folder, row = ModelFolder(spark, output), summary_table(spark, [(1.5, 2)], "a double, b long")
+    folder.publish({"forest": forest}, {})
+    for model in (forest, folder.load("forest")):
+        assert model.predict(row).first() == (1.5, 2, pytest.approx(np.mean(each), rel=1e-12))
+
+
+def test_a_forest_needs_a_tree():
+    with pytest.raises(ValueError, match="at least 1"):
+        ForestSettings(trees=0)
+
+
 def test_price_levels_carry_the_forest(spark, sample_dir):
     ranked = training.forest_importance(spark, sample_dir, SMALL_FOREST).toPandas().set_index("feature")
     assert ranked.importance.sum() == pytest.approx(1)
