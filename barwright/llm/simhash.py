@@ -70,11 +70,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     Null ids come last. Among rows with the same id a hash of the row decides, and a repeated row stays once.
     """
     _, roots = _group(documents, shingle_words, max_distance)
-    chosen = roots.groupBy("root").agg(F.min("first_row").alias("row")).select("row")
-    rows = documents.select(_row_key(_row_hash(documents)).alias("row"), other_columns(documents).alias("carried"))
+    chosen = roots.groupBy("root").agg(_row_name(F.min("first_row"))).select("row").distinct()
+    rows = documents.select(_row_name(_row_key(_row_hash(documents))), other_columns(documents).alias("carried"))
     # Spark applies this limit before the shuffle too, so a row that is repeated very often makes no hot key.
     once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1")
-    return unfold(once.join(chosen, "row", "left_semi").select("carried"), "carried")
+    # Spark would move a semi-join below the window, and then shuffle the texts once for each of the two.
+    return unfold(once.join(chosen, "row").select("carried"), "carried")
 
 
 def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -95,6 +96,11 @@ def _row_key(row_hash: Column) -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("doc_id"), row_hash.alias("row_hash"))
 
 
+def _row_name(key: Column) -> Column:
+    """A row's key as text. A join would cast a struct that was stored, and so lose the partitioning by it."""
+    return F.concat_ws(":", key.row_hash, key.doc_id).alias("row")
+
+
 def _grid_point(fingerprint: Column, segment_bits: int) -> Column:
     """The bit count of each segment, written in the segment's own place."""
     point, segment = F.lit(0).cast("long"), (1 << segment_bits) - 1

@@ -1,6 +1,9 @@
 """Fingerprints, links and groups against comparing all pairs."""
 
 import random
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 
 import pytest
@@ -8,9 +11,11 @@ import xxhash
 
 from barwright.llm.components import connected_components
 from barwright.llm.queries import simhash_groups
+from barwright.llm.recipes import read_corpus_table
 from barwright.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from barwright.sources.scratch import summary_table
 from tests.llm.corpus import ODD_TEXTS, assert_kept, bag, documents, run_sql, with_clashing, words
+from tests.support import setting
 
 
 def fingerprint(text):
@@ -83,5 +88,14 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert bag(groups.collect()) == bag(zip(ids, [5, 5, 5, 5, 5, None, 8, 8]))
 
 
+def test_dropping_shuffles_the_texts_once_when_nothing_can_be_broadcast(spark, sample_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = drop_near_duplicates(read_corpus_table(spark, sample_dir, "documents"))
+        with redirect_stdout(StringIO()) as plan:
+            kept.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    assert sum(bool(re.search("(text|carried)#", columns)) for columns in shuffled) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
