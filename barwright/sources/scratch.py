@@ -46,9 +46,9 @@ def staging_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def stage(table: DataFrame) -> DataFrame:
-    """Write a table to a staging folder and read it back, so that later passes do not recompute it."""
-    return _write_and_read(table, staging_folder(table.sparkSession))
+def stage(table: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """Write a table to an empty staging folder and read it back, so that later passes do not recompute it."""
+    return _write_and_read(table, folder or staging_folder(table.sparkSession))
 
 
 @contextmanager
