@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barwright.llm import mixing, pieces, pii, recipes, simhash
 from barwright.llm.columns import other_columns, unfold
 from barwright.llm.piece_model import PieceModel
-from barwright.sources.scratch import stage
+from barwright.sources.scratch import stage, staging_folder, staging_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back."""
-    docs = recipes.read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back.
+
+    Once a result is stored, the stage's own tables and the result before it are freed.
+    """
+    docs, previous = recipes.read_corpus_table(spark, sf_dir, "documents"), None
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        folder = staging_folder(spark)
+        with staging_scope():
+            docs = stage(apply_stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
