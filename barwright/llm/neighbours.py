@@ -5,8 +5,9 @@ A query reads the files of its own nearest pivots, which gives its Spearman foot
 Those within a radius are then reranked exactly. There is no cap on their number: the radius is calibrated
 against brute force to reach a chosen recall.
 
-The index is split into shards of rows, each with its own inverted files, so that neither a popular pivot nor
-many copies of one vector overload a task. A task takes one shard and one block of queries.
+Rows are filed in zones by their nearest pivot, and a query visits only the zones of the pivots near it; how many
+is calibrated too. A zone is split into shards of rows, each with its own inverted files, so that neither a popular
+pivot nor many copies of one vector overload a task. A task takes one shard and one block of the zone's queries.
 """
 
 import math
@@ -16,13 +17,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from barwright.llm.columns import constant
 from barwright.llm.texts import Ragged, offsets_of
 from barwright.sources.scratch import stage
 
-_MATCHES = "query_id long, vec_id long, score double, footrule long"
+_MATCHES = "query_id long, vec_id long, score double, footrule long, probes long"
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,36 @@ class Pivots(NamedTuple):
         order = (np.argsort(-part @ self.directions[:, :width].T)[:, : self.depth].astype(np.int32) for part in parts)
         return np.concatenate(list(order))
 
+    def permutation(self) -> Column:
+        """``nearest`` of a row's ``embedding``."""
+
+        @F.arrow_udf("array<int>")
+        def nearest_pivots(embedding: pa.Array) -> pa.Array:
+            nearest = self.nearest(_matrix(embedding))
+            return Ragged(nearest.ravel(), np.arange(len(nearest) + 1) * nearest.shape[1]).to_arrow()
+
+        return nearest_pivots("embedding")
+
 
 class PermutationIndex(NamedTuple):
-    """Every usable row with its ``permutation`` of nearest pivots, stored in the shared folder."""
+    """Every usable row with its ``permutation``, stored in the shared folder, and how many start with each pivot."""
 
     rows: DataFrame
     pivots: Pivots
+    sizes: np.ndarray
     rows_per_task: int
 
+    def zones(self) -> np.ndarray:
+        """The zone of each pivot. Pivots with too few rows to fill a shard share one."""
+        return np.unique(offsets_of(self.sizes)[:-1] // self.rows_per_task, return_inverse=True)[1]
+
+
+class Reach(NamedTuple):
+    """A query visits the zones of its nearest ``probes`` pivots, and reranks the rows within a footrule ``radius``."""
+
+    probes: int
+    radius: float
+
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> PermutationIndex:
     """Index a table of ``vec_id`` and ``embedding``; other columns are ignored.
@@ -71,14 +95,9 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     directions /= np.abs(directions).max(axis=1, keepdims=True, initial=0)
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
     pivots = Pivots(directions, min(settings.depth, len(directions)))
-
-    @F.arrow_udf("array<int>")
-    def permutation(embedding: pa.Array) -> pa.Array:
-        nearest = pivots.nearest(_matrix(embedding))
-        return Ragged(nearest.ravel(), np.arange(len(nearest) + 1) * pivots.depth).to_arrow()
-
-    rows = stage(vectors.withColumn("permutation", permutation("embedding")))
-    return PermutationIndex(rows, pivots, settings.rows_per_task)
+    rows = stage(vectors.withColumn("permutation", pivots.permutation()))
+    sizes = _tally(rows, F.col("permutation")[0], len(directions))
+    return PermutationIndex(rows, pivots, sizes, settings.rows_per_task)
 
 
 def search(
@@ -88,18 +107,22 @@ def search(
 
     Queries are rows like those of the index. A row with the query's own id is never returned, ties go to the
     smaller ``vec_id``, and a query gets all rows if there are fewer than ``k``. Rows that share an id count as one,
-    with their best score. The radius is that which finds the share ``recall`` of the true neighbours of up to
-    ``calibration_queries`` queries.
+    with their best score. The reach is calibrated for ``recall`` on up to ``calibration_queries`` of the queries.
     """
     sample = _usable(queries).orderBy(F.xxhash64("vec_id", "embedding")).limit(calibration_queries)
-    true_neighbours = _nearest(index, stage(sample), k, radius=math.inf)
-    radius = true_neighbours.agg(F.percentile("footrule", recall)).first()[0]
-    return _nearest(index, _usable(queries), k, radius or 0).drop("footrule")
+    return _nearest(index, queries, k, calibrate(index, sample, k, recall)).drop("footrule", "probes")
+
+
+def calibrate(index: PermutationIndex, queries: DataFrame, k: int = 20, recall: float = 0.97) -> Reach:
+    """The reach that finds the share ``recall`` of these queries' true neighbours. Each limit loses half the rest."""
+    needed = (F.percentile(limit, (1 + recall) / 2) for limit in ("probes", "footrule"))
+    probes, radius = _nearest(index, queries, k, _everywhere(index)).agg(*needed).first()
+    return Reach(math.ceil(probes or 0), radius or 0)
 
 
 def exact_search(index: PermutationIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     """As ``search``, but by brute force: every row is a candidate."""
-    return _nearest(index, _usable(queries), k, radius=math.inf).drop("footrule")
+    return _nearest(index, queries, k, _everywhere(index)).drop("footrule", "probes")
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -126,40 +149,66 @@ class _InvertedFiles:
         return self._depth * (self._depth + 1) - 2 * overlap.astype(np.int64)
 
 
-def _nearest(index: PermutationIndex, queries: DataFrame, k: int, radius: float) -> DataFrame:
-    shards, blocks = (max(1, math.ceil(table.count() / index.rows_per_task)) for table in (index.rows, queries))
-    blocks = max(blocks, queries.sparkSession.sparkContext.defaultParallelism // shards)
-    rows = index.rows.withColumns({"shard": _dealt(shards), "block": _each_of(blocks)})
-    asked = queries.withColumns({"shard": _each_of(shards), "block": _dealt(blocks)})
-    # Tiles are small to read and slow to search, so Spark must not merge them by their size.
-    rows, asked = (table.repartition(shards * blocks, "shard", "block") for table in (rows, asked))
-    tiles = rows.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    matches = tiles.applyInArrow(_tile_search(index.pivots, k, radius), _MATCHES)
+def _everywhere(index: PermutationIndex) -> Reach:
+    return Reach(len(index.sizes), math.inf)
+
+
+def _nearest(index: PermutationIndex, queries: DataFrame, k: int, reach: Reach) -> DataFrame:
+    # One more pivot than k is sure to lead to k rows beside the query's own.
+    rows, asked = _tiles(index, _visits(index, _usable(queries), max(reach.probes, k + 1)))
+    matches = rows.cogroup(asked).applyInArrow(_tile_search(index.pivots, k, reach.radius), _MATCHES)
 
     once = matches.repartition("query_id").groupBy("query_id", "vec_id")
-    once = once.agg(F.max("score").alias("score"), F.min("footrule").alias("footrule"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score", "footrule").where(F.col("rank") <= k)
+    once = once.agg(F.max("score").alias("score"), F.min("footrule").alias("footrule"), F.min("probes").alias("probes"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    return once.select("query_id", rank, "vec_id", "score", "footrule", "probes").where(F.col("rank") <= k)
+
+
+def _visits(index: PermutationIndex, queries: DataFrame, probes: int) -> DataFrame:
+    """Each query once for every ``zone`` of its nearest pivots, counting only pivots that have rows."""
+    filled = index.sizes > 0
+    probed = Pivots(index.pivots.directions[filled], probes).permutation()
+    zones = F.array_distinct(F.transform(probed, lambda pivot: _at(index.zones()[filled], pivot)))
+    return stage(queries.withColumn("zone", zones)).withColumn("zone", F.explode("zone"))
+
+
+def _tiles(index: PermutationIndex, visits: DataFrame) -> list[GroupedData]:
+    """The rows and the visiting queries, grouped so that each shard of a zone meets each block of its queries."""
+    zones, zone, tile = index.zones(), F.col("zone"), ("zone", "shard", "block")
+    shards = np.ceil(np.bincount(zones, index.sizes) / index.rows_per_task).astype(int)
+    visitors = _tally(visits, zone, len(shards))
+    cores_per_shard = visits.sparkSession.sparkContext.defaultParallelism // max(shards.sum(), 1)
+    blocks = np.maximum(-(-visitors // index.rows_per_task), np.minimum(visitors, cores_per_shard))
+
+    rows = index.rows.withColumn("zone", _at(zones, F.col("permutation")[0])).where(_at(blocks, zone) > 0)
+    rows = rows.withColumns({"shard": _dealt(_at(shards, zone)), "block": _each_of(_at(blocks, zone))})
+    asked = visits.withColumns({"shard": _each_of(_at(shards, zone)), "block": _dealt(_at(blocks, zone))})
+    # Tiles are small to read and slow to search, so Spark must not merge them by their size.
+    return [table.repartition(max(1, int(shards @ blocks)), *tile).groupBy(*tile) for table in (rows, asked)]
 
 
 def _tile_search(pivots: Pivots, k: int, radius: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+        none = np.zeros(0, np.int64)
+        found = [(none, none, np.zeros(0), none, none)]
         if len(shard) and len(block):
             ids, vectors, asked = shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), _matrix(block["embedding"])
             permutations = Ragged.of(shard["permutation"]).items.to_numpy().reshape(len(ids), -1)
             files, width = _InvertedFiles(permutations, len(pivots.directions)), min(vectors.shape[1], asked.shape[1])
             # So many rows are sure to hold k ids other than the query's own, if the shard has them at all.
             least = min(k + 1 + len(ids) - len(np.unique(ids)), len(ids))
-            for query_id, query, own in zip(block["vec_id"].to_numpy(), asked, pivots.nearest(asked), strict=True):
-                footrule = files.footrule(own)
+            orders = pivots._replace(depth=len(pivots.directions)).nearest(asked)
+            for query_id, query, order in zip(block["vec_id"].to_numpy(), asked, orders, strict=True):
+                footrule = files.footrule(order[: pivots.depth])
                 reach = max(radius, np.partition(footrule, least - 1)[least - 1])
                 near = np.flatnonzero((footrule <= reach) & (ids != query_id))
                 scores = (vectors[near, :width] * query[:width]).sum(axis=1)
                 best = _best(scores, ids[near], k, least)
-                found.append((np.full(len(best), query_id), ids[near[best]], scores[best], footrule[near[best]]))
+                rows = near[best]
+                probes = np.argsort(order)[permutations[rows, 0]] + 1
+                found.append((np.full(len(best), query_id), ids[rows], scores[best], footrule[rows], probes))
         columns = [np.concatenate(column) for column in zip(*found, strict=True)]
-        return pa.table(columns, names=["query_id", "vec_id", "score", "footrule"])
+        return pa.table(columns, names=["query_id", "vec_id", "score", "footrule", "probes"])
 
     return search_tile
 
@@ -177,12 +226,22 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
+def _tally(table: DataFrame, number: Column, size: int) -> np.ndarray:
+    """How many rows have each number below ``size``."""
+    counts = dict(table.groupBy(number).count().collect())
+    return np.array([counts.get(value, 0) for value in range(size)], np.int64)
+
+
+def _at(values: np.ndarray, place: Column) -> Column:
+    return constant(values.tolist(), "array<int>")[place]
+
+
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), parts).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
