@@ -26,6 +26,9 @@ TREES_PER_GROVE = 10
 # With fewer rows than this, a task takes longer to send its statistics than to gather them.
 LEAST_ROWS_PER_TASK = 500_000
 
+# What MLlib lets a task of one fit hold in node statistics. Groves that grow side by side share it.
+STATISTICS_MB = 256
+
 _VECTOR = "_forest_features"
 
 
@@ -81,18 +84,20 @@ def fit_forest(
     if not size:
         return None
     tasks = task_count(rows.sparkSession, size, LEAST_ROWS_PER_TASK)
-    side_by_side = math.ceil(2 * rows.sparkSession.sparkContext.defaultParallelism / tasks)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    side_by_side = math.ceil(min(2 * cores / tasks, settings.trees / TREES_PER_GROVE))
+    learners = _grove_learners(settings, math.ceil(STATISTICS_MB / side_by_side))
     # Bootstrap weights follow row order, so a recomputed partition has to hold the same rows in the same order.
     ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
     with cached(assembler.transform(ordered).select(_VECTOR, LABEL)) as examples:
         examples.count()
         with ThreadPoolExecutor(side_by_side) as pool:
-            groves = list(pool.map(lambda learner: learner.fit(examples), _grove_learners(settings)))
+            groves = list(pool.map(lambda learner: learner.fit(examples), learners))
     return ForestModel(tuple(features), PipelineModel([assembler, *groves]))
 
 
-def _grove_learners(settings: ForestSettings) -> list[RandomForestRegressor]:
+def _grove_learners(settings: ForestSettings, statistics_mb: int) -> list[RandomForestRegressor]:
     seeds = random.Random(settings.seed)
     return [
         RandomForestRegressor(
@@ -105,6 +110,7 @@ def _grove_learners(settings: ForestSettings) -> list[RandomForestRegressor]:
             minInstancesPerNode=math.ceil(settings.least_split_rows / 2),
             featureSubsetStrategy="all",
             maxBins=settings.bins,
+            maxMemoryInMB=statistics_mb,
             seed=seeds.getrandbits(31),
         )
         for first in range(0, settings.trees, TREES_PER_GROVE)
