@@ -22,8 +22,8 @@ class DomainClassifier:
     log_priors: Sequence[float]
     log_likelihoods: Sequence[Sequence[float]]
 
-    def posteriors(self, text: Column) -> Column:
-        """An array of the probability of each domain. A text without words gets the priors.
+    def posteriors(self, words: Column) -> Column:
+        """The probability of each domain, given the array of a text's words. An empty one gets the priors.
 
         Words are far from independent, so the evidence of n of them counts as that of the square root of n.
         That keeps the memberships of short and mixed texts soft.
@@ -37,7 +37,7 @@ class DomainClassifier:
             evidence = [_total(constant(weights, "array<double>"), buckets) for weights in self.log_likelihoods]
             return F.array(*(prior + found / damping for prior, found in zip(self.log_priors, evidence, strict=True)))
 
-        return let(let(F.transform(words_of(text), lambda word: _bucket(word, size)), log_odds), _softmax)
+        return let(let(F.transform(words, lambda word: _bucket(word, size)), log_odds), _softmax)
 
 
 def fit_domain_classifier(

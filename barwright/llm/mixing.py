@@ -3,6 +3,8 @@
 A document belongs wholly to its source, and to each domain with the probability that a classifier gives it. Drawn
 at a rate, it adds rate x tokens x membership to the expected token total of each of these groups. Projected
 gradient descent finds the non-negative rates that minimise the squared gaps between those totals and their targets.
+
+Texts are read once, by ``classify``. Any number of mixes can then be fitted to the table that it stores.
 """
 
 import math
@@ -13,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.columns import WORD, constant, let, uniform, whole_text
+from barwright.llm.columns import constant, let, spare_name, uniform, whole_text, words_of
 from barwright.llm.domains import DomainClassifier
 from barwright.sources.scratch import StagingSlot, stage
 
@@ -41,6 +43,13 @@ class MixSettings:
     seed: int = 0
 
 
+class Classified(NamedTuple):
+    """Documents in the shared folder, and the domains that their ``posteriors`` stand for."""
+
+    documents: DataFrame
+    domains: Sequence[str]
+
+
 class GroupTotal(NamedTuple):
     """The tokens of a domain or source: in the input, asked for, and expected in the mix."""
 
@@ -58,26 +67,40 @@ class Mix(NamedTuple):
     totals: list[GroupTotal]
 
 
-def flattened_source_weights(documents: DataFrame, exponent: float = 0.5, sources: int = 64) -> dict[str | None, float]:
-    """Weights that lift small sources: each one's bytes of text to the power ``exponent``.
+def classify(documents: DataFrame, classifier: DomainClassifier, keep_text: bool = True) -> Classified:
+    """Store the documents with ``n_tokens`` (words), their domain ``posteriors`` and a ``text_hash``.
+
+    A mix needs nothing else of a text. Where only the rates are wanted, turn ``keep_text`` off, and no copy of the
+    corpus is written.
+    """
+    words = spare_name(documents, "words")
+    measures = {
+        "n_tokens": F.size(words).cast("long"),
+        "posteriors": F.transform(classifier.posteriors(F.col(words)), lambda share: F.round(share, MEMBERSHIP_DIGITS)),
+        "text_hash": F.xxhash64("text"),
+    }
+    measured = documents.withColumn(words, words_of(whole_text())).withColumns(measures).drop(words)
+    return Classified(stage(measured if keep_text else measured.drop("text")), classifier.domains)
+
+
+def flattened_source_weights(corpus: Classified, exponent: float = 0.5, sources: int = 64) -> dict[str | None, float]:
+    """Weights that lift small sources: each one's tokens to the power ``exponent``.
 
     The largest ``sources`` get their own weight. All the others, and rows without a source, are one group ``None``.
     """
-    sizes = documents.groupBy("source").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"))
-    weights = stage(sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight")))
+    weights = stage(corpus.documents.groupBy("source").agg(F.pow(F.sum("n_tokens"), exponent).alias("weight")))
     named = dict(weights.dropna().orderBy(F.desc("weight"), "source").limit(sources).collect())
     rest = weights.where(~F.col("source").isin(list(named)).eqNullSafe(True)).agg(F.sum("weight")).first()[0]
     return named | ({None: rest} if rest else {})
 
 
 def mix(
-    documents: DataFrame,
-    classifier: DomainClassifier,
+    corpus: Classified,
     domain_weights: Mapping[str, float],
     source_weights: Mapping[str | None, float] | None = None,
     settings: MixSettings = MixSettings(),
 ) -> Mix:
-    """Add ``n_tokens`` (words), the domain ``posteriors``, the fitted ``rate``, and ``n_copies`` drawn at that rate.
+    """Add each document's fitted ``rate``, and the ``n_copies`` drawn at that rate.
 
     Weights are relative. Those of groups without tokens are ignored, and a group without a weight has the target
     0; sources that are null or not named form the group ``None``. If no weight of a kind is left, that kind is
@@ -87,26 +110,22 @@ def mix(
     source_weights = source_weights or {}
     if len(source_weights) > MAX_SOURCES or min([0, *domain_weights.values(), *source_weights.values()]) < 0:
         raise ValueError(f"Weights cannot be negative, and at most {MAX_SOURCES} sources can have one")
-    posteriors = F.transform(classifier.posteriors(whole_text()), lambda share: F.round(share, MEMBERSHIP_DIGITS))
-    tokens = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    scored = stage(documents.withColumns({"n_tokens": tokens, "posteriors": posteriors}))
-
-    sources = [name for name in source_weights if name is not None]
-    groups = [("domain", name, domain_weights.get(name, 0.0)) for name in classifier.domains]
+    documents, sources = corpus.documents, [name for name in source_weights if name is not None]
+    groups = [("domain", name, domain_weights.get(name, 0.0)) for name in corpus.domains]
     memberships = F.col("posteriors")
     if source_weights:
         groups += [("source", name, source_weights.get(name, 0.0)) for name in (None, *sources)]
         memberships = F.concat(memberships, _source_memberships(sources))
 
     with StagingSlot() as cells:
-        cells.put(scored.groupBy(memberships.alias("memberships")).agg(F.sum("n_tokens").alias("tokens")))
+        cells.put(documents.groupBy(memberships.alias("memberships")).agg(F.sum("n_tokens").alias("tokens")))
         cores = documents.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(cells.table.count() / CELLS_PER_TASK))
         steps, totals = _fit(cells.table.coalesce(tasks), groups, settings)
 
     rate = F.when(F.col("n_tokens") > 0, let(memberships, lambda own: _rate(own, steps, settings))).otherwise(0.0)
-    copies = F.floor(F.col("rate") + uniform(settings.seed, F.lit("copies"), "doc_id", "text"))
-    return Mix(scored.withColumn("rate", rate).withColumn("n_copies", copies), totals)
+    copies = F.floor(F.col("rate") + uniform(settings.seed, F.lit("copies"), "doc_id", "text_hash"))
+    return Mix(documents.withColumn("rate", rate).withColumn("n_copies", copies), totals)
 
 
 def draw_copies(rated: DataFrame) -> DataFrame:

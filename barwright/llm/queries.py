@@ -86,7 +86,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain memberships, and how often the mix to the target weights draws it."""
     documents, labels = (read_corpus_table(spark, data_dir, table) for table in ("documents", "labels"))
-    mixed = recipes.balanced_mix(documents.select("doc_id", "text", "lang", "source"), labels)
+    mixed = recipes.balanced_mix(documents.select("doc_id", "text", "lang", "source"), labels, keep_text=False)
     domains = constant([total.name for total in mixed.totals if total.kind == "domain"], "array<string>")
     memberships = F.arrays_zip(domains.alias("domain"), F.col("posteriors").alias("share"))
     return mixed.documents.select("doc_id", "source", "n_tokens", memberships.alias("domains"), "rate", "n_copies")

@@ -54,7 +54,7 @@ def corpus_detector(documents: DataFrame) -> pii.Detector:
         return pii.fit_detector(planted_examples(documents))
 
 
-def balanced_mix(documents: DataFrame, labels: DataFrame) -> mixing.Mix:
+def balanced_mix(documents: DataFrame, labels: DataFrame, keep_text: bool = True) -> mixing.Mix:
     """Mix to ``DOMAIN_WEIGHTS`` and to flattened source weights, with domains learned from ``labels.quality``."""
     rated = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DOMAIN_LABELS)
@@ -63,4 +63,5 @@ def balanced_mix(documents: DataFrame, labels: DataFrame) -> mixing.Mix:
         labelled = documents.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
         classifier = fit_domain_classifier(stage(labelled.select("doc_id", "text", domain.alias("domain"))))
     weights = {name: DOMAIN_WEIGHTS.get(name, OTHER_LANGUAGE_WEIGHT) for name in classifier.domains}
-    return mixing.mix(documents, classifier, weights, mixing.flattened_source_weights(documents))
+    corpus = mixing.classify(documents, classifier, keep_text)
+    return mixing.mix(corpus, weights, mixing.flattened_source_weights(corpus))

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 
 from barwright.llm.domains import fit_domain_classifier
-from barwright.llm.mixing import MixSettings, draw_copies, flattened_source_weights, mix
+from barwright.llm.mixing import MixSettings, classify, draw_copies, flattened_source_weights, mix
 from barwright.llm.queries import source_mix
 from barwright.llm.recipes import DOMAIN_WEIGHTS
 from barwright.sources.scratch import summary_table
-from tests.llm.corpus import ODD_TEXTS, assert_kept, with_clashing, words
+from tests.llm.corpus import ODD_TEXTS, assert_kept, bag, with_clashing, words
 
 TOPICS = {"cooking": ["salt", "oven", "flour", "boil"], "sailing": ["mast", "keel", "wind", "knot"]}
 
@@ -37,7 +37,7 @@ def corpus(spark):
 
 def test_soft_domains_and_sources_meet_their_targets_together(corpus, classifier):
     domains, sources = {"cooking": 2, "sailing": 3, "absent": 5}, {"web": 1, "books": 1}
-    mixed = mix(corpus, classifier, domains, sources, MixSettings(size=1.5))
+    mixed = mix(classify(corpus, classifier), domains, sources, MixSettings(size=1.5))
     rated = mixed.documents.toPandas()
     memberships, budget = np.stack(rated.posteriors), 1.5 * rated.n_tokens.sum()
     assert ((memberships > 0.1) & (memberships < 0.9)).any()
@@ -53,7 +53,7 @@ def test_soft_domains_and_sources_meet_their_targets_together(corpus, classifier
 
 def test_an_unreachable_target_gives_the_closest_mix_within_the_rate_limit(corpus, classifier):
     settings = MixSettings(max_rate=1.5, tolerance=1e-4)
-    rated = mix(corpus, classifier, {"cooking": 1, "sailing": 9}, settings=settings).documents.toPandas()
+    rated = mix(classify(corpus, classifier), {"cooking": 1, "sailing": 9}, settings=settings).documents.toPandas()
     tokens = rated.n_tokens.to_numpy()
     shares, targets, rates = np.stack(rated.posteriors), np.array([0.1, 0.9]) * tokens.sum(), np.ones(len(tokens))
     for _ in range(2_000):
@@ -64,26 +64,34 @@ def test_an_unreachable_target_gives_the_closest_mix_within_the_rate_limit(corpu
 
 def test_odd_rows_and_clashing_columns(spark, classifier):
     rows = [(None, text, None) for text in ODD_TEXTS] + [(1, "mast " * 100_000, "web")] * 2
-    table = with_clashing(table_of(spark, rows), "memberships", "tokens", "rate")
-    rated = mix(table, classifier, {}, flattened_source_weights(table)).documents.collect()
+    table = classify(with_clashing(table_of(spark, rows), "memberships", "tokens", "words", "rate"), classifier)
+    rated = mix(table, {}, flattened_source_weights(table)).documents.collect()
     assert Counter(row[:3] for row in rated) == Counter(rows)
     assert all(row.n_tokens == len(words(row.text)) and (row.rate > 0) == (row.n_tokens > 0) for row in rated)
     assert all(row.posteriors == [0.5, 0.5] for row in rated if not row.n_tokens)
-    assert_kept(rated, "memberships", "tokens")
+    assert_kept(rated, "memberships", "tokens", "words")
+
+
+def test_the_same_copies_are_drawn_without_the_texts_and_in_any_layout(corpus, classifier):
+    whole, lean = classify(corpus, classifier), classify(corpus.repartition(5), classifier, keep_text=False)
+    assert "text" not in lean.documents.columns
+    mixes = (mix(table, {"cooking": 1, "sailing": 1}).documents for table in (whole, lean))
+    with_texts, without = (bag(rated.select("doc_id", "n_copies").collect()) for rated in mixes)
+    assert with_texts == without
 
 
 def test_without_labels_or_weights_every_document_is_drawn_once(spark, corpus):
-    unlearned = fit_domain_classifier(table_of(spark, []).withColumnRenamed("source", "domain"))
-    assert mix(corpus, unlearned, {"cooking": 1}).documents.select("n_copies").distinct().collect() == [(1,)]
+    unlearned = classify(corpus, fit_domain_classifier(table_of(spark, []).withColumnRenamed("source", "domain")))
+    assert mix(unlearned, {"cooking": 1}).documents.select("n_copies").distinct().collect() == [(1,)]
 
 
 def test_an_empty_table_stays_empty(spark, classifier):
-    assert mix(table_of(spark, []), classifier, {"cooking": 1}, {"web": 1}).documents.collect() == []
+    assert mix(classify(table_of(spark, []), classifier), {"cooking": 1}, {"web": 1}).documents.collect() == []
 
 
-def test_sources_beyond_the_largest_share_one_weight(spark):
-    table = table_of(spark, [(0, "x" * 100, "a"), (1, "x" * 16, "b"), (2, "x" * 9, None), (3, None, "c")])
-    assert flattened_source_weights(table, sources=1) == {"a": 10, None: 7}
+def test_sources_beyond_the_largest_share_one_weight(spark, classifier):
+    table = table_of(spark, [(0, "x " * 100, "a"), (1, "x " * 16, "b"), (2, "x " * 9, None), (3, None, "c")])
+    assert flattened_source_weights(classify(table, classifier), sources=1) == {"a": 10, None: 7}
 
 
 def test_the_sample_corpus_is_mixed_to_the_production_weights(spark, sample_dir):
