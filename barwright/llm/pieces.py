@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from barwright.llm.columns import constant, let, unfold, whole_text
 from barwright.llm.lattice import segment_words
 from barwright.llm.piece_model import SPACE_MARK, PieceModel, WordSplitter
-from barwright.llm.shards import partition_of, stage_shards
+from barwright.llm.shards import partition_of, release_memory, stage_shards
 from barwright.llm.texts import Ragged, offsets_of, runs
 
 # A word grows into dozens of edges, so the lattice needs more tasks than a shuffle of the texts would.
@@ -50,6 +50,7 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20,
         sent_order = np.argsort(Ragged.of(shard["word_buckets"]).items, kind="stable")
         ids = _word_ids(answered.sort_by("bucket"), serialized).take(np.argsort(sent_order))
         spelled = [_spell(Ragged.of(part["codes"]), ids, merged_id) for part in shard.to_batches(_TEXTS_PER_RUN)]
+        release_memory()
         return pa.table({"carried": shard["carried"], "piece_ids": pa.chunked_array(spelled)})
 
     schema = StructType([shards.schema["carried"], *StructType.fromDDL("piece_ids array<int>")])
@@ -82,15 +83,14 @@ def encode_checked(documents: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "round_trip": round_trip})
 
 
-def _code_words(splitter: WordSplitter, buckets: int, texts: pa.Array) -> dict[str, pa.Array]:
+def _code_words(splitter: WordSplitter, buckets: int, texts: pa.ChunkedArray) -> dict[str, pa.Array]:
     """Each text's word codes. The shard's first row also has each code's bucket, and each bucket's words by code."""
-    parts = [splitter.split(texts[run]) for run in runs(texts)]
-    coded = pc.dictionary_encode(pa.chunked_array([part.items for part in parts])).combine_chunks()
-    codes = Ragged(coded.indices, offsets_of(np.concatenate([part.sizes() for part in parts])))
-    spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    codes, vocabulary = _number_words(splitter, texts)
+    release_memory()
+    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_buckets = (np.fromiter(map(zlib.crc32, spellings), np.int64) % buckets).astype(np.int32)
     filled, sizes = np.unique(word_buckets, return_counts=True)
-    words = Ragged(coded.dictionary.take(np.argsort(word_buckets, kind="stable")), offsets_of(sizes))
+    words = Ragged(vocabulary.take(np.argsort(word_buckets, kind="stable")), offsets_of(sizes))
     # Normalised text has no plain space, and one string takes half the room of an array of them.
     lists = pa.StructArray.from_arrays([pa.array(filled), pc.binary_join(words.to_arrow(), " ")], ["bucket", "words"])
 
@@ -100,6 +100,12 @@ def _code_words(splitter: WordSplitter, buckets: int, texts: pa.Array) -> dict[s
     return {"codes": codes.to_arrow(), "word_buckets": in_first_row(word_buckets), "word_lists": in_first_row(lists)}
 
 
+def _number_words(splitter: WordSplitter, texts: pa.ChunkedArray) -> tuple[Ragged, pa.Array]:
+    parts = [splitter.split(texts[run]) for run in runs(texts)]
+    coded = pc.dictionary_encode(pa.chunked_array([part.items for part in parts])).combine_chunks()
+    return Ragged(coded.indices, offsets_of(np.concatenate([part.sizes() for part in parts]))), coded.dictionary
+
+
 def _cohort(shard: Column) -> Column:
     return (partition_of(shard) / PARTITIONS_PER_COHORT).cast("int")
 

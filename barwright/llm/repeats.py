@@ -62,7 +62,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, shard_bytes: int = 6
     return unfold(_deliver(repeats, texts, search.cut, result), "carried")
 
 
-def _with_sizes(texts: pa.Array) -> dict[str, pa.Array]:
+def _with_sizes(texts: pa.ChunkedArray) -> dict[str, pa.ChunkedArray]:
     return {"text": texts, "size": pc.binary_length(texts)}
 
 

@@ -20,7 +20,7 @@ from barwright.sources.scratch import staging_folder
 
 
 def stage_shards(
-    documents: DataFrame, shard_bytes: int, prepare: Callable[[pa.Array], Mapping[str, ArrayLike]], schema: str
+    documents: DataFrame, shard_bytes: int, prepare: Callable[[pa.ChunkedArray], Mapping[str, ArrayLike]], schema: str
 ) -> DataFrame:
     """Cut documents into shards and store them in the shared folder, bucketed by shard.
 
@@ -31,11 +31,14 @@ def stage_shards(
     rows = documents.select(other_columns(documents, "text").alias("carried"), whole_text().alias("text"))
     stored = StructType([rows.schema["carried"], *StructType.fromDDL(f"shard long, slot long, {schema}")])
 
+    def as_stored(number: int, shard: pa.Table) -> pa.Table:
+        place = {"shard": np.full(len(shard), number), "slot": np.arange(len(shard))}
+        return pa.table({"carried": shard["carried"], **place, **prepare(shard["text"])})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, shard in enumerate(_gather(batches, shard_bytes), TaskContext.get().partitionId() << 32):
-            place = {"shard": np.full(len(shard), number), "slot": np.arange(len(shard))}
-            prepared = prepare(shard["text"].combine_chunks())
-            yield from pa.table({"carried": shard["carried"], **place, **prepared}).to_batches()
+            yield from as_stored(number, shard).to_batches()
+            release_memory()
 
     return _stage_bucketed(rows.mapInArrow(cut, stored), "shard")
 
@@ -45,6 +48,12 @@ def partition_of(shard: Column) -> Column:
     return F.shiftright(shard, 32)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses workers, and each would stay as large as it ever was."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _gather(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
