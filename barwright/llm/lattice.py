@@ -6,8 +6,6 @@ piece may follow another only if merging their characters gives just these two p
 through a word passes that test at every step, and it is the BPE segmentation.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +16,14 @@ from barwright.sources.scratch import summary_table
 _PATH = "struct<score: float, ids: array<int>, tail: array<float>>"
 
 
-def segment_words(words: DataFrame, model: PieceModel, key: Sequence[str] = ("word",)) -> DataFrame:
-    """Add the piece ``ids`` of each normalised, non-empty ``word`` to a table with one row per ``key``.
+def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the piece ``ids`` of each normalised, non-empty ``word`` to a table of distinct rows.
 
-    The key includes ``word``. If the table is partitioned by a part of it, nothing is shuffled. A character that
-    is no piece becomes its UTF-8 bytes, or the unknown piece in a model without byte fallback. Of two equally
-    good paths, the one with the longer last piece wins.
+    If the table is partitioned by one of its columns, nothing is shuffled. A character that is no piece becomes
+    its UTF-8 bytes, or the unknown piece in a model without byte fallback. Of two equally good paths, the one with
+    the longer last piece wins.
     """
-    carried = words.drop(*key).columns
-    # The first character has exactly one edge, which alone carries the word's other columns.
-    once = (F.when(F.col("edge.stop") == 1, F.col(column)).alias(column) for column in carried)
-    edges = _edges(words, model).select(*key, "edge", *once)
-    gathered = (F.first(column, ignorenulls=True).alias(column) for column in carried)
-    lattices = edges.groupBy(*key).agg(F.collect_list("edge").alias("edges"), *gathered)
+    lattices = _edges(words, model).groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
     return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
 
 

@@ -29,7 +29,12 @@ BUCKETS_PER_PARTITION = 4
 PARTITIONS_PER_COHORT = 4_096
 
 _TEXTS_PER_RUN = 256
-_CODED = "codes array<int>, word_buckets array<int>, word_lists array<struct<bucket: int, words: string>>"
+_STAYS_HOME = -1
+_CODED = (
+    "codes array<int>, word_buckets array<int>, long_words array<string>, "
+    "word_lists array<struct<bucket: int, words: string>>"
+)
+_ANSWERS = "home long, bucket int, ids array<int>, sizes array<int>"
 
 
 def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20, longest_word: int = 256) -> DataFrame:
@@ -40,21 +45,21 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20,
     ``sentencepiece`` package in its own shard. The ids are the same either way.
     """
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = stage_shards(documents, shard_bytes, partial(_code_words, model.word_splitter(), buckets), _CODED)
+    code_words = partial(_code_words, model.word_splitter(), buckets, longest_word)
+    shards = stage_shards(documents, shard_bytes, code_words, _CODED)
     lists = shards.select(F.col("shard").alias("home"), F.inline("word_lists"))
-    lists = lists.withColumn("bucket", F.col("bucket") + buckets * _cohort(F.col("home")))
-    answers = _segment_lists(lists.repartitionById(buckets, "bucket"), model, longest_word)
+    answers = _segment_lists(lists.repartitionById(buckets, "bucket"), model)
     serialized, merged_id = model.without_normalization(), None if model.byte_ids else model.unknown_id
 
     def assemble(shard: pa.Table, answered: pa.Table) -> pa.Table:
         sent_order = np.argsort(Ragged.of(shard["word_buckets"]).items, kind="stable")
-        ids = _word_ids(answered.sort_by("bucket"), serialized).take(np.argsort(sent_order))
+        ids = _word_ids(shard, answered.sort_by("bucket"), serialized).take(np.argsort(sent_order))
         spelled = [_spell(Ragged.of(part["codes"]), ids, merged_id) for part in shard.to_batches(_TEXTS_PER_RUN)]
         release_memory()
         return pa.table({"carried": shard["carried"], "piece_ids": pa.chunked_array(spelled)})
 
     schema = StructType([shards.schema["carried"], *StructType.fromDDL("piece_ids array<int>")])
-    texts = shards.select("shard", "carried", "codes", "word_buckets").groupBy("shard")
+    texts = shards.select("shard", "carried", "codes", "word_buckets", "long_words").groupBy("shard")
     return unfold(texts.cogroup(answers.groupBy("home")).applyInArrow(assemble, schema), "carried")
 
 
@@ -83,21 +88,24 @@ def encode_checked(documents: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "round_trip": round_trip})
 
 
-def _code_words(splitter: WordSplitter, buckets: int, texts: pa.ChunkedArray) -> dict[str, pa.Array]:
+def _code_words(splitter: WordSplitter, buckets: int, longest_word: int, texts: pa.ChunkedArray) -> dict[str, pa.Array]:
     """Each text's word codes. The shard's first row also has each code's bucket, and each bucket's words by code."""
     codes, vocabulary = _number_words(splitter, texts)
     release_memory()
     spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_buckets = (np.fromiter(map(zlib.crc32, spellings), np.int64) % buckets).astype(np.int32)
-    filled, sizes = np.unique(word_buckets, return_counts=True)
-    words = Ragged(vocabulary.take(np.argsort(word_buckets, kind="stable")), offsets_of(sizes))
+    is_long = pc.utf8_length(vocabulary).to_numpy() > longest_word
+    hashes = np.fromiter(map(zlib.crc32, spellings), np.int64)
+    word_buckets = np.where(is_long, _STAYS_HOME, hashes % buckets).astype(np.int32)
+    filled, sizes = np.unique(word_buckets[~is_long], return_counts=True)
+    words = Ragged(vocabulary.take(np.argsort(word_buckets, kind="stable")[is_long.sum() :]), offsets_of(sizes))
     # Normalised text has no plain space, and one string takes half the room of an array of them.
     lists = pa.StructArray.from_arrays([pa.array(filled), pc.binary_join(words.to_arrow(), " ")], ["bucket", "words"])
 
     def in_first_row(items: pa.Array | np.ndarray) -> pa.Array:
         return Ragged(items, np.append(0, np.full(len(texts), len(items)))).to_arrow()
 
-    return {"codes": codes.to_arrow(), "word_buckets": in_first_row(word_buckets), "word_lists": in_first_row(lists)}
+    shared = {"word_buckets": word_buckets, "long_words": vocabulary.filter(is_long), "word_lists": lists}
+    return {"codes": codes.to_arrow()} | {name: in_first_row(items) for name, items in shared.items()}
 
 
 def _number_words(splitter: WordSplitter, texts: pa.ChunkedArray) -> tuple[Ragged, pa.Array]:
@@ -106,45 +114,34 @@ def _number_words(splitter: WordSplitter, texts: pa.ChunkedArray) -> tuple[Ragge
     return Ragged(coded.indices, offsets_of(np.concatenate([part.sizes() for part in parts]))), coded.dictionary
 
 
-def _cohort(shard: Column) -> Column:
-    return (partition_of(shard) / PARTITIONS_PER_COHORT).cast("int")
-
-
-def _segment_lists(lists: DataFrame, model: PieceModel, longest_word: int) -> DataFrame:
-    """Answer each list with its words' ``ids`` end to end, their ``sizes``, and the ``long_words`` of size 0."""
-    listed = lists.select("bucket", "home", F.posexplode_outer(F.split("words", " ")).alias("place", "word"))
-    is_long = F.length("word") > longest_word
-    asker = F.struct("home", "place", F.when(is_long, F.col("word")).alias("long_word"))
-    # A long word passes through the lattice as its first character, only to keep its place in the list.
-    word = F.when(is_long, F.left("word", F.lit(1))).otherwise(F.col("word"))
-    # Spark groups these by sorting, which is fast only if the first key tells rows apart.
-    words = listed.groupBy(word.alias("word"), "bucket").agg(F.collect_list(asker).alias("askers"))
-    answers = segment_words(words, model, key=["word", "bucket"]).select("bucket", "ids", F.inline("askers"))
-    ids = F.when(F.isnull("long_word"), F.col("ids")).otherwise(F.array())
-    in_order = F.sort_array(F.collect_list(F.struct("place", ids.alias("ids"), "long_word")))
-    return (
-        answers.groupBy("bucket", "home")
-        .agg(in_order.alias("words"))
-        .select(
-            "bucket",
-            "home",
-            F.flatten("words.ids").alias("ids"),
-            F.transform("words.ids", lambda own: F.size(own)).alias("sizes"),
-            F.array_compact("words.long_word").alias("long_words"),
-        )
-    )
-
-
-def _word_ids(answers: pa.Table, serialized_model: bytes) -> pa.Array:
-    """The ids of each word of some answers, with those filled in that were too long for the lattice."""
-    ids, sizes, long_words = (Ragged.of(answers[column]).items for column in ("ids", "sizes", "long_words"))
-    by_word = Ragged(ids, offsets_of(sizes)).to_arrow()
-    if not len(long_words):
-        return by_word
-    long_ids = SentencePieceProcessor(model_proto=serialized_model).encode(long_words.to_pylist(), num_threads=1)
-    is_long = sizes.to_numpy() == 0
-    sources = np.where(is_long, len(sizes) + np.cumsum(is_long) - 1, np.arange(len(sizes)))
-    return pa.concat_arrays([by_word, pa.array(long_ids, by_word.type)]).take(sources)
+def _segment_lists(lists: DataFrame, model: PieceModel) -> DataFrame:
+    """Answer each list with its words' ``ids`` end to end, and their ``sizes``."""
+    # Derived after the shuffle, so that both sides below need the same columns of it and Spark runs it once.
+    lists = lists.withColumn("cohort", (partition_of(F.col("home")) / PARTITIONS_PER_COHORT).cast("int"))
+    group = ("bucket", "cohort")
+    # Spark groups the edges by sorting, which is fast only if the first key tells words apart.
+    words = lists.select(F.explode_outer(F.split("words", " ")).alias("word"), *group).distinct()
+    # Fresh aliases let Spark tell these columns from those of the lists that they stem from.
+    segmented = segment_words(words, model).toDF(*words.columns, "ids")
+    return lists.groupBy(*group).cogroup(segmented.groupBy(*group)).applyInArrow(_answer, _ANSWERS)
+
+
+def _answer(lists: pa.Table, segmented: pa.Table) -> pa.Table:
+    words = Ragged.of(pc.split_pattern(lists["words"], " "))
+    by_word = Ragged.of(segmented["ids"].take(pc.index_in(words.items, segmented["word"])))
+    ids = Ragged(by_word.items, by_word.offsets[words.offsets]).to_arrow()
+    sizes = Ragged(by_word.sizes().astype(np.int32), words.offsets).to_arrow()
+    return pa.table({"home": lists["home"], "bucket": lists["bucket"], "ids": ids, "sizes": sizes})
+
+
+def _word_ids(shard: pa.Table, answers: pa.Table, serialized_model: bytes) -> pa.Array:
+    """The ids of each word of a shard: first those that were too long for the lattice, then those of the answers."""
+    ids, sizes = (Ragged.of(answers[column]).items for column in ("ids", "sizes"))
+    answered, long_words = Ragged(ids, offsets_of(sizes)).to_arrow(), Ragged.of(shard["long_words"]).items.to_pylist()
+    if not long_words:
+        return answered
+    long_ids = SentencePieceProcessor(model_proto=serialized_model).encode(long_words, num_threads=1)
+    return pa.concat_arrays([pa.array(long_ids, answered.type), answered])
 
 
 def _spell(codes: Ragged, word_ids: pa.Array, merged_id: int | None) -> pa.Array:

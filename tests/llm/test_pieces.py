@@ -1,6 +1,7 @@
 """The lattice gives the ids that the sentencepiece package gives, and decoding inverts it."""
 
 import random
+import re
 from itertools import product
 
 import pytest
@@ -78,6 +79,16 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
     assert "hashpartitioning(shard" not in plan_of(encoded)
 
 
+def test_the_word_lists_are_shuffled_once_each_way(spark, model):
+    encoded = encode(documents(spark, ["some words", "more words"]), model)
+    encoded.collect()
+    assert len(re.findall("- Exchange ", plan_of(encoded).partition("Initial Plan")[0])) == 2
+
+
+def test_shards_with_no_word_for_the_lattice(spark, model):
+    assert_encodes_like_the_package(spark, model, [None, "", "a" * 300], shard_bytes=1)
+
+
 def test_an_empty_table_stays_empty(spark, model):
     assert encode_checked(documents(spark, []), model).collect() == []
 
