@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -95,6 +96,27 @@ class PieceModel:
         left, right = np.array(sorted(pairs), np.uint32).reshape(-1, 2).T
         return WordSplitter(SentencePieceProcessor(model_proto=self.serialized), _pair_cells(left, right))
 
+    def decoder(self) -> "Decoder":
+        """What a task needs to turn this model's ids back into texts."""
+        return Decoder(pa.array(self.surfaces, pa.binary()), self.unknown_id, self.drops_leading_space)
+
+
+class Decoder(NamedTuple):
+    """The bytes that each id spells. They are joined before they are read as UTF-8, as a piece may be one byte."""
+
+    surfaces: pa.Array
+    unknown_id: int
+    drops_leading_space: bool
+
+    def texts(self, piece_ids: pa.Array) -> list[str]:
+        """The text of each non-null list of ids."""
+        ids, mark = Ragged.of(piece_ids), SPACE_MARK.encode()
+        numbers = ids.items.fill_null(-1).to_numpy()
+        numbers = np.where((numbers >= 0) & (numbers < len(self.surfaces)), numbers, self.unknown_id)
+        joined = pc.binary_join(Ragged(self.surfaces.take(numbers), ids.offsets).to_arrow(), b"")
+        dropped = mark if self.drops_leading_space else b""
+        return [text.removeprefix(dropped).replace(mark, b" ").decode(errors="replace") for text in joined.to_pylist()]
+
 
 class WordSplitter(NamedTuple):
     """Normalises texts, and cuts them between characters that stand side by side in no piece.

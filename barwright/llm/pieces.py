@@ -7,6 +7,7 @@ into buckets by a hash of the word.
 
 import zlib
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from barwright.llm.columns import constant, let, unfold, whole_text
+from barwright.llm.columns import unfold, whole_text
 from barwright.llm.lattice import segment_words
-from barwright.llm.piece_model import SPACE_MARK, PieceModel, WordSplitter
+from barwright.llm.piece_model import PieceModel, WordSplitter
 from barwright.llm.shards import partition_of, release_memory, stage_shards
 from barwright.llm.texts import Ragged, offsets_of, runs
 
@@ -37,12 +38,16 @@ _CODED = (
 _ANSWERS = "home long, bucket int, ids array<int>, sizes array<int>"
 
 
-def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20, longest_word: int = 256) -> DataFrame:
+def encode(
+    documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20, longest_word: int = 256, digest: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``piece_ids``, the ids that SentencePiece gives it, without start and end marks.
 
     A null or empty text has no ids, and ``doc_id`` plays no part. The fold over a word takes quadratic time,
     so a stretch of more than ``longest_word`` characters with no possible cut is segmented by the
     ``sentencepiece`` package in its own shard. The ids are the same either way.
+
+    With ``digest``, each row's ids are decoded again where they are made, and ``decoded_sha256`` is added.
     """
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     code_words = partial(_code_words, model.word_splitter(), buckets, longest_word)
@@ -50,15 +55,21 @@ def encode(documents: DataFrame, model: PieceModel, shard_bytes: int = 16 << 20,
     lists = shards.select(F.col("shard").alias("home"), F.inline("word_lists"))
     answers = _segment_lists(lists.repartitionById(buckets, "bucket"), model)
     serialized, merged_id = model.without_normalization(), None if model.byte_ids else model.unknown_id
+    decoder = model.decoder()
 
     def assemble(shard: pa.Table, answered: pa.Table) -> pa.Table:
         sent_order = np.argsort(Ragged.of(shard["word_buckets"]).items, kind="stable")
         ids = _word_ids(shard, answered.sort_by("bucket"), serialized).take(np.argsort(sent_order))
         spelled = [_spell(Ragged.of(part["codes"]), ids, merged_id) for part in shard.to_batches(_TEXTS_PER_RUN)]
+        encoded = {"carried": shard["carried"], "piece_ids": pa.chunked_array(spelled)}
+        if digest:
+            decoded = (text for part in spelled for text in decoder.texts(part))
+            encoded["decoded_sha256"] = [sha256(text.encode()).hexdigest() for text in decoded]
         release_memory()
-        return pa.table({"carried": shard["carried"], "piece_ids": pa.chunked_array(spelled)})
+        return pa.table(encoded)
 
-    schema = StructType([shards.schema["carried"], *StructType.fromDDL("piece_ids array<int>")])
+    added = "piece_ids array<int>, decoded_sha256 string" if digest else "piece_ids array<int>"
+    schema = StructType([shards.schema["carried"], *StructType.fromDDL(added)])
     texts = shards.select("shard", "carried", "codes", "word_buckets", "long_words").groupBy("shard")
     return unfold(texts.cogroup(answers.groupBy("home")).applyInArrow(assemble, schema), "carried")
 
@@ -70,21 +81,19 @@ def decode(piece_ids: Column | str, model: PieceModel) -> Column:
     are no valid UTF-8 become U+FFFD. Decoding gives back an encoded text up to the model's normalisation, which
     always turns U+2581 into a space.
     """
-    # One Latin-1 character stands for each byte, so that byte pieces can be joined before they are read as UTF-8.
-    as_bytes = [surface.decode("latin-1") for surface in model.surfaces]
-    surfaces = constant(as_bytes, "array<string>")
-    spelled = F.transform(piece_ids, lambda number: F.get(surfaces, number))
-    joined = F.encode(F.array_join(spelled, "", as_bytes[model.unknown_id]), "ISO-8859-1")
-    text = F.make_valid_utf8(joined.cast("string"))
-    if model.drops_leading_space:
-        text = let(text, lambda t: F.when(t.startswith(SPACE_MARK), F.substr(t, F.lit(2))).otherwise(t))
-    return F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
+    decoder = model.decoder()
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return pa.array(decoder.texts(ids), pa.string())
+
+    return F.when(F.isnotnull(piece_ids), decoded(F.coalesce(piece_ids, F.array())))
 
 
 def encode_checked(documents: DataFrame, model: PieceModel) -> DataFrame:
     """As ``encode``, with ``n_pieces``, the ``text_sha256``, and ``round_trip``: whether the ids decode to the text."""
-    encoded = encode(documents.withColumn("text_sha256", F.sha2(whole_text(), 256)), model)
-    round_trip = F.sha2(decode("piece_ids", model), 256) == F.col("text_sha256")
+    encoded = encode(documents.withColumn("text_sha256", F.sha2(whole_text(), 256)), model, digest=True)
+    round_trip = F.col("decoded_sha256") == F.col("text_sha256")
     return encoded.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "round_trip": round_trip})
 
 
