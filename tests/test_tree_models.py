@@ -8,16 +8,18 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from barwright.jobs.training import tune_trees
 from barwright.models.boosting import BoostingSettings, best_round, fit_boosted
 from barwright.models.evaluation import measure_both_sides
-from barwright.models.forest import ForestSettings, fit_forest
+from barwright.models.forest import ForestSettings, _share_cores, fit_forest
 from barwright.models.linear import fit_linear
 from barwright.models.store import ModelFolder
 from barwright.models.trees import Node, TreeEnsemble
 from barwright.models.tuning import DEFAULT_GRID
+from barwright.operators.sizing import ROWS_PER_TASK
 from barwright.operators.splits import training_rows
 from barwright.plans import training
 from barwright.plans.datasets_sql import ORDERED_SPLIT
@@ -230,3 +232,26 @@ def test_tuning_saves_the_candidate_with_the_lowest_validation_error(spark, samp
     assert BoostingSettings(**json.loads(best.settings)) == QUICK_BOOSTING
     assert [report.test_rmse is not None for report in reports] == [False, True, False]
     assert len(ModelFolder(spark, f"{output}/models").load("boosted").trees) == best.tree_count
+
+
+def test_each_task_of_a_forest_holds_one_range_of_labels(curved):
+    spans, fit = [], RandomForestRegressor.fit
+
+    def note_and_fit(learner, examples):
+        by_task = examples.groupBy(F.spark_partition_id()).agg(F.min(LABEL), F.max(LABEL), F.count("*"))
+        spans.extend(row[1:] for row in sorted(by_task.collect()))
+        return fit(learner, examples)
+
+    with mock.patch("barwright.models.forest._share_cores", return_value=(3, 1)):
+        with mock.patch.object(RandomForestRegressor, "fit", note_and_fit):
+            fit_forest(curved[0], ForestSettings(trees=1, depth=1), ["a"])
+    assert [size for _, _, size in spans] == [1500] * 3
+    ends = [end for low, high, _ in spans for end in (low, high)]
+    assert ends == sorted(ends)
+
+
+def test_rows_that_keep_all_cores_busy_are_cached_for_one_grove_at_a_time(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert _share_cores(spark, ROWS_PER_TASK * cores) == (cores, 1)
+    tasks, side_by_side = _share_cores(spark, ROWS_PER_TASK * (3 * cores + 1))
+    assert (tasks % cores, side_by_side) == (0, 1)
