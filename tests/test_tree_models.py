@@ -255,3 +255,12 @@ def test_rows_that_keep_all_cores_busy_are_cached_for_one_grove_at_a_time(spark)
     assert _share_cores(spark, ROWS_PER_TASK * cores) == (cores, 1)
     tasks, side_by_side = _share_cores(spark, ROWS_PER_TASK * (3 * cores + 1))
     assert (tasks % cores, side_by_side) == (0, 1)
+
+
+def test_boosting_does_not_depend_on_how_the_rows_are_stored(spark):
+    rows = spark.range(30_000).selectExpr("id", "sin(id) AS a", f"10 * sin(id) + cos(7 * id) AS {LABEL}")
+    settings = BoostingSettings(max_rounds=2, depth=3)
+    first, second = (fit_boosted(stored, rows, settings, ["a"]) for stored in (rows.coalesce(1), rows.repartition(7)))
+    for one, other in zip(first.model.trees, second.model.trees, strict=True):
+        assert [node[:4] for node in one] == [node[:4] for node in other]
+    assert first.valid_rmse == pytest.approx(second.valid_rmse, rel=1e-12)
