@@ -10,6 +10,7 @@ from barwright.models.scoring import MODEL_KINDS, PREDICTIONS, ModelSet
 from barwright.operators.bars import last_rows
 from barwright.operators.joins import lookup_join
 from barwright.operators.ordering import Ranking
+from barwright.operators.sizing import fits_broadcast
 from barwright.schema import LABEL
 from barwright.sources.scratch import stage
 
@@ -61,7 +62,12 @@ def headlines(scored: DataFrame, row_id: str = "bar_id") -> DataFrame:
 
 def snapshot(features: DataFrame, models: ModelSet, row_id: str = "bar_id") -> DataFrame:
     """Each ticker's headline figures, from its last scorable bar. Only those bars are scored."""
-    return headlines(models.score(last_rows(models.scorable(features), ["name"], ["date", row_id])), row_id)
+    rows = models.scorable(features)
+    # Finding the last bar sorts whole rows, whereas finding the last day sorts nothing.
+    last_days = stage(rows.groupBy("name").agg(F.max("date").alias("date")))
+    if fits_broadcast(last_days):
+        rows = rows.join(last_days, ["name", "date"], "left_semi")
+    return headlines(models.score(last_rows(rows, ["name"], ["date", row_id])), row_id)
 
 
 def ticker_panels(scored: DataFrame) -> DataFrame:
