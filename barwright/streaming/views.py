@@ -19,7 +19,7 @@ from barwright.operators.series import as_series
 from barwright.operators.signals import crossovers
 from barwright.schema import STORED_BAR_SCHEMA, UPDATE_SCHEMA
 from barwright.sources.keyed_table import KeyedTable
-from barwright.sources.scratch import staging_scope, summary_table
+from barwright.sources.scratch import stage, staging_scope, summary_table
 from barwright.streaming.feed import Feed
 from barwright.streaming.tables import GrowingFeatures
 
@@ -52,7 +52,8 @@ class View:
         return rows
 
     def _revise(self, rows: DataFrame, changed: DataFrame) -> Revision:
-        groups, row_id = self._with_key(changed).select(*self.table.key).distinct(), self.source.key[-1]
+        # Staged, so that Spark knows how few the groups are before it shuffles the rows for the join.
+        groups, row_id = stage(self._with_key(changed).select(*self.table.key).distinct()), self.source.key[-1]
         touched = lookup_join(self._with_key(rows), groups, self.table.key, row_id, "left_semi")
         return Revision(self.derive(touched), deleted=groups)
 

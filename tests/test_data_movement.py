@@ -69,3 +69,15 @@ def test_a_table_whose_record_has_no_positions_can_be_read_and_changed(spark, ou
     assert [row.value for row in table.read().orderBy("id").collect()] == [2, 1, 2, 1]
     table.commit(numbers(spark, 15_000, 3))
     assert [row.value for row in table.read().orderBy("id").collect()] == [3, 1, 2, 3]
+
+
+def test_a_view_does_not_shuffle_its_source_to_find_a_few_changed_groups(spark, output):
+    source = KeyedTable(spark, f"{output}/source", ["value", "key"])
+    counts = KeyedTable(spark, f"{output}/counts", ["value"])
+    view = views.View(counts, source, lambda rows: rows.groupBy("value").count())
+    source.commit(numbers(spark, 1, 1))
+    view.catch_up()
+    source.commit(numbers(spark, 1, 2))
+    with shuffling_at_most(spark, 100):
+        view.catch_up()
+    assert sorted(counts.read().collect()) == [(1, 20_000), (2, 20_000)]
