@@ -71,6 +71,19 @@ def test_a_table_whose_record_has_no_positions_can_be_read_and_changed(spark, ou
     assert [row.value for row in table.read().orderBy("id").collect()] == [3, 1, 2, 3]
 
 
+@pytest.mark.parametrize(
+    ("kind", "sql"), [(PriceStore, MERGED_BARS)], ids=["prices"]
+)
+def test_a_large_batch_for_one_ticker_leaves_the_others_in_place(spark, tmp_path, output, kind, sql):
+    updates = [update(number, number, "T7", 190 + number, math.sqrt(number)) for number in range(250)]
+    data_dir, store = write_tables(tmp_path, price_bars=BARS, bar_updates=updates), kind(spark, output)
+    with setting(spark, BUCKETS_SETTING, "1"):
+        store.start_from(bars_path(data_dir))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "3k"), shuffling_at_most(spark, len(BARS) / 2):
+        store.merge(frame(spark, "bar_updates", updates))
+    assert_matches_sql(store.read(), sql, data_dir)
+
+
 def test_a_view_does_not_shuffle_its_source_to_find_a_few_changed_groups(spark, output):
     source = KeyedTable(spark, f"{output}/source", ["value", "key"])
     counts = KeyedTable(spark, f"{output}/counts", ["value"])
