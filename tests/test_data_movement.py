@@ -84,6 +84,16 @@ def test_a_large_batch_for_one_ticker_leaves_the_others_in_place(spark, tmp_path
     assert_matches_sql(store.read(), sql, data_dir)
 
 
+def test_alerts_are_revised_without_shuffling_the_history(spark, tmp_path, output):
+    data_dir, landing = write_tables(tmp_path, price_bars=BARS, bar_updates=CORRECTIONS), tmp_path / "landing"
+    landing.mkdir()
+    views.maintain_alerts(spark, bars_path(data_dir), Feed(str(landing)), output)
+    pq.write_table(arrow_table("bar_updates", CORRECTIONS), landing / "late.parquet")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "3k"), shuffling_at_most(spark, len(BARS) / 2):
+        alerts = views.maintain_alerts(spark, bars_path(data_dir), Feed(str(landing)), output)
+    assert_matches_sql(alerts, MERGED_CROSSOVERS, data_dir)
+
+
 def test_a_view_does_not_shuffle_its_source_to_find_a_few_changed_groups(spark, output):
     source = KeyedTable(spark, f"{output}/source", ["value", "key"])
     counts = KeyedTable(spark, f"{output}/counts", ["value"])
