@@ -71,6 +71,13 @@ def test_a_table_whose_record_has_no_positions_can_be_read_and_changed(spark, ou
     assert [row.value for row in table.read().orderBy("id").collect()] == [3, 1, 2, 3]
 
 
+def test_a_first_commit_to_few_buckets_shuffles_nothing(spark, output):
+    table = KeyedTable(spark, output, ["key"])
+    with shuffling_at_most(spark, 0):
+        table.commit(numbers(spark, 1, 1))
+    assert table.read().count() == 20_000
+
+
 @pytest.mark.parametrize(
     ("kind", "sql"), [(PriceStore, MERGED_BARS), (FeatureStore, MERGED_FEATURES)], ids=["prices", "features"]
 )
