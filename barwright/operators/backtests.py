@@ -13,9 +13,13 @@ from barwright.models.scoring import MODEL_KINDS, PREDICTIONS, ModelSet
 from barwright.operators.bars import keyed_bars, last_rows
 from barwright.operators.features import SLOW_WINDOW, latest_features
 from barwright.operators.revisions import from_feed, from_history
+from barwright.operators.sizing import task_count
 from barwright.schema import BAR_KEY
 from barwright.sources.scratch import stage
 
+# A task holds each day's view of its tickers in this many sorts at once.
+SORTS_PER_VIEW = 3
+
 
 def forecasts_as_known(bars: DataFrame, updates: DataFrame, models: ModelSet) -> DataFrame:
     """For each ticker and UTC day ``as_of`` with an update: its last bar as known then, and both forecasts from it.
@@ -29,10 +33,12 @@ def forecasts_as_known(bars: DataFrame, updates: DataFrame, models: ModelSet) ->
 
     as_of = F.col("as_of")
     unknown = (as_of < F.col("known_from")) | (as_of >= F.col("known_until"))
-    known = stored.unionByName(versions, allowMissingColumns=True).join(days, "name").where(~unknown.eqNullSafe(True))
-    # Each day's view of a ticker is a history of its own.
-    latest = latest_features(known.withColumn("name", F.struct("name", "as_of")), "source_id")
-    forecasts = models.score_all(latest).select("name.*", "date", "close", "sma_20", "sma_50", "rsi_14", *PREDICTIONS)
+    # A bar is repeated for every day that sees it. With a ticker's days in one task, no repeat is ever shuffled.
+    tasks = task_count(bars.sparkSession, SORTS_PER_VIEW * _view_rows(versions))
+    candidates = stored.unionByName(versions, allowMissingColumns=True).repartition(tasks, "name")
+    known = candidates.join(days.repartition(tasks, "name"), "name").where(~unknown.eqNullSafe(True))
+    latest = models.score_all(latest_features(known, "source_id", within=["as_of"]))
+    forecasts = latest.select("name", "as_of", "date", "close", "sma_20", "sma_50", "rsi_14", *PREDICTIONS)
 
     # All stored dates are known from the start, so a later one can only come from an update.
     final = versions.where(F.isnull("known_until")).groupBy("name")
@@ -86,6 +92,12 @@ def _daily_versions(updates: DataFrame) -> DataFrame:
     return versions.withColumn("known_until", F.lead("known_from").over(in_turn))
 
 
+def _view_rows(versions: DataFrame) -> int:
+    """About how many bars all days' views of all tickers hold together."""
+    rows = F.size(F.collect_set("known_from")) * (SLOW_WINDOW + F.count("*"))
+    return versions.groupBy("name").agg(rows.alias("rows")).agg(F.sum("rows")).first()[0] or 0
+
+
 def _last_days(stored: DataFrame) -> DataFrame:
     """The stored bars that can be in a ticker's last window. An update never takes a date away, only rows of one."""
     in_day = F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy(F.desc("source_id")))

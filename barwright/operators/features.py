@@ -17,7 +17,7 @@ from barwright.functions.values import all_present, percent_change
 from barwright.operators.bars import keyed_bars, last_rows
 from barwright.operators.joins import lookup_join
 from barwright.operators.ordering import head
-from barwright.operators.series import Series, as_series
+from barwright.operators.series import SEGMENT, Series, as_series
 from barwright.schema import BAR_VALUES, DERIVED_COLUMNS, LABEL, require_columns
 
 # Rows in the two moving averages and in the RSI of the feature table.
@@ -97,22 +97,27 @@ def add_features(bars: DataFrame, row_id: str = "bar_id") -> DataFrame:
     return feature_series(bars, row_id).table()
 
 
-def recent_bars(bars: DataFrame, row_id: str = "bar_id") -> DataFrame:
+def recent_bars(bars: DataFrame, row_id: str = "bar_id", within: Sequence[str] = ()) -> DataFrame:
     """At most 100 of each ticker's keyed bars, among them all that its last row's features depend on.
 
     These are the last 50 with a close and the last 50 without. Spark applies the limit in every task
     before the shuffle.
     """
-    newest_first = Window.partitionBy("name", F.isnull("close")).orderBy(F.desc("date"), F.desc(row_id))
+    newest_first = Window.partitionBy("name", *within, F.isnull("close")).orderBy(F.desc("date"), F.desc(row_id))
     ranked = bars.withColumn("_age", F.row_number().over(newest_first))
     return ranked.where(F.col("_age") <= SLOW_WINDOW).drop("_age")
 
 
-def latest_features(bars: DataFrame, row_id: str = "bar_id") -> DataFrame:
-    """Each ticker's last row of the feature table, without computing the earlier ones."""
+def latest_features(bars: DataFrame, row_id: str = "bar_id", within: Sequence[str] = ()) -> DataFrame:
+    """Each ticker's last row of the feature table, without computing the earlier ones.
+
+    A ticker has a history of its own, and so a last row, for each value of the ``within`` columns.
+    """
     order = ("date", row_id)
-    series = Series.uncut(recent_bars(keyed_bars(bars), row_id), order=order, carry="close")
-    return last_rows(with_features(series).table(), ["name"], order)
+    series = Series.uncut(recent_bars(keyed_bars(bars), row_id, within), order=order, carry="close")
+    if within:
+        series = series.with_columns({SEGMENT: F.struct(*within)})
+    return last_rows(with_features(series).table(), ["name", *within], order)
 
 
 def latest_complete_features(bars: DataFrame, needed: Sequence[str], row_id: str = "bar_id") -> DataFrame:

@@ -111,3 +111,10 @@ def test_a_view_does_not_shuffle_its_source_to_find_a_few_changed_groups(spark,
     with shuffling_at_most(spark, 100):
         view.catch_up()
     assert sorted(counts.read().collect()) == [(1, 20_000), (2, 20_000)]
+
+
+def test_each_days_view_of_a_ticker_is_not_shuffled(spark, tmp_path):
+    updates = [update(n, 24 * (n // 40), f"T{n % 40}", 200 + n // 40, 50.0 + n % 7) for n in range(1200)]
+    data_dir = write_tables(tmp_path, price_bars=BARS, bar_updates=updates, saved_models=MODELS)
+    with shuffling_at_most(spark, 3 * (len(BARS) + len(updates))):
+        assert_matches_sql(predictions.point_in_time_forecasts(spark, data_dir), FORECASTS_AS_KNOWN, data_dir)
