@@ -16,7 +16,9 @@ from barwright.models.scoring import MODEL_KINDS, ModelSet
 from barwright.operators.accuracy import HEADLINE_COLUMNS, add_changes, add_residuals
 from barwright.operators.joins import lookup_join
 from barwright.operators.search import search_key, summarise_matches
+from barwright.operators.sizing import fits_broadcast
 from barwright.schema import FEATURES
+from barwright.sources.scratch import stage
 
 SELECTION = ("name", "start_date", "end_date")
 
@@ -52,18 +54,16 @@ def resolve_requests(requests: DataFrame, names: DataFrame, default_ticker: str)
 
 def requested_bars(bars: DataFrame, resolved: DataFrame) -> DataFrame:
     """The whole history of each ticker that some request shows."""
-    return lookup_join(bars, resolved.select("name").distinct(), ["name"], "bar_id", "left_semi")
+    return lookup_join(bars, stage(resolved.select("name").distinct()), ["name"], "bar_id", "left_semi")
 
 
 def headline_figures(resolved: DataFrame, features: DataFrame, models: ModelSet) -> DataFrame:
     """Per request: its ``status``, its number of scorable bars, and the figures of the last one."""
-
-    def last_by(order: str) -> list[Column]:
-        return [F.max_by(column, order).alias(column) for column in ("daily_return", *FEATURES)]
-
-    daily = models.scorable(features).groupBy("name", "date").agg(F.count("*").alias("bars"), *last_by("bar_id"))
-    totals = [F.sum("bars").alias("bars"), F.max("date").alias("date"), *last_by("date")]
-    figures = add_changes(models.score(_range_totals(daily, resolved, totals)))
+    shown = ("daily_return", *FEATURES)
+    last = F.max_by(F.struct(*shown), F.struct("date", "bar_id"))
+    of_bars = [F.count("*").alias("bars"), F.max("date").alias("date"), *(last[name].alias(name) for name in shown)]
+    of_blocks = [F.sum("bars").alias("bars"), *(F.max_by(name, "date").alias(name) for name in ("date", *shown))]
+    figures = add_changes(models.score(_range_totals(models.scorable(features), resolved, of_bars, of_blocks)))
     status = F.when(F.isnull("name"), "no_match").when(F.isnull("bars"), "no_data").otherwise("ok")
     return lookup_join(resolved, figures, SELECTION, "request_id", "left").select(
         "request_id",
@@ -86,27 +86,25 @@ def selection_errors(resolved: DataFrame, features: DataFrame, models: ModelSet)
             F.try_divide(f"{kind}_sum", "row_count").alias(f"{kind}_bias"),
             F.sqrt(F.try_divide(f"{kind}_squares", "row_count")).alias(f"{kind}_rmse"),
         ]
-    daily = (
-        add_residuals(models.score(features))
-        .groupBy("name", "date")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    )
-    totals = _range_totals(daily, resolved, [F.sum(name).alias(name) for name in terms])
+    sums = [F.sum(name).alias(name) for name in terms]
+    totals = _range_totals(add_residuals(models.score(features)).withColumns(terms), resolved, sums, sums)
     return lookup_join(resolved, totals, SELECTION, "request_id").select(
         "request_id", "name", "row_count", *figures
     )
 
 
-def _range_totals(daily: DataFrame, resolved: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """Aggregate rows of one ticker and day over each distinct selection that holds any.
+def _range_totals(
+    bars: DataFrame, resolved: DataFrame, of_bars: Sequence[Column], of_blocks: Sequence[Column]
+) -> DataFrame:
+    """Aggregate bars over each distinct selection that holds any.
 
-    ``totals`` must be able to take its own output as input. Nothing is subtracted, so an extreme value
-    outside a range cannot disturb the range's sums.
+    ``of_bars`` gives the totals of a day or a month, and ``of_blocks`` combines those. Nothing is subtracted,
+    so an extreme value outside a range cannot disturb the range's sums.
     """
     month, whole_months = F.trunc("date", "month"), F.lit(_WHOLE_MONTHS)
     as_day = F.struct(month.alias("shelf"), F.col("date").alias("begins"))
     as_month = F.struct(whole_months.alias("shelf"), month.alias("begins"))
-    blocks = daily.select("*", F.inline(F.array(as_day, as_month))).groupBy("name", "shelf", "begins").agg(*totals)
+    placed = bars.select("*", F.inline(F.array(as_day, as_month)))
 
     begins, first, last = F.col("begins"), F.trunc("start_date", "month"), F.trunc("end_date", "month")
     shelves = F.explode(F.array_distinct(F.array(first, last, whole_months)))
@@ -114,5 +112,10 @@ def _range_totals(daily: DataFrame, resolved: DataFrame, totals: Sequence[Column
         begins.between(F.col("start_date"), F.col("end_date"))
     )
     selections = resolved.select(*SELECTION).distinct().withColumn("shelf", shelves)
+    wanted = stage(selections.select("name", "shelf").distinct())
+    if fits_broadcast(wanted):
+        # Single days matter only in the months in which some range begins or ends.
+        placed = placed.join(wanted, ["name", "shelf"], "left_semi")
+    blocks = placed.groupBy("name", "shelf", "begins").agg(*of_bars)
     shelved = lookup_join(selections, blocks, ["name", "shelf"], spread_by=F.struct("start_date", "end_date"))
-    return shelved.where(inside).groupBy(*SELECTION).agg(*totals)
+    return shelved.where(inside).groupBy(*SELECTION).agg(*of_blocks)

@@ -118,3 +118,11 @@ def test_each_days_view_of_a_ticker_is_not_shuffled(spark, tmp_path):
     data_dir = write_tables(tmp_path, price_bars=BARS, bar_updates=updates, saved_models=MODELS)
     with shuffling_at_most(spark, 3 * (len(BARS) + len(updates))):
         assert_matches_sql(predictions.point_in_time_forecasts(spark, data_dir), FORECASTS_AS_KNOWN, data_dir)
+
+
+def test_requests_shuffle_single_days_only_at_the_ends_of_their_ranges(spark, tmp_path):
+    requests = [(number, instant(0), "", f"T{number}", day(number % 9), day(400)) for number in range(40)]
+    data_dir = write_tables(tmp_path, price_bars=BARS, dashboard_requests=requests, saved_models=MODELS)
+    answers = dashboard.serve_dashboard_requests(spark, data_dir)
+    with shuffling_at_most(spark, 2 * len(BARS)):
+        assert_matches_sql(answers, REQUEST_ANSWERS, data_dir)
