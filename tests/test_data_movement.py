@@ -11,7 +11,7 @@ import pytest
 from barwright.jobs.updates import FeatureStore, PriceStore
 from barwright.plans import dashboard, predictions
 from barwright.plans.dashboard_sql import REQUEST_ANSWERS
-from barwright.plans.inputs import bars_path, models_path
+from barwright.plans.inputs import bars_path
 from barwright.plans.inputs_sql import MERGED_BARS, MERGED_FEATURES
 from barwright.plans.predictions_sql import FORECASTS_AS_KNOWN
 from barwright.plans.streams_sql import MERGED_CROSSOVERS
@@ -38,7 +38,9 @@ def shuffling_at_most(spark, limit):
     first = context.dagScheduler().nextStageId()
     yield
     context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    # A long session forgets skipped stages first. They wrote nothing.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = map(context.statusStore().lastStageAttempt, known)
     assert sum(stage.shuffleWriteRecords() for stage in stages) <= limit
 
 
