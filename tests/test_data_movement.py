@@ -81,10 +81,12 @@ def test_a_first_commit_to_few_buckets_shuffles_nothing(spark, output):
 
 
 @pytest.mark.parametrize(
-    ("kind", "sql"), [(PriceStore, MERGED_BARS), (FeatureStore, MERGED_FEATURES)], ids=["prices", "features"]
+    ("kind", "sql", "days"),
+    [(PriceStore, MERGED_BARS, 1000), (FeatureStore, MERGED_FEATURES, 250)],
+    ids=["prices", "features"],
 )
-def test_a_large_batch_for_one_ticker_leaves_the_others_in_place(spark, tmp_path, output, kind, sql):
-    updates = [update(number, number, "T7", 190 + number, math.sqrt(number)) for number in range(250)]
+def test_a_large_batch_for_one_ticker_leaves_the_others_in_place(spark, tmp_path, output, kind, sql, days):
+    updates = [update(number, number, "T7", 190 + number, math.sqrt(number)) for number in range(days)]
     data_dir, store = write_tables(tmp_path, price_bars=BARS, bar_updates=updates), kind(spark, output)
     with setting(spark, BUCKETS_SETTING, "1"):
         store.start_from(bars_path(data_dir))
@@ -124,7 +126,8 @@ def test_each_days_view_of_a_ticker_is_not_shuffled(spark, tmp_path):
 
 def test_requests_shuffle_single_days_only_at_the_ends_of_their_ranges(spark, tmp_path):
     requests = [(number, instant(0), "", f"T{number}", day(number % 9), day(400)) for number in range(40)]
-    data_dir = write_tables(tmp_path, price_bars=BARS, dashboard_requests=requests, saved_models=MODELS)
+    bars = [*BARS, *(bar(9000 + number, "T0", number % 200, 50.0) for number in range(2000))]
+    data_dir = write_tables(tmp_path, price_bars=bars, dashboard_requests=requests, saved_models=MODELS)
     answers = dashboard.serve_dashboard_requests(spark, data_dir)
     with shuffling_at_most(spark, 2 * len(BARS)):
         assert_matches_sql(answers, REQUEST_ANSWERS, data_dir)
