@@ -10,7 +10,7 @@ from barwright.operators.features import add_features
 from barwright.operators.revisions import revise_features
 from barwright.schema import BAR_COLUMNS, BAR_KEY, STORED_BAR_SCHEMA, UPDATE_SCHEMA
 from barwright.sources.keyed_table import KeyedTable
-from barwright.sources.scratch import stage, staging_scope, summary_table
+from barwright.sources.scratch import cached, staging_scope, summary_table
 from barwright.streaming.feed import Feed
 
 
@@ -48,8 +48,7 @@ class GrowingFeatures:
 
     def add(self, bars: DataFrame) -> None:
         """Insert bars and revise their neighbours. A bar that is already there replaces itself."""
-        with staging_scope():
-            arrivals = stage(keyed_bars(bars))
+        with staging_scope(), cached(keyed_bars(bars)) as arrivals:
             if self.table.version():
                 stored = self.table.read(self.table.buckets_of(arrivals))
                 self.table.commit(*revise_features(stored, arrivals, "bar_id", self.table.key))

@@ -12,12 +12,13 @@ from barwright.jobs.updates import FeatureStore, PriceStore
 from barwright.plans import dashboard, predictions
 from barwright.plans.dashboard_sql import REQUEST_ANSWERS
 from barwright.plans.inputs import bars_path
-from barwright.plans.inputs_sql import MERGED_BARS, MERGED_FEATURES
+from barwright.plans.inputs_sql import FEATURE_TABLE, MERGED_BARS, MERGED_FEATURES
 from barwright.plans.predictions_sql import FORECASTS_AS_KNOWN
 from barwright.plans.streams_sql import MERGED_CROSSOVERS
 from barwright.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from barwright.streaming import views
 from barwright.streaming.feed import Feed
+from barwright.streaming.tables import GrowingFeatures
 from tests.support import arrow_table, assert_matches_sql, bar, day, frame, instant, setting, update, write_tables
 
 BARS = [bar(number, f"T{number % 40}", number // 40, 50 + 9 * math.sin(number / 700)) for number in range(8000)]
@@ -95,6 +96,18 @@ def test_a_large_batch_for_one_ticker_leaves_the_others_in_place(spark, tmp_path
     assert_matches_sql(store.read(), sql, data_dir)
 
 
+def test_arriving_bars_are_written_to_the_feature_table_and_nowhere_else(spark, tmp_path, output):
+    features, context = GrowingFeatures(spark, output), spark._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    for batch in (BARS[:4000], BARS[4000:]):
+        features.add(frame(spark, "price_bars", batch))
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    written = sum(context.statusStore().lastStageAttempt(stage).outputRecords() for stage in known)
+    assert len(BARS) <= written <= 1.1 * len(BARS)
+    assert_matches_sql(features.read(), FEATURE_TABLE, write_tables(tmp_path, price_bars=BARS))
+
+
 def test_alerts_are_revised_without_shuffling_the_history(spark, tmp_path, output):
     data_dir, landing = write_tables(tmp_path, price_bars=BARS, bar_updates=CORRECTIONS), tmp_path / "landing"
     landing.mkdir()
